@@ -15,14 +15,12 @@ Differences from the paper, which the scores depend on:
 * the ``*o`` condition also holds for a two-letter vowel-consonant stem.
 
 Non-ASCII letters are ordinary consonants to the algorithm and pass through.
-The function is pure Python with a memo; Spark calls it through an
+The function is pure Python; Spark calls it through an
 Arrow-batched pandas UDF over distinct tokens only.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 _VOWELS = frozenset("aeiou")
 
 # Irregular forms and the stem each one is given directly.
@@ -181,7 +179,6 @@ def _step5b(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=1 << 18)
 def stem(token: str) -> str:
     """Stem one token."""
     if token in IRREGULAR_FORMS:

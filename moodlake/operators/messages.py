@@ -139,9 +139,20 @@ def hashtags(fields: Column) -> Column:
     return F.array_distinct(F.filter(texts, lambda t: t.isNotNull()))
 
 
-CREATED_AT_FORMAT = "EEE MMM dd HH:mm:ss Z yyyy"
+# Feed timestamps look like "Sun Mar 01 01:53:47 +0000 2026".  Spark's parser
+# does not accept day names, so the day name is checked by pattern and the
+# rest is parsed as "MMM dd HH:mm:ss Z yyyy".
+_DAY_PREFIX = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
+_CREATED_AT_REST = "MMM dd HH:mm:ss Z yyyy"
+
+
+def parse_created_at(text: Column) -> Column:
+    """A feed timestamp string as a timestamp, or null when unreadable."""
+    rest = F.regexp_replace(text, _DAY_PREFIX, "")
+    return F.when(text.rlike(_DAY_PREFIX),
+                  F.try_to_timestamp(rest, F.lit(_CREATED_AT_REST)))
 
 
 def created_at(fields: Column) -> Column:
     """Top-level ``created_at`` parsed as a feed timestamp, or null when unreadable."""
-    return F.try_to_timestamp(fields["created_at"], F.lit(CREATED_AT_FORMAT))
+    return parse_created_at(fields["created_at"])

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from moodlake.functions import lemma as _lemma
-from moodlake.functions import porter as _porter
+from moodlake.functions import ship_by_value
+from moodlake.functions.lemma import candidates as noun_candidates
+from moodlake.functions.porter import stem as porter_stem
 from moodlake.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 
 # A token is a maximal run of Unicode letters, Unicode numbers or underscore.
@@ -40,16 +41,17 @@ def token_rows(df: DataFrame, keys: Sequence[str], text_col: str = "tweet_text")
 
 
 def _stem_batch(tok: pd.Series) -> pd.Series:
-    return tok.map(_porter.stem, na_action="ignore")
+    return tok.map(porter_stem, na_action="ignore")
 
 
 def _candidate_batch(form: pd.Series) -> pd.Series:
-    return form.map(lambda f: [{"c": c, "r": r} for c, r in _lemma.candidates(f)],
+    return form.map(lambda f: [{"c": c, "r": r} for c, r in noun_candidates(f)],
                     na_action="ignore")
 
 
 def stem_udf(col: Column) -> Column:
     """Porter stem of a string column, Arrow-batched."""
+    ship_by_value()
     return pandas_udf(_stem_batch, StringType())(col)
 
 
@@ -59,6 +61,7 @@ _CANDIDATES_TYPE = ArrayType(StructType([StructField("c", StringType()),
 
 def lemma_candidates_udf(col: Column) -> Column:
     """(candidate, round) pairs of a noun form, Arrow-batched."""
+    ship_by_value()
     return pandas_udf(_candidate_batch, _CANDIDATES_TYPE)(col)
 
 
