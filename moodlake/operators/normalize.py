@@ -65,9 +65,14 @@ def lemma_candidates_udf(col: Column) -> Column:
     return pandas_udf(_candidate_batch, _CANDIDATES_TYPE)(col)
 
 
-def remove_stop_words(df: DataFrame, stop_words: DataFrame, col: str = "token") -> DataFrame:
-    """Rows whose ``col`` is not exactly a stop word (case counts)."""
-    stop = bounded_broadcast(stop_words.select(F.col("word").alias("__stop")))
+def remove_stop_words(df: DataFrame, stop_words: DataFrame, col: str = "token",
+                      checked: bool = False) -> DataFrame:
+    """Rows whose ``col`` is not exactly a stop word (case counts).
+
+    ``checked`` says ``stop_words`` is already a size-checked join side.
+    """
+    stop = stop_words if checked else bounded_broadcast(stop_words)
+    stop = stop.select(F.col("word").alias("__stop"))
     return df.join(stop, F.col(col) == F.col("__stop"), "left_anti")
 
 
@@ -76,8 +81,19 @@ def stem_vocabulary(vocab: DataFrame) -> DataFrame:
     return vocab.select("token", stem_udf(F.col("token")).alias("stem"))
 
 
+def exception_lists(noun_exceptions: DataFrame) -> DataFrame:
+    """(form, lemmas) from the irregular-form table, size-checked for broadcast."""
+    exc = (noun_exceptions.groupBy(F.col("form").alias("__exc_form"))
+           .agg(F.collect_set("lemma").alias("__exc")))
+    return bounded_broadcast(exc)
+
+
+def noun_list(noun_lemmas: DataFrame) -> DataFrame:
+    return bounded_broadcast(noun_lemmas.select(F.col("lemma").alias("__noun")).distinct())
+
+
 def lemma_of(forms: DataFrame, noun_lemmas: DataFrame, noun_exceptions: DataFrame,
-             form_col: str = "stem") -> DataFrame:
+             form_col: str = "stem", checked: bool = False) -> DataFrame:
     """Adds ``lemma`` to a frame whose ``form_col`` values are distinct per row key.
 
     A form listed in the exceptions has the form itself and its listed lemmas
@@ -87,10 +103,8 @@ def lemma_of(forms: DataFrame, noun_lemmas: DataFrame, noun_exceptions: DataFram
     the form itself when none is.
     """
     form = F.col(form_col)
-    exc = (noun_exceptions.groupBy(F.col("form").alias("__exc_form"))
-           .agg(F.collect_set("lemma").alias("__exc")))
-    exc = bounded_broadcast(exc)
-    nouns = bounded_broadcast(noun_lemmas.select(F.col("lemma").alias("__noun")).distinct())
+    exc = noun_exceptions if checked else exception_lists(noun_exceptions)
+    nouns = noun_lemmas if checked else noun_list(noun_lemmas)
     listed = F.concat(F.array(F.struct(form.alias("c"), F.lit(1).alias("r"))),
                       F.transform(F.col("__exc"),
                                   lambda x: F.struct(x.alias("c"), F.lit(1).alias("r"))))
@@ -116,12 +130,21 @@ class TextNormalizer:
         self.noun_lemmas = noun_lemmas
         self.noun_exceptions = noun_exceptions
         self.max_broadcast_rows = max_broadcast_rows
+        self._sides: tuple[DataFrame, DataFrame, DataFrame] | None = None
+
+    def join_sides(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Stop words, noun list and exception lists, size-checked once."""
+        if self._sides is None:
+            self._sides = (bounded_broadcast(self.stop_words, self.max_broadcast_rows),
+                           noun_list(self.noun_lemmas), exception_lists(self.noun_exceptions))
+        return self._sides
 
     def word_map(self, vocab: DataFrame) -> DataFrame:
         """``token, stem, word`` for distinct tokens that are not stop words."""
-        kept = remove_stop_words(vocab.select("token"), self.stop_words)
+        stop, nouns, exc = self.join_sides()
+        kept = remove_stop_words(vocab.select("token"), stop, checked=True)
         stems = stem_vocabulary(kept)
-        lemmas = lemma_of(stems, self.noun_lemmas, self.noun_exceptions, "stem")
+        lemmas = lemma_of(stems, nouns, exc, "stem", checked=True)
         return lemmas.withColumnRenamed("lemma", "word")
 
     def occurrence_words(self, occ: DataFrame, word_map: DataFrame) -> DataFrame:

@@ -39,6 +39,13 @@ class Scorer:
         self.normalizer = normalizer
         self.emotions = tuple(emotions)
         self.max_broadcast_rows = max_broadcast_rows
+        self._lex: DataFrame | None = None
+
+    def lexicon_side(self) -> DataFrame:
+        """The wide lexicon as a join side, size-checked once."""
+        if self._lex is None:
+            self._lex = bounded_broadcast(materialize(self.lexicon), self.max_broadcast_rows)
+        return self._lex
 
     def word_map(self, vocab: DataFrame) -> DataFrame:
         """``token, word`` for distinct tokens; the token itself without a normalizer."""
@@ -49,8 +56,7 @@ class Scorer:
     def hit_map(self, occ: DataFrame) -> DataFrame:
         """``token, word`` + flags for the tokens of ``occ`` that hit the lexicon."""
         vocab = occ.select("token").distinct()
-        lex = bounded_broadcast(self.lexicon, self.max_broadcast_rows)
-        hits = self.word_map(vocab).join(lex, "word").select("token", "word", *self.emotions)
+        hits = self.word_map(vocab).join(self.lexicon_side(), "word").select("token", "word", *self.emotions)
         return bounded_broadcast(materialize(hits), self.max_broadcast_rows)
 
     def hits(self, posts: DataFrame, keys: Sequence[str], text_col: str = "tweet_text") -> DataFrame:

@@ -61,13 +61,14 @@ def tokenize(spark: SparkSession, base: str) -> DataFrame:
 def remove_stop_words_job(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     occ = token_rows(live_posts(inp), POST_KEY)
-    kept = remove_stop_words(occ, inp.normalizer.stop_words)
+    kept = remove_stop_words(occ, inp.normalizer.join_sides()[0], checked=True)
     return kept.select("project", "tweet_id", F.col("pos").cast("int"), "token")
 
 
 def _vocabulary(inp: Inputs) -> DataFrame:
     occ = token_rows(live_posts(inp), POST_KEY)
-    return remove_stop_words(occ.select("token").distinct(), inp.normalizer.stop_words)
+    return remove_stop_words(occ.select("token").distinct(), inp.normalizer.join_sides()[0],
+                             checked=True)
 
 
 def stem_corpus(spark: SparkSession, base: str) -> DataFrame:
@@ -77,7 +78,8 @@ def stem_corpus(spark: SparkSession, base: str) -> DataFrame:
 def lemmatize_corpus(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     stems = stem_vocabulary(_vocabulary(inp)).select("stem").distinct()
-    return lemma_of(stems, inp.normalizer.noun_lemmas, inp.normalizer.noun_exceptions, "stem")
+    _, nouns, exc = inp.normalizer.join_sides()
+    return lemma_of(stems, nouns, exc, "stem", checked=True)
 
 
 def _word_rows(inp: Inputs, posts: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def lexicon_lookup(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     lists = _word_lists(inp, live_posts(inp))
     occ = lists.select(*POST_KEY, F.posexplode("words").alias("pos", "word"))
-    lex = bounded_broadcast(inp.lexicon, inp.normalizer.max_broadcast_rows)
+    lex = inp.scorer.lexicon_side()
     return (occ.join(lex, "word")
             .select(*POST_KEY, F.col("pos").cast("int"), "word", *EMOTIONS))
 
@@ -204,7 +206,7 @@ def unmatched_vocabulary(spark: SparkSession, base: str, k: int = 100) -> DataFr
     """
     inp = Inputs(spark, base)
     words = _word_rows(inp, live_posts(inp))
-    lex = bounded_broadcast(inp.lexicon.select("word"), inp.normalizer.max_broadcast_rows)
+    lex = inp.scorer.lexicon_side().select("word")
     missing = words.join(lex, "word", "left_anti")
     per_post = missing.groupBy(*POST_KEY, "word").agg(F.count("*").alias("n"))
     per_word = per_post.groupBy("word").agg(F.sum("n").cast("bigint").alias("occurrences"),

@@ -228,3 +228,17 @@ def topic_emotion_join(spark: SparkSession, base: str) -> DataFrame:
     sums = [F.sum(c).cast("bigint").alias(c) for c in score_columns()]
     return joined.groupBy("project", "topic").agg(F.count("*").alias("n_posts"), *sums)
 
+
+
+def accepted_archive_records(inp: Inputs) -> DataFrame:
+    """Archive records the file classifier accepts: files whose header equals the
+    project's first header (names and order), records with a non-empty id."""
+    files = csvtext.parse_files(inp.uploads().where(F.col("kind") == TWEETS))
+    heads = files.where(F.col("header").isNotNull()).select("upload_id", "project", "arrived",
+                                                            "header")
+    order = F.struct("arrived", "upload_id")
+    refs = (heads.groupBy("project").agg(F.min_by(F.col("header"), order).alias("ref")))
+    ok = (heads.join(bounded_broadcast(refs), "project")
+          .where(F.col("header") == F.col("ref")).select("upload_id"))
+    recs = archived_records(inp).join(bounded_broadcast(materialize(ok)), "upload_id", "left_semi")
+    return recs.where(F.col("tweet_id").isNotNull())
