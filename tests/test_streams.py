@@ -89,3 +89,26 @@ def test_stream_limit_holds_across_batches(spark):
     S.start_publish_tracked(S.read_topic_files(spark, folder, 1), terms, paths, limit=2).awaitTermination()
     out = S.message_log_table(spark, paths.tables, "tracked").current()
     assert out.count() == 2
+
+
+def test_hourly_windows_watermark(spark):
+    from moodlake.streaming import windows as W
+
+    base = odd_dir()
+    folder = _split_topic(base, 3)
+    inp = Inputs(spark, base)
+    want = {(r.project, r.hour): r.n_posts for r in scored.hourly_project_emotions(spark, base).collect()}
+
+    def run(delay):
+        paths = S.StreamPaths.fresh(spark, "test-hourly")
+        S_stream = S.read_topic_files(spark, folder, 1)
+        W.start_hourly_emotions(S_stream, inp.scorer, paths, delay).awaitTermination()
+        table = W.contributions_table(spark, paths.tables).current()
+        return {(r.project, r.hour): r.n_posts for r in W.hourly_totals(table).collect()}
+
+    # With a lateness bound longer than the data's span nothing is dropped.
+    assert run(400 * 24 * 3600) == want
+    # With no allowed lateness, later batches drop posts older than those already seen.
+    strict = run(0)
+    assert sum(strict.values()) < sum(want.values())
+    assert all(want[k] >= v for k, v in strict.items() if k in want)
