@@ -6,7 +6,9 @@ scored rows.  Instead each micro-batch, in ``foreachBatch``:
 
 1. parses and scores its posts (latest message per post id in the batch);
 2. drops posts whose posting time is older than the watermark, which is
-   the latest posting time seen in *earlier* batches minus ``delay``;
+   the latest posting time seen in *earlier* batches minus ``delay`` (a
+   post without a readable time is kept, so that it replaces an earlier
+   version, and left out of the totals);
 3. writes the survivors to a keyed table of post contributions
    (project, tweet_id) -> (hour, scores), last write wins, idempotent per
    batch.
@@ -42,13 +44,13 @@ def start_hourly_emotions(stream: DataFrame, scorer: Scorer, paths: StreamPaths,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts = M.latest_posts(batch, {"created": M.created_at(F.col("fields"))})
-        posts = posts.where(F.col("created").isNotNull()).withColumn(ORDER, live_order())
+        posts = posts.withColumn(ORDER, live_order())
         before = table.log_without(WRITER, batch_id)
         if before is not None:
             seen = before.where(F.col("batch") < batch_id).agg(F.max("created")).first()[0]
             if seen is not None:
                 limit = F.lit(seen) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
-                posts = posts.where(F.col("created") >= limit)
+                posts = posts.where(F.col("created").isNull() | (F.col("created") >= limit))
         posts = materialize(posts)
         scored = scorer.score(posts.select(*POST_KEY, "tweet_text", "created", ORDER), POST_KEY)
         table.write(scored.withColumn("hour", F.date_trunc("hour", "created")), WRITER, batch_id)
@@ -58,8 +60,9 @@ def start_hourly_emotions(stream: DataFrame, scorer: Scorer, paths: StreamPaths,
 
 
 def hourly_totals(contributions: DataFrame) -> DataFrame:
+    """Totals per (project, hour); posts whose latest version has no readable time are left out."""
     sums = [F.sum(c).cast("bigint").alias(c) for c in score_columns()]
-    return contributions.groupBy("project", "hour").agg(F.count("*").alias("n_posts"), *sums)
+    return contributions.where(F.col("hour").isNotNull()).groupBy("project", "hour").agg(F.count("*").alias("n_posts"), *sums)
 
 
 def emotion_windows_stream(spark: SparkSession, base: str, delay_seconds: int = 6 * 3600,
