@@ -62,7 +62,8 @@ def start_hourly_emotions(stream: DataFrame, scorer: Scorer, paths: StreamPaths,
 def hourly_totals(contributions: DataFrame) -> DataFrame:
     """Totals per (project, hour); posts whose latest version has no readable time are left out."""
     sums = [F.sum(c).cast("bigint").alias(c) for c in score_columns()]
-    return contributions.where(F.col("hour").isNotNull()).groupBy("project", "hour").agg(F.count("*").alias("n_posts"), *sums)
+    timed = contributions.where(F.col("hour").isNotNull())
+    return timed.groupBy("project", "hour").agg(F.count("*").alias("n_posts"), *sums)
 
 
 def emotion_windows_stream(spark: SparkSession, base: str, delay_seconds: int = 6 * 3600,

@@ -112,3 +112,15 @@ def test_hourly_windows_watermark(spark):
     strict = run(0)
     assert sum(strict.values()) < sum(want.values())
     assert all(want[k] >= v for k, v in strict.items() if k in want)
+
+
+def test_topic_labels_cover_every_post(spark):
+    from moodlake.plans import topics
+
+    base = odd_dir()
+    out = topics.topic_model_posts(spark, base, k=4, max_iter=5)
+    corpus = topics.topic_corpus(Inputs(spark, base))
+    rows = out.collect()
+    assert len(rows) == corpus.count()
+    assert all(0 <= r.topic < 4 and 0 < r.probability <= 1 for r in rows)
+    assert len({(r.project, r.X) for r in rows}) == len(rows)
