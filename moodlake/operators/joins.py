@@ -3,12 +3,15 @@
 A side is broadcast only after its row count has been measured against a
 bound; above the bound the caller's join falls back to a shuffle join
 (sort-merge, with adaptive skew splitting).  Derived sides are first
-written to the checkpoint folder so that counting them does not
-recompute their lineage and a lost executor cannot lose them.
+written as Parquet tables under the checkpoint folder: one job computes
+them, the lineage is cut, a lost executor cannot lose them, counting them
+reads file footers only, and later plans see their real size.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +24,11 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return the reloaded copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -33,3 +38,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     for frames already materialised; it triggers one count.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def materialize_bucketed(df: DataFrame, keys: list[str] | tuple[str, ...],
+                         buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a table bucketed by ``keys`` under the checkpoint folder.
+
+    Reading it back keeps the hash partitioning by ``keys``, so later
+    aggregations and joins on those keys need no exchange.  The bucket count
+    defaults to the shuffle partition count, which makes a frame that is
+    already hash-partitioned by ``keys`` write one file per task.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"moodlake_{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/tables/{name}"
+    df.write.bucketBy(n, *keys).option("path", path).saveAsTable(name)
+    return spark.table(name)

@@ -50,23 +50,40 @@ def decoded_payload(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def object_fields(payload: Column) -> Column:
-    """Top-level fields of a payload that is exactly one JSON object, else null.
+def _wrapped_objects(payload: Column) -> Column:
+    """The payload wrapped in ``[...]`` and parsed as an array of maps.
 
-    The payload is wrapped in ``[...]`` and parsed as an array of maps: trailing
-    junk, a second object, arrays, scalars and truncated text all fail to give a
-    one-element array of a non-null map.
+    Trailing junk, a second object, arrays, scalars and truncated text all
+    fail to give a one-element array holding a non-null map.
     """
-    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")),
-                         "array<map<string,string>>")
+    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>")
+
+
+def _single_object(parsed: Column) -> Column:
     first = F.get(parsed, 0)
     return F.when((F.size(parsed) == 1) & first.isNotNull(), first)
 
 
+def object_fields(payload: Column) -> Column:
+    """Top-level fields of a payload that is exactly one JSON object, else null.
+
+    As a column expression it parses more than once; frames should go
+    through ``with_fields``, which parses each payload once.
+    """
+    return _single_object(_wrapped_objects(payload))
+
+
 def with_fields(msgs: DataFrame) -> DataFrame:
-    """Adds ``payload`` (decoded text or null) and ``fields`` (map or null)."""
-    return (msgs.withColumn("payload", decoded_payload(F.col("value")))
-                .withColumn("fields", object_fields(F.col("payload"))))
+    """Adds ``payload`` (decoded text or null) and ``fields`` (map or null).
+
+    The parse runs inside a generator (``inline`` of a one-element array), a
+    boundary the optimizer cannot inline through, so each payload is parsed
+    exactly once however often ``fields`` is used or filtered on later.
+    """
+    payload = decoded_payload(F.col("value"))
+    parsed = F.struct(payload.alias("payload"), _wrapped_objects(payload).alias("__objs"))
+    once = msgs.select("*", F.inline(F.array(parsed)))
+    return once.withColumn("fields", _single_object(F.col("__objs"))).drop("__objs")
 
 
 def field_or(fields: Column, name: str, absent: str) -> Column:

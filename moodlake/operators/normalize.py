@@ -76,6 +76,23 @@ def remove_stop_words(df: DataFrame, stop_words: DataFrame, col: str = "token",
     return df.join(stop, F.col(col) == F.col("__stop"), "left_anti")
 
 
+def _stem_candidate_batch(tok: pd.Series) -> pd.DataFrame:
+    stems = tok.map(porter_stem, na_action="ignore")
+    cands = stems.map(lambda f: [{"c": c, "r": r} for c, r in noun_candidates(f)],
+                      na_action="ignore")
+    return pd.DataFrame({"stem": stems, "cands": cands})
+
+
+_STEM_CANDIDATES_TYPE = StructType([StructField("stem", StringType()),
+                                    StructField("cands", _CANDIDATES_TYPE)])
+
+
+def stem_and_candidates_udf(col: Column) -> Column:
+    """Stem of a token and the noun-rewrite candidates of that stem, in one Python pass."""
+    ship_by_value()
+    return pandas_udf(_stem_candidate_batch, _STEM_CANDIDATES_TYPE)(col)
+
+
 def stem_vocabulary(vocab: DataFrame) -> DataFrame:
     """``token -> stem`` for a frame of distinct tokens."""
     return vocab.select("token", stem_udf(F.col("token")).alias("stem"))
@@ -93,14 +110,16 @@ def noun_list(noun_lemmas: DataFrame) -> DataFrame:
 
 
 def lemma_of(forms: DataFrame, noun_lemmas: DataFrame, noun_exceptions: DataFrame,
-             form_col: str = "stem", checked: bool = False) -> DataFrame:
+             form_col: str = "stem", checked: bool = False,
+             rewrites_col: str | None = None) -> DataFrame:
     """Adds ``lemma`` to a frame whose ``form_col`` values are distinct per row key.
 
     A form listed in the exceptions has the form itself and its listed lemmas
     as candidates; any other form has itself and its rewrites by noun ending,
     round after round.  The lemma is the shortest candidate of the earliest
     round that is a listed noun (ties: the form itself, then alphabetical);
-    the form itself when none is.
+    the form itself when none is.  ``rewrites_col`` names a column already
+    holding the rewrite candidates (it is dropped from the result).
     """
     form = F.col(form_col)
     exc = noun_exceptions if checked else exception_lists(noun_exceptions)
@@ -108,15 +127,18 @@ def lemma_of(forms: DataFrame, noun_lemmas: DataFrame, noun_exceptions: DataFram
     listed = F.concat(F.array(F.struct(form.alias("c"), F.lit(1).alias("r"))),
                       F.transform(F.col("__exc"),
                                   lambda x: F.struct(x.alias("c"), F.lit(1).alias("r"))))
+    rewritten = F.col(rewrites_col) if rewrites_col else lemma_candidates_udf(form)
     cands = (forms.join(exc, form == F.col("__exc_form"), "left")
              .withColumn("__cands", F.when(F.col("__exc").isNotNull(), listed)
-                                     .otherwise(lemma_candidates_udf(form)))
+                                     .otherwise(rewritten))
              .drop("__exc", "__exc_form"))
+    if rewrites_col:
+        cands = cands.drop(rewrites_col)
     exploded = cands.withColumn("__cand", F.explode("__cands")).drop("__cands")
     found = exploded.join(nouns, F.col("__cand.c") == F.col("__noun"), "left")
     rank = F.struct(F.col("__cand.r"), F.length(F.col("__cand.c")),
                     (F.col("__cand.c") != form), F.col("__cand.c").alias("c"))
-    keys = [c for c in forms.columns]
+    keys = [c for c in forms.columns if c != rewrites_col]
     best = found.groupBy(*keys).agg(F.min(F.when(F.col("__noun").isNotNull(), rank)).alias("__best"))
     return best.select(*keys, F.coalesce(F.col("__best.c"), form).alias("lemma"))
 
@@ -143,8 +165,16 @@ class TextNormalizer:
         """``token, stem, word`` for distinct tokens that are not stop words."""
         stop, nouns, exc = self.join_sides()
         kept = remove_stop_words(vocab.select("token"), stop, checked=True)
-        stems = stem_vocabulary(kept)
-        lemmas = lemma_of(stems, nouns, exc, "stem", checked=True)
+        # Spread the vocabulary over all cores before the Python stage; adaptive
+        # coalescing would otherwise pack a small vocabulary into one task.
+        spark = vocab.sparkSession
+        slots = max(spark.sparkContext.defaultParallelism,
+                    int(spark.conf.get("spark.sql.shuffle.partitions")))
+        kept = kept.repartition(slots)
+        both = stem_and_candidates_udf(F.col("token"))
+        stems = kept.select("token", both.alias("__sc")).select(
+            "token", F.col("__sc.stem").alias("stem"), F.col("__sc.cands").alias("__rw"))
+        lemmas = lemma_of(stems, nouns, exc, "stem", checked=True, rewrites_col="__rw")
         return lemmas.withColumnRenamed("lemma", "word")
 
     def occurrence_words(self, occ: DataFrame, word_map: DataFrame) -> DataFrame:

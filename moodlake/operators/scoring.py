@@ -54,7 +54,15 @@ class Scorer:
         return self.normalizer.word_map(vocab).select("token", "word")
 
     def hit_map(self, occ: DataFrame) -> DataFrame:
-        """``token, word`` + flags for the tokens of ``occ`` that hit the lexicon."""
+        """``token, word`` + flags for the tokens of ``occ`` that hit the lexicon.
+
+        Without a normalizer a token hits exactly when it is a lexicon word,
+        so the hit map is the (size-checked) lexicon and no vocabulary pass
+        over the text is needed.
+        """
+        if self.normalizer is None:
+            lex = self.lexicon_side()
+            return lex.select(F.col("word").alias("token"), "word", *self.emotions)
         vocab = occ.select("token").distinct()
         hits = self.word_map(vocab).join(self.lexicon_side(), "word").select("token", "word", *self.emotions)
         return bounded_broadcast(materialize(hits), self.max_broadcast_rows)

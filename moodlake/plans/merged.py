@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.operators import messages as M
-from moodlake.operators.joins import materialize
+from moodlake.operators.joins import materialize_bucketed
 from moodlake.operators.scoring import score_columns
 from moodlake.operators.sequence import positions
 from moodlake.plans.common import POST_KEY, Inputs
@@ -34,7 +34,7 @@ def merged_emotion_writes(inp: Inputs) -> DataFrame:
 
 def merged_emotion_table(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
-    posts = materialize(merged_emotion_writes(inp))
+    posts = materialize_bucketed(merged_emotion_writes(inp), POST_KEY)
     scored = inp.scorer.score(posts, POST_KEY)
     return scored.select(*POST_KEY, "tweet_text", "source", *score_columns())
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodlake import EMOTIONS
 from moodlake.operators import messages as M
-from moodlake.operators.joins import bounded_broadcast, materialize
+from moodlake.operators.joins import bounded_broadcast, materialize, materialize_bucketed
 from moodlake.operators.normalize import remove_stop_words, stem_vocabulary, lemma_of, token_rows
 from moodlake.operators.scoring import score_columns
 from moodlake.plans.common import POST_KEY, Inputs
@@ -24,7 +24,7 @@ SCORED_COLUMNS = ["project", "tweet_id", "tweet_text", *score_columns()]
 
 def live_posts(inp: Inputs, extra: dict[str, Column] | None = None) -> DataFrame:
     """Latest usable post per (project, tweet_id), written once to the checkpoint folder."""
-    return materialize(M.latest_posts(inp.messages(), extra))
+    return materialize_bucketed(M.latest_posts(inp.messages(), extra), POST_KEY)
 
 
 def scored_live_posts(inp: Inputs, extra: dict[str, Column] | None = None) -> DataFrame:

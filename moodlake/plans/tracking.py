@@ -65,7 +65,7 @@ def term_matches(msgs: DataFrame, terms: DataFrame) -> DataFrame:
                                       F.col("tokens").alias("__term_toks")))
     joined = with_text.join(terms, F.col("project") == F.col("__tp"))
     hit = F.forall("__term_toks", lambda t: F.array_contains(F.col("__toks"), t))
-    return joined.where(hit).drop("__tp", "__term_toks", "__toks", "payload", "fields")
+    return joined.where(hit).drop("__tp", "__term_toks", "__toks")
 
 
 def track_filter(spark: SparkSession, base: str) -> DataFrame:
@@ -92,7 +92,7 @@ def track_term_hits(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     terms = track_terms(inp.projects())
     hits = term_matches(M.distinct_messages(inp.messages()), terms)
-    hits = hits.withColumn("tweet_id", M.tweet_id(M.object_fields(M.decoded_payload(F.col("value")))))
+    hits = hits.withColumn("tweet_id", M.tweet_id(F.col("fields")))
     counts = hits.groupBy("project", "term").agg(
         F.count("*").alias("n_messages"),
         F.count_distinct("tweet_id").alias("n_posts"))

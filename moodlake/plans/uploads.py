@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.operators.joins import bounded_broadcast, materialize
+from moodlake.operators.joins import bounded_broadcast, materialize, materialize_bucketed
 from moodlake.operators.scoring import score_columns
 from moodlake.plans.common import Inputs
 from moodlake.sources import csvtext
@@ -144,7 +144,8 @@ def head_rows(spark: SparkSession, base: str, n: int | None = 100, k: int = 0) -
 def emotion_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every archived record scored on its own, repeated and empty ids included."""
     inp = Inputs(spark, base)
-    recs = materialize(archived_records(inp).select("upload_id", "record", "tweet_text"))
+    recs = materialize_bucketed(archived_records(inp).select("upload_id", "record", "tweet_text"),
+                                ["upload_id", "record"])
     scored = inp.scorer.score(recs, ["upload_id", "record"])
     return scored.select("upload_id", "record", *score_columns())
 
