@@ -112,9 +112,10 @@ def usable_posts(msgs: DataFrame) -> DataFrame:
     """Usable messages with project, tweet_id and tweet_text; null ids dropped.
 
     Control notices (no top-level ``id``) stay, under tweet_id "0", as the
-    live classifier keys them.
+    live classifier keys them.  ``msgs`` may already carry ``fields``.
     """
-    parsed = with_fields(msgs).where(F.col("fields").isNotNull())
+    parsed = msgs if "fields" in msgs.columns else with_fields(msgs)
+    parsed = parsed.where(F.col("fields").isNotNull())
     return (parsed
             .withColumn("project", project_of(F.col("topic")))
             .withColumn("tweet_id", tweet_id(F.col("fields")))

@@ -45,3 +45,30 @@ def lexicon_scan(spark: SparkSession, base: str) -> DataFrame:
     path = new_run_dir(spark, "lexicon-file") + "/lexicon"
     write_lexicon_file(Inputs(spark, base).lexicon_entries(), path)
     return read_lexicon_file(spark, path)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+LEXICON_CLEAN_SQL = """
+SELECT word, emotion, association FROM lexicon_entries
+WHERE word IS NOT NULL AND word NOT IN (
+  '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
+  '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')
+"""
+
+LEXICON_PIVOT_SQL = "WITH clean AS (" + LEXICON_CLEAN_SQL + """)
+SELECT word,
+  coalesce(max(association) FILTER (WHERE emotion = 'anger'), 0) AS anger,
+  coalesce(max(association) FILTER (WHERE emotion = 'anticipation'), 0) AS anticipation,
+  coalesce(max(association) FILTER (WHERE emotion = 'disgust'), 0) AS disgust,
+  coalesce(max(association) FILTER (WHERE emotion = 'fear'), 0) AS fear,
+  coalesce(max(association) FILTER (WHERE emotion = 'joy'), 0) AS joy,
+  coalesce(max(association) FILTER (WHERE emotion = 'negative'), 0) AS negative,
+  coalesce(max(association) FILTER (WHERE emotion = 'positive'), 0) AS positive,
+  coalesce(max(association) FILTER (WHERE emotion = 'sadness'), 0) AS sadness,
+  coalesce(max(association) FILTER (WHERE emotion = 'surprise'), 0) AS surprise,
+  coalesce(max(association) FILTER (WHERE emotion = 'trust'), 0) AS trust
+FROM clean GROUP BY word
+"""
+
+LEXICON_SCAN_SQL = "SELECT word, emotion, association FROM lexicon_entries"

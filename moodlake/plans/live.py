@@ -205,3 +205,77 @@ def json_schema_infer(spark: SparkSession, base: str, topic: str = DEFAULT_SAMPL
                  .otherwise(F.lit("string")))
     return agg.select("path", json_type.alias("json_type"), "n_docs")
 
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Each statement states what the job of the same name returns, over the
+# input tables registered as views under their own names.
+
+_USABLE_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages
+), p AS (
+  SELECT topic, "partition", "offset", "timestamp", value, try(decode(value)) AS payload FROM d
+), u AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS usable
+  FROM p
+)
+"""
+
+DECODE_PAYLOAD_SQL = _USABLE_SQL + """
+SELECT topic, "partition", "offset", payload FROM u
+"""
+
+EXTRACT_ID_TEXT_SQL = _USABLE_SQL + """
+SELECT topic, "partition", "offset",
+  CASE WHEN list_contains(json_keys(payload), 'id') THEN json_extract_string(payload, '$.id')
+       ELSE '0' END AS tweet_id,
+  CASE WHEN list_contains(json_keys(payload), 'text') THEN json_extract_string(payload, '$.text')
+       ELSE '' END AS tweet_text
+FROM u WHERE usable
+"""
+
+REQUIRE_ID_SQL = _USABLE_SQL + """
+SELECT topic, "partition", "offset" FROM u
+WHERE usable AND list_contains(json_keys(payload), 'id')
+"""
+
+MESSAGE_REJECTS_SQL = _USABLE_SQL + """
+SELECT topic, "partition", "offset",
+  CASE WHEN payload IS NULL THEN 'not_utf8'
+       WHEN NOT usable THEN 'not_object'
+       ELSE 'null_id' END AS reason,
+  value AS payload
+FROM u
+WHERE payload IS NULL OR NOT usable
+   OR (list_contains(json_keys(payload), 'id') AND json_type(payload, '$.id') = 'NULL')
+"""
+
+LATEST_PER_ID_SQL = _USABLE_SQL + """
+, posts AS (
+  SELECT regexp_replace(topic, '^tweets_', '') AS project,
+    CASE WHEN list_contains(json_keys(payload), 'id') THEN json_extract_string(payload, '$.id')
+         ELSE '0' END AS tweet_id,
+    CASE WHEN list_contains(json_keys(payload), 'text') THEN json_extract_string(payload, '$.text')
+         ELSE '' END AS tweet_text,
+    "partition", "offset", "timestamp"
+  FROM u WHERE usable
+)
+SELECT project, tweet_id,
+  arg_max("partition", ("timestamp", "partition", "offset")) AS "partition",
+  arg_max("offset", ("timestamp", "partition", "offset")) AS "offset",
+  arg_max("timestamp", ("timestamp", "partition", "offset")) AS "timestamp",
+  arg_max(tweet_text, ("timestamp", "partition", "offset")) AS tweet_text
+FROM posts WHERE tweet_id IS NOT NULL
+GROUP BY project, tweet_id
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
+rows_ AS (SELECT topic, count(*) AS n_rows FROM messages GROUP BY topic),
+msgs AS (SELECT topic, count(*) AS n_messages, count(DISTINCT value) AS n_payloads
+         FROM d GROUP BY topic)
+SELECT r.topic, r.n_rows, m.n_messages, r.n_rows - m.n_messages AS n_copies,
+       m.n_payloads, m.n_messages - m.n_payloads AS n_redelivered
+FROM rows_ r JOIN msgs m USING (topic)
+"""

@@ -126,3 +126,35 @@ def project_routing(spark: SparkSession, base: str) -> DataFrame:
     cols = [F.concat(F.lit(p), F.col("project")).alias(c) for c, p in COLLECTION_PREFIXES.items()]
     return routed.select("topic", "project", F.col("__name").isNotNull().alias("in_catalog"),
                          *cols, "n_messages")
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+PROJECT_TRACK_TERMS_SQL = """
+WITH pieces AS (
+  SELECT name AS project, lower(trim(unnest(string_split(search_terms, ',')))) AS term
+  FROM projects WHERE search_terms IS NOT NULL
+)
+SELECT DISTINCT project, term, regexp_extract_all(term, '[\\p{L}\\p{N}_]+') AS tokens
+FROM pieces WHERE term <> ''
+"""
+
+LAUNCH_PROJECT_JOBS_SQL = """
+WITH listed AS (
+  SELECT name AS project, unnest(jobs) AS j FROM projects
+), mapped AS (
+  SELECT project, CASE j WHEN 'online_classifier' THEN 'classify_message_stream'
+                         WHEN 'online_loader' THEN 'archive_message_stream'
+                         WHEN 'offline_classifier' THEN 'classify_file_stream'
+                         WHEN 'topic_loader' THEN 'load_topic_stream' END AS job
+  FROM listed
+), tracked AS (
+  SELECT DISTINCT name AS project, 'publish_tracked' AS job
+  FROM (SELECT name, trim(unnest(string_split(search_terms, ','))) AS t
+        FROM projects WHERE search_terms IS NOT NULL)
+  WHERE t <> ''
+)
+SELECT DISTINCT project, job FROM mapped WHERE job IS NOT NULL
+UNION
+SELECT project, job FROM tracked
+"""

@@ -34,28 +34,41 @@ class KeyedTable:
         self.family = family
         self.keys = list(keys)
         self.policy = policy
+        self._known_schema: StructType | None = None
 
     def write(self, df: DataFrame, writer: str, batch_id: int) -> None:
         """Write one batch; ``df`` needs ``project``, the keys and ``_order``."""
         out = df.withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("long"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("project", "writer", "batch").parquet(self.path))
+        if self._known_schema is None:
+            self._known_schema = self._with_partitions(df.schema)
+
+    @staticmethod
+    def _with_partitions(data: StructType) -> StructType:
+        fields = [f for f in data.fields if f.name not in ("project", "writer", "batch")]
+        return StructType([*fields, StructField("project", StringType()),
+                           StructField("writer", StringType()), StructField("batch", LongType())])
 
     def _schema(self) -> StructType | None:
+        if self._known_schema is not None:
+            return self._known_schema
         try:
             data = self.spark.read.parquet(self.path).schema
         except Exception:
             return None
-        fields = [f for f in data.fields if f.name not in ("project", "writer", "batch")]
-        return StructType([*fields, StructField("project", StringType()),
-                           StructField("writer", StringType()), StructField("batch", LongType())])
+        self._known_schema = self._with_partitions(data)
+        return self._known_schema
 
     def log(self) -> DataFrame | None:
         """Every write ever made, with ``writer`` and ``batch``; None before the first write."""
         schema = self._schema()
         if schema is None:
             return None
-        return self.spark.read.schema(schema).parquet(self.path)
+        try:
+            return self.spark.read.schema(schema).parquet(self.path)
+        except Exception:
+            return None
 
     def log_without(self, writer: str, batch_id: int) -> DataFrame | None:
         """The log minus one batch, for checks that must ignore a batch being replayed."""

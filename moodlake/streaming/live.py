@@ -65,8 +65,11 @@ def _start(stream: DataFrame, fn, checkpoint: str, name: str) -> StreamingQuery:
 
 
 def quarantine(batch: DataFrame) -> DataFrame:
-    """Messages that cannot become a stored post, with the reason and their bytes."""
-    parsed = M.with_fields(batch)
+    """Messages that cannot become a stored post, with the reason and their bytes.
+
+    ``batch`` may already carry ``payload`` and ``fields``.
+    """
+    parsed = batch if "fields" in batch.columns else M.with_fields(batch)
     reason = M.reject_reason(F.col("payload"), F.col("fields"))
     return (parsed.where(reason.isNotNull())
             .select(M.project_of(F.col("topic")).alias("project"), "topic", "partition", "offset",
@@ -81,8 +84,10 @@ def start_classify_messages(stream: DataFrame, scorer: Scorer, paths: StreamPath
     rejects = quarantine_table(stream.sparkSession, paths.tables)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rejects.write(quarantine(batch), ONLINE_WRITER, batch_id)
-        posts = materialize(M.latest_posts(batch).withColumn(ORDER, live_order()))
+        parsed = M.with_fields(batch).persist()
+        rejects.write(quarantine(parsed), ONLINE_WRITER, batch_id)
+        posts = materialize(M.latest_posts(parsed).withColumn(ORDER, live_order()))
+        parsed.unpersist()
         scored = scorer.score(posts, POST_KEY)
         emotions.write(scored.select(*SCORED_COLUMNS, ORDER), ONLINE_WRITER, batch_id)
 
@@ -121,8 +126,9 @@ def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQu
     rejects = quarantine_table(spark, paths.tables)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rejects.write(quarantine(batch), "archive", batch_id)
-        posts = M.usable_posts(batch).where(F.map_contains_key(F.col("fields"), "id"))
+        parsed = M.with_fields(batch).persist()
+        rejects.write(quarantine(parsed), "archive", batch_id)
+        posts = M.usable_posts(parsed).where(F.map_contains_key(F.col("fields"), "id"))
         writes = posts.select(
             "project", "tweet_id", F.col("payload").alias("body"), F.lit("messages").alias("origin"),
             F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("t"),
@@ -133,6 +139,7 @@ def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQu
         if before is not None:
             firsts = firsts.join(before.select(*POST_KEY), list(POST_KEY), "left_anti")
         raw.write(firsts, "archive", batch_id)
+        parsed.unpersist()
 
     return _start(stream, handle, paths.checkpoint, "archive_messages")
 
