@@ -65,12 +65,12 @@ def redelivery_report(spark: SparkSession, base: str) -> DataFrame:
     """Per topic: rows, distinct messages, copies, distinct payloads, redeliveries.
 
     Two aggregation levels: per message coordinate (folding copies), then per
-    topic.  The distinct-payload count is an exact distinct over
-    (topic, value) computed from the folded rows.
+    topic.  Payloads are compared by their SHA-256 digest, so the shuffles
+    carry 32 bytes per message instead of the payload.
     """
     msgs = Inputs(spark, base).messages()
     per_msg = (msgs.groupBy("topic", "partition", "offset")
-               .agg(F.count("*").alias("n"), F.first("value").alias("value")))
+               .agg(F.count("*").alias("n"), F.first(F.sha2("value", 256)).alias("value")))
     per_topic = per_msg.groupBy("topic").agg(F.sum("n").alias("n_rows"),
                                              F.count("*").alias("n_messages"))
     payloads = (per_msg.select("topic", "value").distinct()
@@ -195,9 +195,13 @@ def json_schema_infer(spark: SparkSession, base: str, topic: str = DEFAULT_SAMPL
     msgs = M.distinct_messages(Inputs(spark, base).messages().where(F.col("topic") == topic))
     parsed = M.with_fields(msgs).where(F.col("fields").isNotNull())
     rows = parsed.select(F.explode(paths_udf(F.col("payload"))).alias("p")).select("p.*")
-    agg = rows.groupBy("path").agg(
-        F.count_if("present").cast("bigint").alias("n_docs"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("kinds")))).alias("kinds"))
+    # Both aggregates are partial: a path present in every document folds to one
+    # count and at most six kinds per task before the shuffle.
+    counts = rows.groupBy("path").agg(F.count_if("present").cast("bigint").alias("n_docs"))
+    kinds = (rows.select("path", F.explode("kinds").alias("kind")).distinct()
+             .groupBy("path").agg(F.array_sort(F.collect_set("kind")).alias("kinds")))
+    agg = counts.join(kinds, "path", "left").withColumn(
+        "kinds", F.coalesce("kinds", F.array().cast("array<string>")))
     kinds = F.col("kinds")
     json_type = (F.when(F.size(kinds) == 0, F.lit("string"))
                  .when(F.size(kinds) == 1, F.get(kinds, 0))
