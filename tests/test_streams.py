@@ -126,3 +126,28 @@ def test_topic_labels_cover_every_post(spark):
     assert len(labelled) > len(rows) // 2
     assert all(0 <= r.topic < 4 and 0 < r.probability <= 1 and r.keywords for r in labelled)
     assert len({(r.project, r.X) for r in rows}) == len(rows)
+
+
+def test_archive_keeps_first_write(spark):
+    import json
+
+    base = odd_dir()
+    got = {(r.project, r.tweet_id): (r.body, r.origin) for r in S.archive_message_stream(spark, base).collect()}
+    w = pd.read_parquet(f"{base}/store_writes.parquet").sort_values("seq")
+    want = {}
+    for r in w.itertuples(index=False):
+        if r.store_index.startswith("raw_online_"):
+            want[(r.store_index[len("raw_online_"):], r.doc_id)] = (r.body, "store")
+    msgs = pd.read_parquet(f"{base}/messages.parquet")
+    msgs = msgs.sort_values(["timestamp", "partition", "offset"], kind="stable")
+    for r in msgs.itertuples(index=False):
+        try:
+            text = bytes(r.value).decode("utf-8")
+            doc = json.loads(text)
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(doc, dict) or "id" not in doc or doc["id"] is None:
+            continue
+        key = (r.topic.removeprefix("tweets_"), str(doc["id"]))
+        want.setdefault(key, (text, "messages"))
+    assert got == want
