@@ -283,3 +283,25 @@ SELECT r.topic, r.n_rows, m.n_messages, r.n_rows - m.n_messages AS n_copies,
        m.n_payloads, m.n_messages - m.n_payloads AS n_redelivered
 FROM rows_ r JOIN msgs m USING (topic)
 """
+
+LATE_MESSAGE_REPORT_SQL = _USABLE_SQL + """
+, t AS (
+  SELECT topic, "timestamp",
+    try_strptime(json_extract_string(payload, '$.created_at'), '%a %b %d %H:%M:%S %z %Y') AS created
+  FROM u WHERE usable
+), lags AS (
+  SELECT topic, epoch_us("timestamp") - epoch_us(created) AS lag FROM t WHERE created IS NOT NULL
+)
+SELECT topic, count(*) AS n_posts, count(*) FILTER (WHERE lag > 3600000000) AS n_late,
+  count(*) FILTER (WHERE lag < 0) AS n_ahead, CAST(floor(max(lag) / 1000000) AS BIGINT) AS max_lag_seconds
+FROM lags GROUP BY topic
+"""
+
+MESSAGE_RANGE_SCAN_SQL = """
+WITH part AS (
+  SELECT DISTINCT ON ("offset") * FROM messages
+  WHERE topic = 'tweets_harbor_voices' AND "partition" = 0
+), lo AS (SELECT min("offset") AS s FROM part)
+SELECT key, value, topic, "partition", "offset", "timestamp"
+FROM part, lo WHERE "offset" >= lo.s AND "offset" < lo.s + 2
+"""

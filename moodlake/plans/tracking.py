@@ -158,3 +158,51 @@ SELECT DISTINCT project, job FROM mapped WHERE job IS NOT NULL
 UNION
 SELECT project, job FROM tracked
 """
+
+_TERM_MATCH_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
+p AS (SELECT topic, "partition", "offset", try(decode(value)) AS payload FROM d),
+u AS (
+  SELECT topic, "partition", "offset", payload,
+         regexp_replace(topic, '^tweets_', '') AS project,
+         json_extract_string(payload, '$.text') AS text
+  FROM p
+  WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END
+    AND json_type(payload, '$.text') = 'VARCHAR'
+),
+terms AS (""" + PROJECT_TRACK_TERMS_SQL + """),
+hits AS (
+  SELECT u.topic, u."partition", u."offset", u.project, u.payload, t.term
+  FROM u JOIN terms t ON u.project = t.project
+  WHERE list_has_all(regexp_extract_all(lower(u.text), '[\\p{L}\\p{N}_]+'), t.tokens)
+)
+"""
+
+TRACK_FILTER_SQL = _TERM_MATCH_SQL + """
+SELECT topic, "partition", "offset", term FROM hits
+"""
+
+TRACK_TERM_HITS_SQL = _TERM_MATCH_SQL + """
+, counts AS (
+  SELECT project, term, count(*) AS n_messages,
+    count(DISTINCT CASE WHEN list_contains(json_keys(payload), 'id')
+                        THEN json_extract_string(payload, '$.id') ELSE '0' END) AS n_posts
+  FROM hits GROUP BY project, term
+)
+SELECT t.project, t.term, coalesce(c.n_messages, 0) AS n_messages, coalesce(c.n_posts, 0) AS n_posts
+FROM terms t LEFT JOIN counts c USING (project, term)
+"""
+
+PROJECT_ROUTING_SQL = """
+WITH per_topic AS (
+  SELECT topic, count(DISTINCT ("partition", "offset")) AS n_messages FROM messages GROUP BY topic
+)
+SELECT topic, regexp_replace(topic, '^tweets_', '') AS project,
+  regexp_replace(topic, '^tweets_', '') IN (SELECT name FROM projects) AS in_catalog,
+  'raw_online_' || regexp_replace(topic, '^tweets_', '') AS raw_online,
+  'raw_offline_' || regexp_replace(topic, '^tweets_', '') AS raw_offline,
+  'emotions_' || regexp_replace(topic, '^tweets_', '') AS emotions,
+  'topic_emotions_' || regexp_replace(topic, '^tweets_', '') AS topic_emotions,
+  n_messages
+FROM per_topic
+"""
