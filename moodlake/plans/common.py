@@ -1,7 +1,15 @@
-"""Shared inputs of the jobs: tables of one dataset folder and the scorer."""
+"""Shared inputs of the jobs: tables of one dataset folder and the scorer.
+
+The reference tables (lexicon, stop words, noun lists) are small and
+change rarely, so their size-checked, materialised join sides are built
+once per session and folder and reused by later jobs, the way a
+long-running service loads its lexicon once.  The cache key includes the
+files' modification times, so a changed table is read afresh.
+"""
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +20,21 @@ from moodlake.operators.scoring import Scorer
 from moodlake.sources import tables
 
 POST_KEY = ("project", "tweet_id")
+REFERENCE_TABLES = ("lexicon_entries", "stop_words", "noun_lemmas", "noun_exceptions")
+
+_SCORERS: dict = {}
+
+
+def _reference_key(spark: SparkSession, base: str):
+    """(session, folder, modification times) or None when the files cannot be stat'ed."""
+    stamps = []
+    for name in REFERENCE_TABLES:
+        path = tables.table_path(base, name)
+        try:
+            stamps.append(os.stat(path.removeprefix("file:")).st_mtime_ns)
+        except OSError:
+            return None
+    return (id(spark), base, tuple(stamps))
 
 
 class Inputs:
@@ -40,15 +63,22 @@ class Inputs:
         return tables.lexicon_entries(self.spark, self.base)
 
     @cached_property
+    def scorer(self) -> Scorer:
+        key = _reference_key(self.spark, self.base)
+        if key is not None and key in _SCORERS:
+            return _SCORERS[key]
+        normalizer = TextNormalizer(tables.stop_words(self.spark, self.base),
+                                    tables.noun_lemmas(self.spark, self.base),
+                                    tables.noun_exceptions(self.spark, self.base))
+        scorer = Scorer(pivot_lexicon(self.lexicon_entries()), normalizer)
+        if key is not None:
+            _SCORERS[key] = scorer
+        return scorer
+
+    @property
     def normalizer(self) -> TextNormalizer:
-        return TextNormalizer(tables.stop_words(self.spark, self.base),
-                              tables.noun_lemmas(self.spark, self.base),
-                              tables.noun_exceptions(self.spark, self.base))
+        return self.scorer.normalizer
 
-    @cached_property
+    @property
     def lexicon(self) -> DataFrame:
-        return pivot_lexicon(self.lexicon_entries())
-
-    @cached_property
-    def scorer(self) -> Scorer:
-        return Scorer(self.lexicon, self.normalizer)
+        return self.scorer.lexicon
