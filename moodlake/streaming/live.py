@@ -134,12 +134,19 @@ def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQu
             F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("t"),
                      F.col("partition").cast("long").alias("a"), F.col("offset").alias("b"))
             .alias(ORDER))
-        firsts = resolve(writes, POST_KEY, FIRST)
+        firsts = resolve(writes, POST_KEY, FIRST).persist()
+        new = firsts
         before = raw.log_without("archive", batch_id)
         if before is not None:
-            firsts = firsts.join(before.select(*POST_KEY), list(POST_KEY), "left_anti")
-        raw.write(firsts, "archive", batch_id)
+            # Only the projects of this batch can hold its keys; the table is
+            # partitioned by project, so the scan prunes every other project.
+            # The list is bounded by the number of configured projects.
+            active = [r.project for r in firsts.select("project").distinct().collect()]
+            stored = before.where(F.col("project").isin(active)).select(*POST_KEY)
+            new = firsts.join(stored, list(POST_KEY), "left_anti")
+        raw.write(new, "archive", batch_id)
         parsed.unpersist()
+        firsts.unpersist()
 
     return _start(stream, handle, paths.checkpoint, "archive_messages")
 

@@ -151,3 +151,21 @@ def test_archive_keeps_first_write(spark):
         key = (r.topic.removeprefix("tweets_"), str(doc["id"]))
         want.setdefault(key, (text, "messages"))
     assert got == want
+
+
+def test_topic_model_beats_uniform_on_held_out_posts(spark):
+    import math
+
+    from moodlake.plans import topics
+
+    corpus = topics.topic_corpus(Inputs(spark, odd_dir())).cache()
+    train, held = corpus.randomSplit([0.8, 0.2], seed=7)
+    cv, model = topics.fit_topics(train, k=5)
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    held_docs = cv.transform(held)
+    held_docs = held_docs.where(F.aggregate(vector_to_array("features"), F.lit(0.0),
+                                            lambda a, x: a + x) > 0)
+    # A uniform word distribution over the vocabulary has log-perplexity log(V).
+    assert model.logPerplexity(held_docs) < math.log(len(cv.vocabulary))
