@@ -13,10 +13,12 @@ LEXICON_FILE_SCHEMA = "word string, emotion string, association int"
 
 
 def lexicon_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Lexicon rows whose word is present (not null, not a missing-value marker)."""
     return clean_lexicon(Inputs(spark, base).lexicon_entries())
 
 
 def lexicon_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """The lexicon as one row per word with one flag per emotion."""
     return pivot_lexicon(Inputs(spark, base).lexicon_entries())
 
 

@@ -25,17 +25,20 @@ def _parsed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_payload(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct message's payload as UTF-8 text; null for bytes that are not UTF-8."""
     msgs = M.distinct_messages(Inputs(spark, base).messages())
     return msgs.select("topic", "partition", "offset",
                        M.decoded_payload(F.col("value")).alias("payload"))
 
 
 def json_to_map(spark: SparkSession, base: str) -> DataFrame:
+    """Top-level fields of each usable message (one JSON object) as a string map."""
     return (_parsed(spark, base).where(F.col("fields").isNotNull())
             .select("topic", "partition", "offset", "fields"))
 
 
 def extract_id_text(spark: SparkSession, base: str) -> DataFrame:
+    """Top-level id and text of each usable message: absent gives "0" / "", JSON null stays null."""
     return (_parsed(spark, base).where(F.col("fields").isNotNull())
             .select("topic", "partition", "offset",
                     M.tweet_id(F.col("fields")).alias("tweet_id"),
@@ -43,12 +46,14 @@ def extract_id_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def require_id(spark: SparkSession, base: str) -> DataFrame:
+    """Usable messages that carry a top-level ``id`` key, whatever its value."""
     return (_parsed(spark, base)
             .where(F.map_contains_key(F.col("fields"), "id"))
             .select("topic", "partition", "offset"))
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Messages that cannot become a stored post, with the reason and their bytes."""
     parsed = _parsed(spark, base)
     reason = M.reject_reason(F.col("payload"), F.col("fields"))
     return (parsed.select("topic", "partition", "offset", reason.alias("reason"),
@@ -57,6 +62,7 @@ def message_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_per_id(spark: SparkSession, base: str) -> DataFrame:
+    """The last usable message per (project, tweet_id) in message order."""
     return M.latest_posts(Inputs(spark, base).messages()).select(
         "project", "tweet_id", "partition", "offset", "timestamp", "tweet_text")
 
@@ -84,6 +90,7 @@ def redelivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, base: str, lag_seconds: int = 3600) -> DataFrame:
+    """Per topic: posts with a readable ``created_at``, how many arrived late or ahead, and the largest lag."""
     parsed = _parsed(spark, base).where(F.col("fields").isNotNull())
     posted = parsed.select("topic", "timestamp",
                            M.created_at(F.col("fields")).alias("created"))

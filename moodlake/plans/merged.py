@@ -33,6 +33,7 @@ def merged_emotion_writes(inp: Inputs) -> DataFrame:
 
 
 def merged_emotion_table(spark: SparkSession, base: str) -> DataFrame:
+    """Each project's emotion table when live and archive classifiers both write to it."""
     inp = Inputs(spark, base)
     posts = materialize_bucketed(merged_emotion_writes(inp), POST_KEY)
     scored = inp.scorer.score(posts, POST_KEY)

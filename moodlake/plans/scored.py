@@ -46,6 +46,7 @@ def emotion_record(spark: SparkSession, base: str) -> DataFrame:
 
 
 def zero_fill(spark: SparkSession, base: str) -> DataFrame:
+    """Scored posts without any lexicon word; every count is zero."""
     return (scored_live_posts(Inputs(spark, base)).where(F.col("n_matched") == 0)
             .select(*SCORED_COLUMNS))
 
@@ -53,12 +54,14 @@ def zero_fill(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ text stages
 
 def tokenize(spark: SparkSession, base: str) -> DataFrame:
+    """Token occurrences of each scored post, numbered from 0, case kept."""
     posts = live_posts(Inputs(spark, base))
     return token_rows(posts, POST_KEY).select("project", "tweet_id",
                                               F.col("pos").cast("int"), "token")
 
 
 def remove_stop_words_job(spark: SparkSession, base: str) -> DataFrame:
+    """Token occurrences without exact stop words; positions keep the token numbering."""
     inp = Inputs(spark, base)
     occ = token_rows(live_posts(inp), POST_KEY)
     kept = remove_stop_words(occ, inp.normalizer.join_sides()[0], checked=True)
@@ -72,10 +75,12 @@ def _vocabulary(inp: Inputs) -> DataFrame:
 
 
 def stem_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Porter stem of every distinct non-stop-word token of the scored posts."""
     return stem_vocabulary(_vocabulary(Inputs(spark, base)))
 
 
 def lemmatize_corpus(spark: SparkSession, base: str) -> DataFrame:
+    """Noun lemma of every distinct stem of the scored posts."""
     inp = Inputs(spark, base)
     stems = stem_vocabulary(_vocabulary(inp)).select("stem").distinct()
     _, nouns, exc = inp.normalizer.join_sides()
@@ -102,6 +107,7 @@ def _word_lists(inp: Inputs, posts: DataFrame) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, base: str) -> DataFrame:
+    """Each scored post's ordered list of normalised words (empty when it has none)."""
     inp = Inputs(spark, base)
     return _word_lists(inp, live_posts(inp))
 
@@ -134,17 +140,20 @@ def author_emotion_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hashtag_emotions(spark: SparkSession, base: str) -> DataFrame:
+    """Emotion totals per project and lower-cased hashtag, each hashtag once per post."""
     scored = scored_live_posts(Inputs(spark, base), {"tags": M.hashtags(F.col("fields"))})
     tagged = scored.select("*", F.explode("tags").alias("hashtag"))
     return _totals(tagged, ["project", "hashtag"])
 
 
 def language_emotion_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Emotion totals per project and declared post language (null forms its own group)."""
     scored = scored_live_posts(Inputs(spark, base), {"lang": M.top_level_lang(F.col("fields"))})
     return _totals(scored, ["project", "lang"])
 
 
 def hourly_project_emotions(spark: SparkSession, base: str) -> DataFrame:
+    """Emotion totals per project and UTC hour of posting; posts without a readable time are left out."""
     scored = scored_live_posts(Inputs(spark, base), {"created": M.created_at(F.col("fields"))})
     hourly = (scored.where(F.col("created").isNotNull())
               .withColumn("hour", F.date_trunc("hour", "created")))
@@ -218,6 +227,7 @@ def unmatched_vocabulary(spark: SparkSession, base: str, k: int = 100) -> DataFr
 
 
 def lexicon_coverage_by_project(spark: SparkSession, base: str) -> DataFrame:
+    """Per project: posts, words, matched words, their ratio and posts without a match."""
     inp = Inputs(spark, base)
     posts = live_posts(inp)
     scored = inp.scorer.score(posts, POST_KEY)

@@ -47,6 +47,7 @@ def track_terms(projects: DataFrame) -> DataFrame:
 
 
 def project_track_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Each project's cleaned track terms and their tokens."""
     return track_terms(Inputs(spark, base).projects())
 
 
@@ -69,6 +70,7 @@ def term_matches(msgs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def track_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Each (message, term) where every token of one of its project's terms occurs in the text."""
     inp = Inputs(spark, base)
     msgs = M.distinct_messages(inp.messages())
     return term_matches(msgs, track_terms(inp.projects())).select(

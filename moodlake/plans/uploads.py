@@ -128,6 +128,7 @@ def archived_records(inp: Inputs) -> DataFrame:
 
 
 def field_mapping(spark: SparkSession, base: str) -> DataFrame:
+    """Each archived record's id and text, picked by its project's field mapping."""
     return archived_records(Inputs(spark, base)).select(
         "upload_id", "record", "project", "tweet_id", "tweet_text")
 
@@ -194,17 +195,20 @@ def _offline_outcomes(inp: Inputs, head: int | None = None) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, base: str) -> DataFrame:
+    """Archived records accepted by a first-write-wins insert into the raw collection."""
     out = _offline_outcomes(Inputs(spark, base))
     return out.where(F.col("reason").isNull()).select("project", "tweet_id", "upload_id", "record")
 
 
 def bulk_insert_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Archived records the first-write-wins insert refuses, with the reason."""
     out = _offline_outcomes(Inputs(spark, base))
     return out.where(F.col("reason").isNotNull()).select(
         "project", "upload_id", "record", "tweet_id", "reason")
 
 
 def load_raw_batch(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """The first ``n`` records of each archive file, inserted first-write-wins, each marked accepted or not."""
     out = _offline_outcomes(Inputs(spark, base), head=n)
     return out.select("project", "upload_id", "record", "tweet_id",
                       F.col("reason").isNull().alias("accepted"))

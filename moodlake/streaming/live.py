@@ -152,6 +152,7 @@ def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQu
 
 
 def archive_message_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the archive stream after loading stored documents; returns the raw collection."""
     inp = Inputs(spark, base)
     paths = StreamPaths.fresh(spark, "archive-messages")
     raw = raw_online_table(spark, paths.tables)
@@ -214,6 +215,7 @@ def start_publish_tracked(stream: DataFrame, terms: DataFrame, paths: StreamPath
 
 
 def publish_tracked(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the tracked-message stream; returns the messages it published."""
     inp = Inputs(spark, base)
     paths = StreamPaths.fresh(spark, "publish-tracked")
     stream = read_topic_files(spark, f"{base}/messages.parquet")
@@ -223,6 +225,7 @@ def publish_tracked(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_limit(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """Runs the tracked-message stream with a total limit of ``n`` messages."""
     inp = Inputs(spark, base)
     paths = StreamPaths.fresh(spark, "stream-limit")
     stream = read_topic_files(spark, f"{base}/messages.parquet")

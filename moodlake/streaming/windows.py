@@ -68,6 +68,7 @@ def hourly_totals(contributions: DataFrame) -> DataFrame:
 
 def emotion_windows_stream(spark: SparkSession, base: str, delay_seconds: int = 6 * 3600,
                            files_per_trigger: int | None = None) -> DataFrame:
+    """Runs the hourly-totals stream over the messages topic and returns the totals."""
     inp = Inputs(spark, base)
     paths = StreamPaths.fresh(spark, "hourly-emotions")
     stream = read_topic_files(spark, f"{base}/messages.parquet", files_per_trigger)
