@@ -10,9 +10,10 @@ reads file footers only, and later plans see their real size.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.session import checkpoint_root
@@ -23,14 +24,46 @@ from moodlake.session import checkpoint_root
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table under the checkpoint folder and read it back."""
+_SCOPES: list[list[str]] = []
+
+
+def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Inside ``scratch_scope`` the table is removed when the scope ends, unless
+    ``keep`` is set (for tables cached beyond the scope).
+    """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    if _SCOPES and not keep:
+        _SCOPES[-1].append(path)
     return spark.read.parquet(path)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession):
+    """Removes the tables ``materialize`` writes inside the block when it ends.
+
+    For work whose results are written out inside the block, such as one
+    micro-batch of a stream; frames read from those tables must not be used
+    after the block.
+    """
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for path in _SCOPES.pop():
+            _delete(spark, path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 

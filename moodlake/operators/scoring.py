@@ -44,7 +44,8 @@ class Scorer:
     def lexicon_side(self) -> DataFrame:
         """The wide lexicon as a join side, size-checked once."""
         if self._lex is None:
-            self._lex = bounded_broadcast(materialize(self.lexicon), self.max_broadcast_rows)
+            self._lex = bounded_broadcast(materialize(self.lexicon, keep=True),
+                                          self.max_broadcast_rows)
         return self._lex
 
     def word_map(self, vocab: DataFrame) -> DataFrame:

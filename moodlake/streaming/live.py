@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.operators import messages as M
-from moodlake.operators.joins import materialize
+from moodlake.operators.joins import materialize, scratch_scope
 from moodlake.operators.scoring import Scorer
 from moodlake.plans.common import POST_KEY, Inputs
 from moodlake.plans.scored import SCORED_COLUMNS
@@ -84,12 +84,13 @@ def start_classify_messages(stream: DataFrame, scorer: Scorer, paths: StreamPath
     rejects = quarantine_table(stream.sparkSession, paths.tables)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.with_fields(batch).persist()
-        rejects.write(quarantine(parsed), ONLINE_WRITER, batch_id)
-        posts = materialize(M.latest_posts(parsed).withColumn(ORDER, live_order()))
-        parsed.unpersist()
-        scored = scorer.score(posts, POST_KEY)
-        emotions.write(scored.select(*SCORED_COLUMNS, ORDER), ONLINE_WRITER, batch_id)
+        with scratch_scope(batch.sparkSession):
+            parsed = M.with_fields(batch).persist()
+            rejects.write(quarantine(parsed), ONLINE_WRITER, batch_id)
+            posts = materialize(M.latest_posts(parsed).withColumn(ORDER, live_order()))
+            parsed.unpersist()
+            scored = scorer.score(posts, POST_KEY)
+            emotions.write(scored.select(*SCORED_COLUMNS, ORDER), ONLINE_WRITER, batch_id)
 
     return _start(stream, handle, paths.checkpoint, "classify_messages")
 

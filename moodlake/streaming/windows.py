@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.operators import messages as M
-from moodlake.operators.joins import materialize
+from moodlake.operators.joins import materialize, scratch_scope
 from moodlake.operators.scoring import Scorer, score_columns
 from moodlake.plans.common import POST_KEY, Inputs
 from moodlake.sinks.keyed import LAST, ORDER, KeyedTable
@@ -51,9 +51,12 @@ def start_hourly_emotions(stream: DataFrame, scorer: Scorer, paths: StreamPaths,
             if seen is not None:
                 limit = F.lit(seen) - F.expr(f"INTERVAL {delay_seconds} SECONDS")
                 posts = posts.where(F.col("created").isNull() | (F.col("created") >= limit))
-        posts = materialize(posts)
-        scored = scorer.score(posts.select(*POST_KEY, "tweet_text", "created", ORDER), POST_KEY)
-        table.write(scored.withColumn("hour", F.date_trunc("hour", "created")), WRITER, batch_id)
+        with scratch_scope(batch.sparkSession):
+            posts = materialize(posts)
+            scored = scorer.score(posts.select(*POST_KEY, "tweet_text", "created", ORDER),
+                                  POST_KEY)
+            table.write(scored.withColumn("hour", F.date_trunc("hour", "created")),
+                        WRITER, batch_id)
 
     return (stream.writeStream.queryName("hourly_emotions").foreachBatch(handle)
             .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start())
