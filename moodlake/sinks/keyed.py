@@ -85,6 +85,21 @@ class KeyedTable:
         return resolve(log, ["project", *self.keys], self.policy)
 
 
+    def compact(self, target: str) -> str:
+        """Writes the resolved table to ``target`` as a single batch and returns its path.
+
+        The log is left untouched; a new ``KeyedTable`` rooted at ``target``
+        reads the same current rows from one batch per project.
+        """
+        cur = self.current()
+        path = f"{target.rstrip('/')}/{self.family}"
+        if cur is not None:
+            out = cur.drop("writer", "batch").withColumn("writer", F.lit("compact"))
+            (out.withColumn("batch", F.lit(0).cast("long")).write.mode("errorifexists")
+                .partitionBy("project", "writer", "batch").parquet(path))
+        return path
+
+
 def resolve(rows: DataFrame, keys: Sequence[str], policy: str = LAST) -> DataFrame:
     """One row per key: its last (``max_by``) or first (``min_by``) row by ``_order``."""
     others = [c for c in rows.columns if c not in keys]

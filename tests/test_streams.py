@@ -169,3 +169,22 @@ def test_topic_model_beats_uniform_on_held_out_posts(spark):
                                             lambda a, x: a + x) > 0)
     # A uniform word distribution over the vocabulary has log-perplexity log(V).
     assert model.logPerplexity(held_docs) < math.log(len(cv.vocabulary))
+
+
+def test_compacted_table_reads_the_same(spark):
+    root = tempfile.mkdtemp(prefix="keyed-")
+    rows = [("p", "1", "a", 1), ("p", "2", "b", 2), ("q", "1", "c", 3)]
+    df = spark.createDataFrame(rows, "project string, tweet_id string, v string, o int")
+    df = df.withColumn("_order", df.o)
+    table = KeyedTable(spark, root, "t", ["tweet_id"], "last")
+    table.write(df, "w", 0)
+    from pyspark.sql import functions as F
+
+    later = df.withColumn("v", F.concat(df.v, F.lit("2"))).withColumn("_order", df.o + 10)
+    table.write(later, "w", 1)
+    target = tempfile.mkdtemp(prefix="compact-") + "/out"
+    table.compact(target)
+    again = KeyedTable(spark, target, "t", ["tweet_id"], "last")
+    cols = ["project", "tweet_id", "v"]
+    assert _rows(again.current(), cols) == _rows(table.current(), cols)
+    assert _rows(table.current(), cols) == [("p", "1", "a2"), ("p", "2", "b2"), ("q", "1", "c2")]
