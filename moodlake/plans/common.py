@@ -1,6 +1,6 @@
 """Shared inputs of the jobs: tables of one dataset folder and the scorer.
 
-The reference tables (lexicon, stop words, noun lists) are small and
+The lookup tables (lexicon, stop words, noun lists) are small and
 change rarely, so their size-checked, materialised join sides are built
 once per session and folder and reused by later jobs, the way a
 long-running service loads its lexicon once.  The cache key includes the
@@ -20,15 +20,15 @@ from moodlake.operators.scoring import Scorer
 from moodlake.sources import tables
 
 POST_KEY = ("project", "tweet_id")
-REFERENCE_TABLES = ("lexicon_entries", "stop_words", "noun_lemmas", "noun_exceptions")
+LOOKUP_TABLES = ("lexicon_entries", "stop_words", "noun_lemmas", "noun_exceptions")
 
 _SCORERS: dict = {}
 
 
-def _reference_key(spark: SparkSession, base: str):
+def _lookup_key(spark: SparkSession, base: str):
     """(session, folder, modification times) or None when the files cannot be stat'ed."""
     stamps = []
-    for name in REFERENCE_TABLES:
+    for name in LOOKUP_TABLES:
         path = tables.table_path(base, name)
         try:
             stamps.append(os.stat(path.removeprefix("file:")).st_mtime_ns)
@@ -64,7 +64,7 @@ class Inputs:
 
     @cached_property
     def scorer(self) -> Scorer:
-        key = _reference_key(self.spark, self.base)
+        key = _lookup_key(self.spark, self.base)
         if key is not None and key in _SCORERS:
             return _SCORERS[key]
         normalizer = TextNormalizer(tables.stop_words(self.spark, self.base),

@@ -49,7 +49,7 @@ def lexicon_scan(spark: SparkSession, base: str) -> DataFrame:
     return read_lexicon_file(spark, path)
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- the results stated in SQL (DuckDB)
 
 LEXICON_CLEAN_SQL = """
 SELECT word, emotion, association FROM lexicon_entries

@@ -218,7 +218,7 @@ def json_schema_infer(spark: SparkSession, base: str, topic: str = DEFAULT_SAMPL
 
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- the results stated in SQL (DuckDB)
 # Each statement states what the job of the same name returns, over the
 # input tables registered as views under their own names.
 

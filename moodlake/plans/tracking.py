@@ -130,7 +130,7 @@ def project_routing(spark: SparkSession, base: str) -> DataFrame:
                          *cols, "n_messages")
 
 
-# ------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------- the results stated in SQL (DuckDB)
 
 PROJECT_TRACK_TERMS_SQL = """
 WITH pieces AS (
