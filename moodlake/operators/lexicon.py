@@ -1,7 +1,7 @@
 """The word-emotion lexicon: cleaning, pivoting and quality checks.
 
 The lexicon arrives long, one row per (word, emotion, association).  It is
-fixed-size reference data (thousands of words), so its wide form is
+fixed-size lookup data (thousands of words), so its wide form is
 broadcast to every join after a row-count check.
 """
 
