@@ -171,6 +171,11 @@ def parse_created_at(text: Column) -> Column:
                   F.try_to_timestamp(rest, F.lit(_CREATED_AT_REST)))
 
 
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def created_at(fields: Column) -> Column:
     """Top-level ``created_at`` parsed as a feed timestamp, or null when unreadable."""
     return parse_created_at(fields["created_at"])

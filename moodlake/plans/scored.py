@@ -156,7 +156,7 @@ def hourly_project_emotions(spark: SparkSession, base: str) -> DataFrame:
     """Emotion totals per project and UTC hour of posting; posts without a readable time are left out."""
     scored = scored_live_posts(Inputs(spark, base), {"created": M.created_at(F.col("fields"))})
     hourly = (scored.where(F.col("created").isNotNull())
-              .withColumn("hour", F.date_trunc("hour", "created")))
+              .withColumn("hour", M.utc_hour(F.col("created"))))
     return _totals(hourly, ["project", "hour"])
 
 

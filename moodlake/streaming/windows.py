@@ -55,7 +55,7 @@ def start_hourly_emotions(stream: DataFrame, scorer: Scorer, paths: StreamPaths,
             posts = materialize(posts)
             scored = scorer.score(posts.select(*POST_KEY, "tweet_text", "created", ORDER),
                                   POST_KEY)
-            table.write(scored.withColumn("hour", F.date_trunc("hour", "created")),
+            table.write(scored.withColumn("hour", M.utc_hour(F.col("created"))),
                         WRITER, batch_id)
 
     return (stream.writeStream.queryName("hourly_emotions").foreachBatch(handle)
