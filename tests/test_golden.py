@@ -66,3 +66,42 @@ def test_golden_words(spark, scorer):
     words = {r.token: r.word for r in scorer.normalizer.word_map(vocab).collect()}
     assert words == {"The": "the", "happy": "happi", "feet": "foot", "chairs": "chair",
                      "joy": "joy", "I": "I"}
+
+
+def test_track_terms_and_matching(spark):
+    import datetime
+
+    from moodlake.plans.tracking import term_matches, track_terms
+
+    projects = spark.createDataFrame(
+        [("p", "Coronavirus, Covid-19"), ("q", "covid,"), ("r", None)],
+        "name string, search_terms string")
+    terms = track_terms(projects)
+    assert sorted((r.project, r.term, tuple(r.tokens)) for r in terms.collect()) == [
+        ("p", "coronavirus", ("coronavirus",)), ("p", "covid-19", ("covid", "19")),
+        ("q", "covid", ("covid",))]
+    t = datetime.datetime(2026, 3, 1)
+    msgs = spark.createDataFrame(
+        [(b'{"id":1,"text":"new COVID-19 cases"}', "tweets_p", 0, 1, t),
+         (b'{"id":2,"text":"covid news"}', "tweets_p", 0, 2, t),
+         (b'{"id":3,"text":"Covid news"}', "tweets_q", 0, 3, t),
+         (b'{"id":4,"text":"weather"}', "tweets_q", 0, 4, t)],
+        "value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    hits = sorted((r.offset, r.term) for r in term_matches(msgs, terms).collect())
+    assert hits == [(1, "covid-19"), (3, "covid")]
+
+
+def test_first_write_outcomes(spark):
+    import datetime
+
+    from moodlake.plans.uploads import insert_outcomes
+
+    t = datetime.datetime(2026, 3, 1)
+    recs = spark.createDataFrame(
+        [("p", 1, t, 1, "1"), ("p", 1, t, 2, "2"), ("p", 2, t, 1, "1"), ("p", 2, t, 2, None),
+         ("p", 2, t, 3, "9")],
+        "project string, upload_id bigint, arrived timestamp, record int, tweet_id string")
+    stored = spark.createDataFrame([("p", "9")], "project string, tweet_id string")
+    got = {(r.upload_id, r.record): r.reason for r in insert_outcomes(recs, stored).collect()}
+    assert got == {(1, 1): None, (1, 2): None, (2, 1): "repeated", (2, 2): "null_key",
+                   (2, 3): "stored"}
