@@ -105,3 +105,19 @@ def test_first_write_outcomes(spark):
     got = {(r.upload_id, r.record): r.reason for r in insert_outcomes(recs, stored).collect()}
     assert got == {(1, 1): None, (1, 2): None, (2, 1): "repeated", (2, 2): "null_key",
                    (2, 3): "stored"}
+
+
+def test_topic_files_round_trip(spark):
+    import datetime
+    import tempfile
+
+    from moodlake.sources.tables import MESSAGE_SCHEMA
+    from moodlake.streaming.topics import append_topic_files
+
+    folder = tempfile.mkdtemp(prefix="topic-") + "/tracked"
+    t = datetime.datetime(2026, 3, 1)
+    rows = [(None, b'{"id":1}', "tracked_p", 0, 0, t), (None, b"\xff", "tracked_p", 0, 1, t)]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    append_topic_files(df, folder)
+    back = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+    assert sorted((r.offset, bytes(r.value)) for r in back.collect()) == [(0, b'{"id":1}'), (1, b"\xff")]
