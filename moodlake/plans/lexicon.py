@@ -74,3 +74,9 @@ FROM clean GROUP BY word
 """
 
 LEXICON_SCAN_SQL = "SELECT word, emotion, association FROM lexicon_entries"
+
+LEXICON_REPEATED_PAIRS_SQL = "WITH clean AS (" + LEXICON_CLEAN_SQL + """)
+SELECT word, emotion, count(*) AS n_rows, list_sort(list(association)) AS "values",
+  min(association) <> max(association) AS conflicting
+FROM clean GROUP BY word, emotion HAVING count(*) > 1
+"""

@@ -312,3 +312,54 @@ WITH part AS (
 SELECT key, value, topic, "partition", "offset", "timestamp"
 FROM part, lo WHERE "offset" >= lo.s AND "offset" < lo.s + 2
 """
+
+MESSAGE_STREAM_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM messages
+"""
+
+_POSTS_SQL = _USABLE_SQL + """
+, posts AS (
+  SELECT regexp_replace(topic, '^tweets_', '') AS project, payload, "partition", "offset",
+    "timestamp", list_contains(json_keys(payload), 'id') AS has_id,
+    CASE WHEN list_contains(json_keys(payload), 'id') THEN json_extract_string(payload, '$.id')
+         ELSE '0' END AS tweet_id
+  FROM u WHERE usable
+)
+"""
+
+UPSERT_BY_KEY_SQL = _POSTS_SQL + """
+SELECT project, tweet_id,
+  arg_max(payload, ("timestamp", "partition", "offset")) AS payload,
+  arg_max("partition", ("timestamp", "partition", "offset")) AS "partition",
+  arg_max("offset", ("timestamp", "partition", "offset")) AS "offset",
+  arg_max("timestamp", ("timestamp", "partition", "offset")) AS "timestamp"
+FROM posts WHERE tweet_id IS NOT NULL GROUP BY project, tweet_id
+"""
+
+RECONCILE_RAW_AND_SCORES_SQL = _POSTS_SQL + """
+, raw AS (
+  SELECT project, tweet_id FROM posts WHERE has_id AND tweet_id IS NOT NULL
+  UNION
+  SELECT substring(store_index, 12), doc_id FROM store_writes WHERE starts_with(store_index, 'raw_online_')
+), scored AS (
+  SELECT DISTINCT project, tweet_id FROM posts WHERE tweet_id IS NOT NULL
+)
+SELECT project, tweet_id, 'raw_only' AS side FROM (SELECT * FROM raw EXCEPT SELECT * FROM scored)
+UNION ALL
+SELECT project, tweet_id, 'scored_only' FROM (SELECT * FROM scored EXCEPT SELECT * FROM raw)
+"""
+
+ARCHIVE_MESSAGE_STREAM_SQL = _POSTS_SQL + """
+, stored AS (
+  SELECT substring(store_index, 12) AS project, doc_id AS tweet_id, arg_max(body, seq) AS body
+  FROM store_writes WHERE starts_with(store_index, 'raw_online_') GROUP BY ALL
+), firsts AS (
+  SELECT project, tweet_id, arg_min(payload, ("timestamp", "partition", "offset")) AS body
+  FROM posts WHERE has_id AND tweet_id IS NOT NULL GROUP BY project, tweet_id
+)
+SELECT project, tweet_id, body, 'store' AS origin FROM stored
+UNION ALL
+SELECT f.project, f.tweet_id, f.body, 'messages' FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.project = f.project AND s.tweet_id = f.tweet_id)
+"""

@@ -208,3 +208,25 @@ SELECT topic, regexp_replace(topic, '^tweets_', '') AS project,
   n_messages
 FROM per_topic
 """
+
+PUBLISH_TRACKED_SQL = _TERM_MATCH_SQL + """
+SELECT DISTINCT h.topic, h."partition", h."offset", m.value
+FROM hits h JOIN (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages) m
+  USING (topic, "partition", "offset")
+"""
+
+STREAM_LIMIT_SQL = "SELECT topic, \"partition\", \"offset\", value FROM (" + _TERM_MATCH_SQL + """
+SELECT DISTINCT h.topic, h."partition", h."offset", m.value, m."timestamp"
+FROM hits h JOIN (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages) m
+  USING (topic, "partition", "offset")
+) ORDER BY "timestamp", topic, "partition", "offset" LIMIT 10
+"""
+
+MESSAGE_PUBLISH_SQL = "SELECT 'tracked_' || regexp_replace(topic, '^tweets_', '') AS topic, " + """
+  row_number() OVER (PARTITION BY topic ORDER BY "timestamp", "partition", "offset") - 1 AS position,
+  NULL::BLOB AS key, value
+FROM (""" + _TERM_MATCH_SQL + """
+SELECT DISTINCT h.topic, h."partition", h."offset", m.value, m."timestamp"
+FROM hits h JOIN (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages) m
+  USING (topic, "partition", "offset"))
+"""
