@@ -121,3 +121,11 @@ def test_topic_files_round_trip(spark):
     append_topic_files(df, folder)
     back = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
     assert sorted((r.offset, bytes(r.value)) for r in back.collect()) == [(0, b'{"id":1}'), (1, b"\xff")]
+
+
+def test_command_line_lists_jobs(capsys):
+    from moodlake.__main__ import JOBS, main
+
+    assert main(["--list"]) == 0
+    assert capsys.readouterr().out.split() == sorted(JOBS)
+    assert main(["no_such_job", "a", "b"]) == 2
