@@ -44,9 +44,12 @@ def _stem_batch(tok: pd.Series) -> pd.Series:
     return tok.map(porter_stem, na_action="ignore")
 
 
+def _candidate_records(form: str) -> list[dict]:
+    return [{"c": c, "r": r} for c, r in noun_candidates(form)]
+
+
 def _candidate_batch(form: pd.Series) -> pd.Series:
-    return form.map(lambda f: [{"c": c, "r": r} for c, r in noun_candidates(f)],
-                    na_action="ignore")
+    return form.map(_candidate_records, na_action="ignore")
 
 
 def stem_udf(col: Column) -> Column:
@@ -78,9 +81,7 @@ def remove_stop_words(df: DataFrame, stop_words: DataFrame, col: str = "token",
 
 def _stem_candidate_batch(tok: pd.Series) -> pd.DataFrame:
     stems = tok.map(porter_stem, na_action="ignore")
-    cands = stems.map(lambda f: [{"c": c, "r": r} for c, r in noun_candidates(f)],
-                      na_action="ignore")
-    return pd.DataFrame({"stem": stems, "cands": cands})
+    return pd.DataFrame({"stem": stems, "cands": stems.map(_candidate_records, na_action="ignore")})
 
 
 _STEM_CANDIDATES_TYPE = StructType([StructField("stem", StringType()),
