@@ -149,3 +149,19 @@ def test_quantiles_within_rank_bound(spark, world):
         n = len(vals)
         ranks = [i for i, x in enumerate(vals, start=1) if x == r.value]
         assert ranks and any(abs(k - r.q * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_stem_and_lemma_corpora(spark, world):
+    base, _, posts = world
+    exc = pd.read_parquet(f"{base}/noun_exceptions.parquet")
+    norm = brute.Normalizer(pd.read_parquet(f"{base}/stop_words.parquet").word,
+                            pd.read_parquet(f"{base}/noun_lemmas.parquet").lemma,
+                            list(zip(exc.form, exc.lemma)))
+    from moodlake.functions.porter import stem
+
+    texts = [v["doc"].get("text", "") for v in posts.values()]
+    tokens = {t for text in texts for t in brute.tokens(brute.as_text(text)) if t not in norm.stop}
+    stems = {r.token: r.stem for r in scored.stem_corpus(spark, base).collect()}
+    assert stems == {t: stem(t) for t in tokens}
+    lemmas = {r.stem: r.lemma for r in scored.lemmatize_corpus(spark, base).collect()}
+    assert lemmas == {s: brute.lemma(s, norm.nouns, norm.exc) for s in set(stems.values())}
