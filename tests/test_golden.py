@@ -129,3 +129,37 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     assert capsys.readouterr().out.split() == sorted(JOBS)
     assert main(["no_such_job", "a", "b"]) == 2
+
+
+def test_scores_add_over_joined_texts_and_ignore_order(spark, scorer):
+    import random
+
+    rng = random.Random(5)
+    words = ["joy", "feet", "The", "happy", "love", "chairs", "fear", "null", "x", "I", "don't"]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 8))) for _ in range(12)]
+    rows = []
+    for i in range(0, len(texts), 2):
+        a, b = texts[i], texts[i + 1]
+        shuffled = (a + " " + b).split()
+        rng.shuffle(shuffled)
+        rows += [(f"{i}a", a), (f"{i}b", b), (f"{i}ab", a + " " + b), (f"{i}ba", " ".join(shuffled))]
+    got = {r.id: r for r in scorer.score(spark.createDataFrame(rows, "id string, tweet_text string"),
+                                          ["id"]).collect()}
+    for i in range(0, len(texts), 2):
+        for c in [*EMOTIONS, "n_matched"]:
+            total = getattr(got[f"{i}a"], c) + getattr(got[f"{i}b"], c)
+            assert getattr(got[f"{i}ab"], c) == total
+            assert getattr(got[f"{i}ba"], c) == total
+
+
+def test_accepted_and_rejected_records_make_up_the_input(spark):
+    from conftest import odd_dir
+    from moodlake.plans import uploads
+
+    base = odd_dir()
+    accepted = {(r.upload_id, r.record) for r in uploads.insert_if_absent(spark, base).collect()}
+    rejected = [(r.upload_id, r.record) for r in uploads.bulk_insert_rejects(spark, base).collect()]
+    everything = {(r.upload_id, r.record) for r in uploads.field_mapping(spark, base).collect()}
+    assert len(rejected) == len(set(rejected))
+    assert accepted.isdisjoint(rejected)
+    assert accepted | set(rejected) == everything
