@@ -88,6 +88,15 @@ def _sets(size: int):
     return run
 
 
+def _short_sets(size: int):
+    """Shingle sets with 32 bits of each hash, enough to tell which pairs to compare in full."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(own >> np.uint64(32)).astype(np.uint32).tobytes() for own in _shingle_sets(batch.column("text"), size)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sets, pa.binary())], names=["key", "short"])
+    return run
+
+
 def _agreeing(least: float):
     """Keeps pairs whose signatures agree in at least the share ``least`` of the minima."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,26 +115,50 @@ def _similar(percent: int):
             keep = []
             for x, y in zip(batch.column("a_shingles"), batch.column("b_shingles")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = int(np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y))
+                both = _overlap(x, y)
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
-def _across_components(least: float):
-    """Pairs of a bucket's two blocks that agree well and are not yet connected."""
+def _overlap(x: np.ndarray, y: np.ndarray) -> int:
+    """The number of values that two sorted arrays of distinct values share."""
+    if not len(x) or not len(y):
+        return 0
+    return int(np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y))
+
+
+def _across_components(least: float, percent: int):
+    """Links between the components of a bucket's two blocks, one for each that joins two of them."""
     def run(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
         left, right = members[members["block"] == low], members[members["block"] == high]
         x, y = (np.frombuffer(b"".join(t["minima"]), np.uint8).reshape(len(t), -1) for t in (left, right))
-        found = [members[["a", "b"]][:0]]
+        sets = [[np.frombuffer(s, np.uint32) for s in t["short"]] for t in (left, right)]
+        names, groups = pd.factorize(np.concatenate([left["component"], right["component"]]))[0], []
+        root = np.arange(names.max() + 1 if len(names) else 0)
+        mine, theirs = names[:len(left)], names[len(left):]
         for i in range(len(x)):
-            near = right[((y == x[i]).mean(axis=1) >= least) & (right["component"] != left["component"].iloc[i])]
-            found.append(near[["a", "b"]].assign(a=left["b"].iloc[i]))
-        return pd.concat(found)
+            near = np.flatnonzero((root[theirs] != root[mine[i]]) & ((y == x[i]).mean(axis=1) >= least))
+            for j in near.tolist():
+                one, other = root[mine[i]], root[theirs[j]]
+                if one == other:
+                    continue
+                u, v = sets[0][i], sets[1][j]
+                both = _overlap(u, v)
+                if 100 * both >= percent * (len(u) + len(v) - both):
+                    root[root == other] = one
+                    groups.append((left["a"].iloc[i], right["a"].iloc[j]))
+        return pd.DataFrame(groups, columns=["a", "b"])
     return run
 
 
+def _least_agreement(percent: int, deviations: float = 4.0) -> float:
+    """A share of equal minima that similar texts hardly ever fall short of."""
+    wanted = percent / 100
+    return wanted - deviations * (wanted * (1 - wanted) / (BANDS * BAND_ROWS)) ** 0.5
+
+
 def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int, percent: int,
               scratch: Scratch, label: str) -> DataFrame:
     """The pairs ``a, b`` whose signatures agree and whose whole sets are similar."""
@@ -133,10 +166,7 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: in
     for side in "ab":
         pairs = pairs.join(minima.select(F.col("key").alias(side), F.col("minima").alias(f"{side}_minima")), side)
     ends = T.StructType([pairs.schema["a"], pairs.schema["b"]])
-    # Five standard deviations below the similarity asked for.
-    wanted = percent / 100
-    least = wanted - 5 * (wanted * (1 - wanted) / (BANDS * BAND_ROWS)) ** 0.5
-    close = scratch.keep(pairs.mapInArrow(_agreeing(least), ends), f"{label}-close")
+    close = scratch.keep(pairs.mapInArrow(_agreeing(_least_agreement(percent)), ends), f"{label}-close")
     needed = close.select(F.col("a").alias("key")).union(close.select("b")).distinct()
     schema = T.StructType([docs.schema["key"], T.StructField("shingles", T.BinaryType())])
     sets = scratch.keep(docs.join(needed, "key", "left_semi").mapInArrow(_sets(size), schema), f"{label}-sets")
@@ -160,7 +190,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     Texts with equal shingle sets are one node, so copies cost nothing more.
     In every bucket of every band the other members are compared with the
     smallest one; what that leaves unconnected is then compared block by
-    block.  Links count only after a comparison of the whole sets.
+    block, and a block returns only the links that join components.  Links
+    count only after a comparison of the whole sets.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "minhash")
@@ -184,7 +215,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     links = scratch.keep(_verified(stars, nodes, docs, size, percent, scratch, "stars"), "links")
     groups = connected_components(links, scratch, "first-star")
 
-    more = _unconnected(nodes, members, buckets, groups, scratch)
+    more = _unconnected(nodes, members, buckets, groups, docs, size, percent, scratch)
     if more is not None:
         links = links.union(_verified(more, nodes, docs, size, percent, scratch, "blocks"))
     components = connected_components(links.union(copies), scratch)
@@ -194,8 +225,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
 
 def _unconnected(nodes: DataFrame, members: DataFrame, buckets: DataFrame, groups: DataFrame,
-                 scratch: Scratch) -> DataFrame | None:
-    """Pairs that share a bucket, agree in their signatures and aren't connected yet."""
+                 docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame | None:
+    """Pairs that share a bucket and may be links, but aren't connected yet."""
     placed = (members.join(buckets.select("band", "n"), "band")
               .join(groups.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
@@ -210,16 +241,21 @@ def _unconnected(nodes: DataFrame, members: DataFrame, buckets: DataFrame, group
     near = (small.select("band", F.col("key").alias("a"), F.col("component").alias("own"))
             .join(small.select("band", F.col("key").alias("b"), F.col("component").alias("theirs")), "band")
             .where("a < b and own != theirs").select("a", "b"))
-    wide = (placed.where(F.col("n") > SMALL_BUCKET).join(nodes.select("key", "minima"), "key")
+    large = placed.where(F.col("n") > SMALL_BUCKET)
+    short = docs.join(large.select("key").distinct(), "key", "left_semi").mapInArrow(
+        _short_sets(size), T.StructType([docs.schema["key"], T.StructField("short", T.BinaryType())]))
+    wide = (large.join(nodes.select("key", "minima"), "key").join(short.dropDuplicates(["key"]), "key")
             .withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))
             .withColumn("block", F.pmod(F.xxhash64("key", "band"), "blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = wide.withColumn("other", other).select(
         "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-        F.col("key").alias("a"), F.col("key").alias("b"), "component", "minima")
+        F.col("key").alias("a"), "component", "minima", "short")
     kind = nodes.schema["key"].dataType
-    found = dealt.groupBy("band", "low", "high").applyInPandas(
-        _across_components(0.6), T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = dealt.repartition(tasks, "band", "low", "high").groupBy("band", "low", "high").applyInPandas(
+        _across_components(_least_agreement(percent), percent),
+        T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
     return near.union(found.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
