@@ -160,12 +160,13 @@ def _searcher(items: Items, similarity: float):
                         if like >= similarity:
                             found.setdefault((text, int(index.items[row])), set()).add((first, end, like))
                 for (text, item), places in found.items():
-                    last = -1
-                    for first, end, like in sorted(places, key=lambda p: (p[0], -p[2])):
-                        if first >= last:  # the item's two windows find the same passage
+                    # The item's two windows, and windows a word or two off, find the same passage.
+                    kept: list[tuple[int, int]] = []
+                    for first, end, like in sorted(places, key=lambda p: (-p[2], p[0])):
+                        if all(end <= f or first >= e for f, e in kept):
+                            kept.append((first, end))
                             out[block.first + text].append(dict(item=items.keys[item], first=first, end=end,
                                                                 similarity=like))
-                            last = end
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.list_(_MATCH))],
                                              names=["row", "found"])
     return run

@@ -109,7 +109,7 @@ def _word_scores(block: Block, words: Words, model: LanguageModel) -> np.ndarray
         scores[:, k] = sums[words.ends] - sums[words.starts]
     candidates = model.scripts[_scripts_of(block, words)]
     scores[~candidates & candidates.any(axis=1, keepdims=True)] = -1e4
-    return scores - scores.max(axis=1, keepdims=True) if len(scores) else scores
+    return scores - scores.max(axis=1, keepdims=True) if scores.size else scores
 
 
 def best_path(scores: np.ndarray, bounds: np.ndarray, switch: float = SWITCH) -> np.ndarray:

@@ -79,11 +79,17 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(rows, pa.binary())], names=["doc", "shingles"])
 
 
-def _around(best: int, shared: np.ndarray, least: float) -> tuple[int, int]:
-    """The shingles of all paragraphs around ``best`` that share at least ``least`` of theirs."""
+def _around(best: int, equal: np.ndarray, shared: np.ndarray, least: float) -> tuple[int, int]:
+    """First and end of the shingles of all paragraphs around ``best`` that share at least ``least``.
+
+    ``equal`` marks the shared shingles, with which the part begins and ends.
+    """
     weak = np.flatnonzero(shared < least)
     k = int(np.searchsorted(weak, best))
-    return (int(weak[k - 1]) + 1 if k else 0), (int(weak[k]) if k < len(weak) else len(shared)) + RUN - 1
+    first = int(weak[k - 1]) + 1 if k else 0
+    end = (int(weak[k]) if k < len(weak) else len(shared)) + RUN - 1
+    inner = np.flatnonzero(equal[first:end])
+    return (first + int(inner[0]), first + int(inner[-1]) + 1) if len(inner) else (first, end)
 
 
 def shared_run(x: np.ndarray, y: np.ndarray, percent: int) -> tuple[int, int] | None:
@@ -96,12 +102,14 @@ def shared_run(x: np.ndarray, y: np.ndarray, percent: int) -> tuple[int, int] |
         return None
     least = 2 * RUN * percent / (100 + percent) - SHINGLE
     n = min(len(x), len(y))
-    same = np.append(0, np.cumsum(x[:n] == y[:n]))
+    equal = x[:n] == y[:n]
+    same = np.append(0, np.cumsum(equal))
     shared = same[RUN:] - same[:-RUN]
     best = int(shared.argmax())
     if shared[best] == RUN:  # the paragraphs are equal
-        return _around(best, shared, least)
-    common = np.append(0, np.cumsum(np.isin(x, y)))
+        return _around(best, equal, shared, least)
+    equal = np.isin(x, y)
+    common = np.append(0, np.cumsum(equal))
     shared = common[RUN:] - common[:-RUN]
     for best in (int(shared.argmax()), int(len(shared) - 1 - shared[::-1].argmax())):
         own = np.unique(x[best:best + RUN])
@@ -109,7 +117,7 @@ def shared_run(x: np.ndarray, y: np.ndarray, percent: int) -> tuple[int, int] |
             other = np.unique(y[max(best + shift, 0):][:RUN])
             both = len(np.intersect1d(own, other, assume_unique=True))
             if 100 * both >= percent * (len(own) + len(other) - both):
-                return _around(best, shared, least)
+                return _around(best, equal, shared, least)
     return None
 
 

@@ -53,7 +53,8 @@ def train_dictionary(pages: DataFrame, payload: str, sample_records: int = SAMPL
     sample = (pages.select(F.col(payload).cast("binary").alias("payload"))
               .where(F.octet_length("payload") > 0)
               .orderBy(F.xxhash64("payload"), F.length("payload")).limit(sample_records))
-    return bytes(sample.coalesce(1).mapInArrow(train, "found binary").first()[0])
+    found = sample.coalesce(1).mapInArrow(train, "found binary").first()
+    return bytes(found[0]) if found else b""
 
 
 def _header(kind: str, record_id: str, date: str, block: bytes, *more: tuple[str, str]) -> bytes:
