@@ -51,17 +51,19 @@ def decoded_payload(value: Column) -> Column:
 
 
 def _wrapped_objects(payload: Column) -> Column:
-    """The payload wrapped in ``[...]`` and parsed as an array of maps.
+    """The payload and an empty object, as elements of one array of maps.
 
-    Trailing junk, a second object, arrays, scalars and truncated text all
-    fail to give a one-element array holding a non-null map.
+    Trailing junk, a second object, a bracket that closes the array early,
+    arrays, scalars and truncated text all fail to give exactly these two.
     """
-    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>")
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), "array<map<string,string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _single_object(parsed: Column) -> Column:
     first = F.get(parsed, 0)
-    return F.when((F.size(parsed) == 1) & first.isNotNull(), first)
+    last = F.get(parsed, 1)
+    return F.when((F.size(parsed) == 2) & first.isNotNull() & (F.size(last) == 0), first)
 
 
 def object_fields(payload: Column) -> Column:
@@ -86,6 +88,12 @@ def with_fields(msgs: DataFrame) -> DataFrame:
     return once.withColumn("fields", _single_object(F.col("__objs"))).drop("__objs")
 
 
+def is_string(payload: Column, name: str) -> Column:
+    """Whether a top-level field of a payload is a JSON string."""
+    value = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
 def field_or(fields: Column, name: str, absent: str) -> Column:
     """A top-level field; ``absent`` when the key is missing, null when JSON null."""
     return F.when(F.map_contains_key(fields, name), fields[name]).otherwise(F.lit(absent))

@@ -12,6 +12,7 @@ from moodlake.operators.sequence import positions
 from moodlake.plans.common import POST_KEY, Inputs
 from moodlake.plans.tracking import track_terms, tracked_messages
 from moodlake.plans.uploads import accepted_archive_records, stored_keys
+from moodlake.session import new_run_dir
 from moodlake.sinks.keyed import LAST, ORDER, resolve
 
 
@@ -54,12 +55,19 @@ def reconcile_raw_and_scores(spark: SparkSession, base: str) -> DataFrame:
     return both.select(*POST_KEY, side.alias("side")).where(F.col("side").isNotNull())
 
 
-def message_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Tracked messages as published to ``tracked_<project>``, numbered in message order."""
+def message_publish(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Publishes tracked messages to ``tracked_<project>``, numbered in message order.
+
+    ``folder`` holds the published topics.  The messages appear there whole or
+    not at all, and a folder that has them is not written again.
+    """
     inp = Inputs(spark, base)
     tracked = tracked_messages(inp.messages(), track_terms(inp.projects()))
     out = tracked.select(F.concat(F.lit("tracked_"), M.project_of(F.col("topic"))).alias("target"),
                          "value", "timestamp", "partition", "offset", F.col("topic").alias("src"))
     numbered = positions(out, "target", ["timestamp", "src", "partition", "offset"])
-    return numbered.select(F.col("target").alias("topic"), "position",
-                           F.lit(None).cast("binary").alias("key"), "value")
+    numbered = numbered.select(F.col("target").alias("topic"), "position",
+                               F.lit(None).cast("binary").alias("key"), "value")
+    folder = folder or f"{new_run_dir(spark, 'publish')}/topics"
+    numbered.write.mode("ignore").parquet(folder)
+    return spark.read.schema(numbered.schema).parquet(folder)

@@ -66,7 +66,8 @@ def term_matches(msgs: DataFrame, terms: DataFrame) -> DataFrame:
                                       F.col("tokens").alias("__term_toks")))
     joined = with_text.join(terms, F.col("project") == F.col("__tp"))
     hit = F.forall("__term_toks", lambda t: F.array_contains(F.col("__toks"), t))
-    return joined.where(hit).drop("__tp", "__term_toks", "__toks")
+    # The type is looked up last, as it takes a second parse of the payload.
+    return joined.where(hit).where(M.is_string(F.col("payload"), "text")).drop("__tp", "__term_toks", "__toks")
 
 
 def track_filter(spark: SparkSession, base: str) -> DataFrame:

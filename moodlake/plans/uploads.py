@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from moodlake.operators.joins import bounded_broadcast, materialize, materialize_bucketed
 from moodlake.operators.scoring import score_columns
 from moodlake.plans.common import Inputs
+from moodlake.session import new_run_dir
+from moodlake.sinks.keyed import FIRST, LAST, ORDER, stored
 from moodlake.sources import csvtext
 
 TWEETS = "tweets"
@@ -74,16 +76,12 @@ def csv_scan_drop_index(spark: SparkSession, base: str) -> DataFrame:
         "upload_id", "record", "X", "topic", "probability", "keywords")
 
 
-def _last_by_key(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    order = F.struct("arrived", "upload_id", "record")
-    best = F.max_by(F.struct(*cols), order).alias("w")
-    return rows.groupBy(*keys).agg(best).select(*keys, "w.*")
-
-
-def load_topic_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Per (project, X) the last topic-label record; empty X is rejected."""
+def load_topic_batch(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Writes topic-label records to the tables below ``root``; the last of each X stays, an empty X is rejected."""
     rows = _topic_rows(Inputs(spark, base)).where(F.col("X").isNotNull())
-    return _last_by_key(rows, ["project", "X"], ["topic", "probability", "keywords"])
+    columns = ["project", "X", "topic", "probability", "keywords"]
+    rows = rows.select(*columns, F.struct("arrived", "upload_id", "record").alias(ORDER))
+    return stored(rows, root or new_run_dir(spark, "topics"), "topic_emotions", ["X"], LAST).select(*columns)
 
 
 def csv_schema_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -186,30 +184,40 @@ def insert_outcomes(recs: DataFrame, existing: DataFrame) -> DataFrame:
                                                       "__stored")
 
 
-def _offline_outcomes(inp: Inputs, head: int | None = None) -> DataFrame:
+def insert_archived(inp: Inputs, root: str | None = None, head: int | None = None) -> DataFrame:
+    """Inserts archived records into the raw collections below ``root``, first write wins.
+
+    Returns every record with its outcome.  ``head`` takes only the first
+    records of each file.  Running it again leaves the collections as they are.
+    """
     recs = archived_records(inp)
     if head:
         recs = recs.where(F.col("record") <= head)
     existing = stored_keys(inp.store_writes(), "raw_offline_")
-    return insert_outcomes(recs, existing)
+    outcomes = materialize(insert_outcomes(recs, existing))
+    accepted = outcomes.where(F.col("reason").isNull()).select(
+        "project", "tweet_id", record_map(F.col("header"), F.col("cells")).alias("body"), "upload_id", "record",
+        F.struct("arrived", "upload_id", "record").alias(ORDER))
+    stored(accepted, root or new_run_dir(inp.spark, "archive"), "raw_offline", ["tweet_id"], FIRST)
+    return outcomes
 
 
 def insert_if_absent(spark: SparkSession, base: str) -> DataFrame:
     """Archived records accepted by a first-write-wins insert into the raw collection."""
-    out = _offline_outcomes(Inputs(spark, base))
+    out = insert_archived(Inputs(spark, base))
     return out.where(F.col("reason").isNull()).select("project", "tweet_id", "upload_id", "record")
 
 
 def bulk_insert_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Archived records the first-write-wins insert refuses, with the reason."""
-    out = _offline_outcomes(Inputs(spark, base))
+    out = insert_archived(Inputs(spark, base))
     return out.where(F.col("reason").isNotNull()).select(
         "project", "upload_id", "record", "tweet_id", "reason")
 
 
 def load_raw_batch(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """The first ``n`` records of each archive file, inserted first-write-wins, each marked accepted or not."""
-    out = _offline_outcomes(Inputs(spark, base), head=n)
+    out = insert_archived(Inputs(spark, base), head=n)
     return out.select("project", "upload_id", "record", "tweet_id",
                       F.col("reason").isNull().alias("accepted"))
 

@@ -47,9 +47,9 @@ def build_session(master: str | None = None, app: str = "moodlake",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    only when neither is set does it create a private one, which is the
-    local-run case.
+    Reads ``spark.checkpoint.dir``, or else the context's checkpoint folder.
+    Where neither is set, a local run gets a private one; on a cluster that
+    is an error, as its machines share no local folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(_CHECKPOINT_KEY, None)
@@ -57,6 +57,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
     local = spark.conf.get(_LOCAL_ROOT_KEY, None)
     if not local:
         local = tempfile.mkdtemp(prefix="moodlake-")

@@ -100,6 +100,17 @@ class KeyedTable:
         return path
 
 
+def stored(rows: DataFrame, root: str, family: str, keys: Sequence[str], policy: str = LAST,
+           batch_id: int = 0) -> DataFrame:
+    """Writes a batch job's rows to its keyed table and returns the table's current rows.
+
+    A job that runs again with the same ``root`` and ``batch_id`` replaces its own writes.
+    """
+    table = KeyedTable(rows.sparkSession, root, family, keys, policy)
+    table.write(rows, "batch", batch_id)
+    return table.current()
+
+
 def resolve(rows: DataFrame, keys: Sequence[str], policy: str = LAST) -> DataFrame:
     """One row per key: its last (``max_by``) or first (``min_by``) row by ``_order``."""
     others = [c for c in rows.columns if c not in keys]

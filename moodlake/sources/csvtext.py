@@ -26,8 +26,8 @@ CELL_PATTERN = rf',({_QUOTED}(?=,|$)|[^,]*)'
 
 # Type names reported by inference, narrowest first.
 INT, BIGINT, DOUBLE, BOOLEAN, STRING = "int", "bigint", "double", "boolean", "string"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def records(body: Column) -> Column:

@@ -12,6 +12,7 @@ why it runs inside ``foreachBatch`` rather than as a stateful stream.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,19 +136,10 @@ def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQu
             F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("t"),
                      F.col("partition").cast("long").alias("a"), F.col("offset").alias("b"))
             .alias(ORDER))
-        firsts = resolve(writes, POST_KEY, FIRST).persist()
-        new = firsts
-        before = raw.log_without("archive", batch_id)
-        if before is not None:
-            # Only the projects of this batch can hold its keys; the table is
-            # partitioned by project, so the scan prunes every other project.
-            # The list is bounded by the number of configured projects.
-            active = [r.project for r in firsts.select("project").distinct().collect()]
-            stored = before.where(F.col("project").isin(active)).select(*POST_KEY)
-            new = firsts.join(stored, list(POST_KEY), "left_anti")
-        raw.write(new, "archive", batch_id)
+        # The table resolves each key to its first write in message order, so
+        # an earlier message wins also if it arrives in a later batch.
+        raw.write(resolve(writes, POST_KEY, FIRST), "archive", batch_id)
         parsed.unpersist()
-        firsts.unpersist()
 
     return _start(stream, handle, paths.checkpoint, "archive_messages")
 
@@ -192,25 +184,30 @@ def message_stream(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------- tracking
 
 def start_publish_tracked(stream: DataFrame, terms: DataFrame, paths: StreamPaths,
-                          limit: int | None = None) -> StreamingQuery:
+                          limit: int | None = None, full: Event | None = None) -> StreamingQuery:
     """Forwards messages matching their project's terms to ``tracked_<project>``.
 
-    With ``limit``, stops forwarding once that many messages have been
-    published in total; the count is read back from the sink, so it holds
-    across micro-batches and restarts.
+    A message is forwarded once, however often and in however many batches it
+    arrives.  With ``limit``, no more than that many messages are published in
+    total, also across restarts, and ``full`` is set as soon as they are.
     """
     out = message_log_table(stream.sparkSession, paths.tables, "tracked")
     terms = materialize(terms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = tracked_messages(batch, terms)
+        rows = M.distinct_messages(tracked_messages(batch, terms))
+        before, done = out.log_without("publish", batch_id), 0
+        if before is not None:
+            # Only small key columns of the forwarded messages are read.
+            rows = rows.join(before.select(*M.MESSAGE_KEY), list(M.MESSAGE_KEY), "left_anti")
+            done = before.count() if limit is not None else 0
         if limit is not None:
-            before = out.log_without("publish", batch_id)
-            done = 0 if before is None else before.count()
             rows = rows.orderBy("timestamp", "topic", "partition", "offset").limit(max(limit - done, 0))
         rows = (rows.withColumn("project", M.project_of(F.col("topic")))
                 .withColumn(ORDER, F.struct("timestamp", "topic", "partition", "offset")))
         out.write(rows, "publish", batch_id)
+        if limit is not None and full is not None and out.log().count() >= limit:
+            full.set()
 
     return _start(stream, handle, paths.checkpoint, "publish_tracked")
 
@@ -230,7 +227,11 @@ def stream_limit(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     inp = Inputs(spark, base)
     paths = StreamPaths.fresh(spark, "stream-limit")
     stream = read_topic_files(spark, f"{base}/messages.parquet")
-    start_publish_tracked(stream, track_terms(inp.projects()), paths, limit=n).awaitTermination()
+    full = Event()
+    query = start_publish_tracked(stream, track_terms(inp.projects()), paths, n, full)
+    while not query.awaitTermination(1):
+        if full.is_set():
+            query.stop()
     return message_log_table(spark, paths.tables, "tracked").current().select(
         "topic", "partition", "offset", "value")
 

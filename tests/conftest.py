@@ -9,15 +9,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
-def odd_dir() -> str:
-    """The small copy of the tables with nulls, repeats and repeated keys."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
 @pytest.fixture(scope="session")
 def spark():
     from moodlake.session import build_session

@@ -9,7 +9,7 @@ import io
 import pandas as pd
 import pytest
 
-from conftest import data_dir, odd_dir
+from locations import data_dir, odd_dir
 from moodlake.plans import uploads
 
 

@@ -153,7 +153,7 @@ def test_scores_add_over_joined_texts_and_ignore_order(spark, scorer):
 
 
 def test_accepted_and_rejected_records_make_up_the_input(spark):
-    from conftest import odd_dir
+    from locations import odd_dir
     from moodlake.plans import uploads
 
     base = odd_dir()

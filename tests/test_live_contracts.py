@@ -8,7 +8,7 @@ import json
 import pandas as pd
 
 import brute
-from conftest import odd_dir
+from locations import odd_dir
 from moodlake.plans import live
 
 

@@ -10,7 +10,7 @@ import pytest
 import regex
 
 import brute
-from conftest import odd_dir
+from locations import odd_dir
 from moodlake.plans import merged, uploads, tracking
 from moodlake.streaming import live as S
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 import brute
-from conftest import odd_dir
+from locations import odd_dir
 from moodlake.plans import live
 
 
@@ -71,3 +71,24 @@ def test_redelivery_counts(spark):
         r = got[topic]
         assert r.n_rows == len(g) and r.n_messages == len(d)
         assert r.n_payloads == d.value.map(bytes).nunique()
+
+
+def test_only_a_whole_json_object_is_a_post(spark):
+    from moodlake.operators import messages as M
+    from pyspark.sql import functions as F
+
+    # Invented payloads, most of them broken on purpose.
+    payloads = {'{"id":1}': True, ' {"id":1} ': True, "{}": True, '{"id":1}]': False, '{"id":1}],[2': False,
+                "{'id':1}": False, '{"id":1},{}': False, "[1]": False, "null": False, "": False, '{"id":NaN}': False}
+    frame = spark.createDataFrame([(p,) for p in payloads], "p string")
+    assert {r[0]: r[1] for r in frame.select("p", M.object_fields(F.col("p")).isNotNull()).collect()} == payloads
+    texts = spark.createDataFrame([('{"text":"5"}',), ('{"text":5}',), ('{"text":null}',), ("{}",)], "p string")
+    assert [r[0] for r in texts.select(M.is_string(F.col("p"), "text")).collect()] == [True, False, False, False]
+
+
+def test_a_number_before_a_line_break_is_text(spark):
+    from moodlake.sources.csvtext import cell_type
+    from pyspark.sql import functions as F
+
+    cells = spark.createDataFrame([("123",), ("123\n",), ("1.5\n",)], "c string")
+    assert [r[0] for r in cells.select(cell_type(F.col("c"))).collect()] == ["int", "string", "string"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import data_dir
+from locations import data_dir
 from moodlake.plans import live, scored
 from moodlake.plans.common import POST_KEY, Inputs
 

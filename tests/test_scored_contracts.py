@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import brute
-from conftest import odd_dir
+from locations import odd_dir
 from moodlake import EMOTIONS
 from moodlake.plans import scored
 

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 import brute
-from conftest import data_dir, odd_dir
+from locations import data_dir, odd_dir
 from moodlake import EMOTIONS
 from moodlake.plans import scored
 

@@ -8,7 +8,7 @@ import pandas as pd
 import regex
 
 import brute
-from conftest import data_dir, odd_dir
+from locations import data_dir, odd_dir
 from moodlake.plans import store, tracking
 
 WORD = regex.compile(r"[\p{L}\p{N}_]+")

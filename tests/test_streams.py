@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-from conftest import odd_dir
+from locations import odd_dir
 from moodlake.plans import scored
 from moodlake.plans.common import Inputs
 from moodlake.plans.tracking import track_terms
@@ -118,12 +121,12 @@ def test_topic_labels_cover_every_post(spark):
     from moodlake.plans import topics
 
     base = odd_dir()
-    out = topics.topic_model_posts(spark, base, k=4, max_iter=5)
+    out = topics.topic_model_posts(spark, base, k=4, passes=4)
     corpus = topics.topic_corpus(Inputs(spark, base))
     rows = out.collect()
     assert len(rows) == corpus.count()
     labelled = [r for r in rows if r.topic is not None]
-    assert len(labelled) > len(rows) // 2
+    assert len(labelled) == corpus.where("size(terms) > 0").count()
     assert all(0 <= r.topic < 4 and 0 < r.probability <= 1 and r.keywords for r in labelled)
     assert len({(r.project, r.X) for r in rows}) == len(rows)
 
@@ -164,13 +167,51 @@ def test_topic_model_beats_uniform_on_held_out_posts(spark):
     from pyspark.ml.functions import vector_to_array
     from pyspark.sql import functions as F
 
-    held_docs = cv.transform(held)
+    held_docs = topics.vectors(cv, held)
     held_docs = held_docs.where(F.aggregate(vector_to_array("features"), F.lit(0.0),
                                             lambda a, x: a + x) > 0)
     # A uniform word distribution over the vocabulary has log-perplexity log(V).
     assert model.logPerplexity(held_docs) < math.log(len(cv.vocabulary))
 
 
+def _messages(folder, *batches):
+    """Topic files of invented posts: (id, text, offset, minute) each, one file for each batch."""
+    for i, rows in enumerate(batches):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                            ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", "UTC"))])
+        pq.write_table(pa.Table.from_pylist(
+            [{"value": ('{"id":%d,"text":"%s"}' % (id_, text)).encode(), "topic": "tweets_demo", "partition": 0,
+              "offset": offset, "timestamp": datetime(2026, 3, 1, 0, minute, tzinfo=timezone.utc)}
+             for id_, text, offset, minute in rows], schema), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    return folder
+
+
+def _one_file_each(spark, folder):
+    from moodlake.streaming.topics import read_topic_files
+    return read_topic_files(spark, folder, max_files_per_trigger=1)
+
+
+def test_earlier_message_in_a_later_batch_is_archived(spark, tmp_path):
+    stream = _one_file_each(spark, _messages(str(tmp_path), [(1, "late", 5, 9)], [(1, "early", 2, 3)]))
+    paths = S.StreamPaths.fresh(spark, "late")
+    S.start_archive_messages(stream, paths).awaitTermination()
+    rows = S.raw_online_table(spark, paths.tables).current().collect()
+    assert [r.body for r in rows] == ['{"id":1,"text":"early"}']
+
+
+def test_copies_in_later_batches_are_forwarded_once_and_do_not_count(spark, tmp_path):
+    first = [(1, "sun", 1, 1), (2, "sun", 2, 2)]
+    folder = _messages(str(tmp_path), first, [*first, (3, "sun", 3, 3), (4, "rain", 4, 4)], [(5, "sun", 5, 5)])
+    terms = spark.createDataFrame([("demo", "sun", ["sun"])], "project string, term string, tokens array<string>")
+    for limit, offsets in ((None, [1, 2, 3, 5]), (4, [1, 2, 3, 5]), (3, [1, 2, 3])):
+        paths = S.StreamPaths.fresh(spark, "copies")
+        S.start_publish_tracked(_one_file_each(spark, folder), terms, paths, limit).awaitTermination()
+        log = S.message_log_table(spark, paths.tables, "tracked").log()
+        assert sorted(r.offset for r in log.collect()) == offsets
+
+
 def test_compacted_table_reads_the_same(spark):
     root = tempfile.mkdtemp(prefix="keyed-")
     rows = [("p", "1", "a", 1), ("p", "2", "b", 2), ("q", "1", "c", 3)]

@@ -9,7 +9,7 @@ import re
 import pandas as pd
 import pytest
 
-from conftest import data_dir, odd_dir
+from locations import data_dir, odd_dir
 from moodlake.plans import uploads
 
 
@@ -143,3 +143,17 @@ def test_topic_batch_and_drift(spark):
             drift[f.upload_id] = ([c for c in ref if c not in header], [c for c in header if c not in ref])
     got = {r.upload_id: (list(r.missing), list(r.extra)) for r in uploads.csv_schema_drift(spark, base).collect()}
     assert got == drift
+
+
+def test_batch_inserts_are_written_and_repeat_without_change(spark, tmp_path):
+    from moodlake.plans import uploads
+    from moodlake.plans.common import Inputs
+    from moodlake.sinks.keyed import FIRST, KeyedTable
+
+    inp, rows = Inputs(spark, odd_dir()), []
+    for _ in range(2):
+        accepted = uploads.insert_archived(inp, str(tmp_path)).where("reason is null").count()
+        table = KeyedTable(spark, str(tmp_path), "raw_offline", ["tweet_id"], FIRST)
+        rows.append(sorted((r.project, r.tweet_id, r.upload_id, r.record) for r in table.log().collect()))
+        assert len(rows[-1]) == accepted > 0
+    assert rows[0] == rows[1]
