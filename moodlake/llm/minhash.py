@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from moodlake.llm.components import connected_components
 from moodlake.llm.scratch import Scratch
 from moodlake.llm.wordarrays import blocks, mix, word_shingles
+from moodlake.operators.joins import bounded_broadcast
 from moodlake.sources.tables import read_table
 
 #: Two texts that share four fifths of their shingles meet in at least one of
@@ -167,7 +168,9 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: in
         pairs = pairs.join(minima.select(F.col("key").alias(side), F.col("minima").alias(f"{side}_minima")), side)
     ends = T.StructType([pairs.schema["a"], pairs.schema["b"]])
     close = scratch.keep(pairs.mapInArrow(_agreeing(_least_agreement(percent)), ends), f"{label}-close")
-    needed = close.select(F.col("a").alias("key")).union(close.select("b")).distinct()
+    # Up to a few million keys go to the texts; only beyond that are texts shuffled.
+    needed = bounded_broadcast(scratch.keep(
+        close.select(F.col("a").alias("key")).union(close.select("b")).distinct(), f"{label}-needed"))
     schema = T.StructType([docs.schema["key"], T.StructField("shingles", T.BinaryType())])
     sets = scratch.keep(docs.join(needed, "key", "left_semi").mapInArrow(_sets(size), schema), f"{label}-sets")
     for side in "ab":
@@ -242,7 +245,8 @@ def _unconnected(nodes: DataFrame, members: DataFrame, buckets: DataFrame, group
             .join(small.select("band", F.col("key").alias("b"), F.col("component").alias("theirs")), "band")
             .where("a < b and own != theirs").select("a", "b"))
     large = placed.where(F.col("n") > SMALL_BUCKET)
-    short = docs.join(large.select("key").distinct(), "key", "left_semi").mapInArrow(
+    needed = bounded_broadcast(scratch.keep(large.select("key").distinct(), "large"))
+    short = docs.join(needed, "key", "left_semi").mapInArrow(
         _short_sets(size), T.StructType([docs.schema["key"], T.StructField("short", T.BinaryType())]))
     wide = (large.join(nodes.select("key", "minima"), "key").join(short.dropDuplicates(["key"]), "key")
             .withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from moodlake.llm.components import connected_components
 from moodlake.llm.scratch import Scratch
 from moodlake.llm.wordarrays import blocks, mix, word_shingles
+from moodlake.operators.joins import bounded_broadcast
 from moodlake.sources.tables import read_table
 
 #: Words of a paragraph and of its shingles.
@@ -158,7 +159,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     digests = scratch.keep(docs.select("doc", F.sha2(F.col("text").cast("binary"), 256).alias("digest")), "digests")
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"))
     copies = scratch.keep(digests.join(first, "digest").where("doc != first").select("doc", "first").distinct(), "copies")
-    distinct = docs.join(copies.select("doc"), "doc", "left_anti")
+    # Up to a few million keys go to the texts; only beyond that are texts shuffled.
+    distinct = docs.join(bounded_broadcast(copies.select("doc")), "doc", "left_anti")
 
     keys = distinct.mapInArrow(_keys, T.StructType([T.StructField("key", T.LongType()), kind,
                                                     T.StructField("at", T.IntegerType())]))
@@ -172,7 +174,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 (F.col("end") - F.col("start")).alias("length")), "aligned")
     scratch.drop("buckets")
 
-    needed = aligned.select("doc").union(aligned.select("from_doc")).distinct()
+    needed = bounded_broadcast(scratch.keep(
+        aligned.select("doc").union(aligned.select("from_doc")).distinct(), "needed"))
     shingled = scratch.keep(distinct.join(needed, "doc", "left_semi").mapInArrow(
         _shingled, T.StructType([kind, T.StructField("shingles", T.BinaryType())])), "shingled")
     cut = lambda start: F.substring("shingles", 8 * F.col(start) + 1, 8 * F.col("length"))
