@@ -156,7 +156,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     scratch = Scratch(spark, "passages")
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
     kind = docs.schema["doc"]
-    digests = scratch.keep(docs.select("doc", F.sha2(F.col("text").cast("binary"), 256).alias("digest")), "digests")
+    digests = scratch.keep(docs.select("doc", F.sha2(F.col("text").cast("binary"), 256).alias("digest"),
+                                       F.regexp_count("text", F.lit(r"[^ \t-\r]+")).alias("n_words")), "digests")
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"))
     copies = scratch.keep(digests.join(first, "digest").where("doc != first").select("doc", "first").distinct(), "copies")
     # Up to a few million keys go to the texts; only beyond that are texts shuffled.
@@ -208,8 +209,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                         (F.col("node") != F.col("component")).alias("removed")), ["doc", "begin"])
                 .select("doc", F.col("begin").alias("first_word"), (F.col("end") - F.col("begin") + SHINGLE - 1).alias("n_words"),
                         "kept_in", "removed"))
-    long = (docs.join(copies.select("doc").union(copies.select("first")).distinct(), "doc", "left_semi")
-            .select("doc", F.regexp_count("text", F.lit(r"[^ \t-\r]+")).alias("n_words")).where(F.col("n_words") >= PARAGRAPH)
+    long = (digests.where(F.col("n_words") >= PARAGRAPH)
+            .join(copies.select("doc").union(copies.select("first")).distinct(), "doc", "left_semi")
             .groupBy("doc").agg(F.max("n_words").alias("n_words")))
     whole = long.join(copies, "doc", "left").select(
         "doc", F.lit(0).alias("first_word"), "n_words", F.coalesce("first", "doc").alias("kept_in"),
