@@ -1,7 +1,8 @@
 """Batch jobs over the live message topics.
 
 Row-level outputs keyed by the message coordinate (topic, partition,
-offset) remove whole-row copies with one keyed distinct.  Outputs that
+offset) remove whole-row copies with one keyed distinct, after parsing
+where the payload itself isn't returned, so payloads stay out of its shuffle.  Outputs that
 aggregate by another key skip that shuffle whenever copies cannot change
 the result (max_by / min_by / distinct counts).
 """
@@ -39,17 +40,19 @@ def json_to_map(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_id_text(spark: SparkSession, base: str) -> DataFrame:
     """Top-level id and text of each usable message: absent gives "0" / "", JSON null stays null."""
-    return (_parsed(spark, base).where(F.col("fields").isNotNull())
+    rows = (M.with_fields(Inputs(spark, base).messages()).where(F.col("fields").isNotNull())
             .select("topic", "partition", "offset",
                     M.tweet_id(F.col("fields")).alias("tweet_id"),
                     M.tweet_text(F.col("fields")).alias("tweet_text")))
+    return M.distinct_messages(rows)
 
 
 def require_id(spark: SparkSession, base: str) -> DataFrame:
     """Usable messages that carry a top-level ``id`` key, whatever its value."""
-    return (_parsed(spark, base)
+    rows = (M.with_fields(Inputs(spark, base).messages())
             .where(F.map_contains_key(F.col("fields"), "id"))
             .select("topic", "partition", "offset"))
+    return M.distinct_messages(rows)
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -91,10 +94,10 @@ def redelivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, base: str, lag_seconds: int = 3600) -> DataFrame:
     """Per topic: posts with a readable ``created_at``, how many arrived late or ahead, and the largest lag."""
-    parsed = _parsed(spark, base).where(F.col("fields").isNotNull())
-    posted = parsed.select("topic", "timestamp",
+    parsed = M.with_fields(Inputs(spark, base).messages()).where(F.col("fields").isNotNull())
+    posted = parsed.select(*M.MESSAGE_KEY, "timestamp",
                            M.created_at(F.col("fields")).alias("created"))
-    posted = posted.where(F.col("created").isNotNull())
+    posted = M.distinct_messages(posted.where(F.col("created").isNotNull()))
     lag = F.unix_micros("timestamp") - F.unix_micros("created")
     return (posted.groupBy("topic")
             .agg(F.count("*").alias("n_posts"),

@@ -87,7 +87,7 @@ def lemmatize_corpus(spark: SparkSession, base: str) -> DataFrame:
     return lemma_of(stems, nouns, exc, "stem", checked=True)
 
 
-def _word_rows(inp: Inputs, posts: DataFrame) -> DataFrame:
+def word_rows(inp: Inputs, posts: DataFrame) -> DataFrame:
     """One row per normalised word occurrence: post key, token ``pos``, ``word``."""
     occ = token_rows(posts, POST_KEY)
     vocab = occ.select("token").distinct()
@@ -98,7 +98,7 @@ def _word_rows(inp: Inputs, posts: DataFrame) -> DataFrame:
 
 def _word_lists(inp: Inputs, posts: DataFrame) -> DataFrame:
     """Post key and its ordered word list; posts without words get an empty list."""
-    words = (_word_rows(inp, posts).groupBy(*POST_KEY)
+    words = (word_rows(inp, posts).groupBy(*POST_KEY)
              .agg(F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("w")))
     lists = words.select(*POST_KEY, F.transform("w", lambda x: x["word"]).alias("words"))
     joined = posts.select(*POST_KEY).join(lists, list(POST_KEY), "left")
@@ -182,7 +182,7 @@ def heavy_hitter_words(spark: SparkSession, base: str, support: float = 0.001) -
     row per (word, map task), and the total is a scalar subquery.
     """
     inp = Inputs(spark, base)
-    words = _word_rows(inp, live_posts(inp))
+    words = word_rows(inp, live_posts(inp))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
     total = counts.select(F.sum("n")).scalar()
     return (counts.where(F.col("n") >= total * F.lit(support))
@@ -214,7 +214,7 @@ def unmatched_vocabulary(spark: SparkSession, base: str, k: int = 100) -> DataFr
     The top-k is a per-partition top-k merged on the driver (k rows each).
     """
     inp = Inputs(spark, base)
-    words = _word_rows(inp, live_posts(inp))
+    words = word_rows(inp, live_posts(inp))
     lex = inp.scorer.lexicon_side().select("word")
     missing = words.join(lex, "word", "left_anti")
     per_post = missing.groupBy(*POST_KEY, "word").agg(F.count("*").alias("n"))
@@ -231,7 +231,7 @@ def lexicon_coverage_by_project(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     posts = live_posts(inp)
     scored = inp.scorer.score(posts, POST_KEY)
-    n_words = _word_rows(inp, posts).groupBy(*POST_KEY).agg(F.count("*").alias("n_words"))
+    n_words = word_rows(inp, posts).groupBy(*POST_KEY).agg(F.count("*").alias("n_words"))
     per_post = scored.join(n_words, list(POST_KEY), "left")
     out = per_post.groupBy("project").agg(
         F.count("*").alias("n_posts"),

@@ -73,9 +73,8 @@ def term_matches(msgs: DataFrame, terms: DataFrame) -> DataFrame:
 def track_filter(spark: SparkSession, base: str) -> DataFrame:
     """Each (message, term) where every token of one of its project's terms occurs in the text."""
     inp = Inputs(spark, base)
-    msgs = M.distinct_messages(inp.messages())
-    return term_matches(msgs, track_terms(inp.projects())).select(
-        "topic", "partition", "offset", "term")
+    return term_matches(inp.messages(), track_terms(inp.projects())).select(
+        "topic", "partition", "offset", "term").distinct()
 
 
 def tracked_messages(msgs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -94,8 +93,9 @@ def track_term_hits(spark: SparkSession, base: str) -> DataFrame:
     """Per (project, term): matching distinct messages and distinct post ids."""
     inp = Inputs(spark, base)
     terms = track_terms(inp.projects())
-    hits = term_matches(M.distinct_messages(inp.messages()), terms)
-    hits = hits.withColumn("tweet_id", M.tweet_id(F.col("fields")))
+    hits = term_matches(inp.messages(), terms).select(
+        "project", "term", *M.MESSAGE_KEY, M.tweet_id(F.col("fields")).alias("tweet_id"))
+    hits = hits.dropDuplicates(["project", "term", *M.MESSAGE_KEY])
     counts = hits.groupBy("project", "term").agg(
         F.count("*").alias("n_messages"),
         F.count_distinct("tweet_id").alias("n_posts"))

@@ -9,7 +9,7 @@ so a hot id cannot pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.operators.joins import bounded_broadcast, materialize, materialize_bucketed
@@ -18,6 +18,8 @@ from moodlake.plans.common import Inputs
 from moodlake.session import new_run_dir
 from moodlake.sinks.keyed import FIRST, LAST, ORDER, stored
 from moodlake.sources import csvtext
+from moodlake.sources.csvtext import record_map
+from moodlake.sources.declared import declared_records
 
 TWEETS = "tweets"
 TOPICS = "topics"
@@ -105,6 +107,13 @@ def csv_schema_drift(spark: SparkSession, base: str) -> DataFrame:
                         (shared_hdr != shared_ref).alias("reordered"))
 
 
+def multi_format_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Every record of the files dropped by projects, read as the CSV, JSON or XML that each declares."""
+    inp = Inputs(spark, base)
+    types = bounded_broadcast(inp.projects().select(F.col("name").alias("project"), "file_type"))
+    return declared_records(inp.table("project_files", "project", "path", "body").join(types, "project", "left"))
+
+
 # ------------------------------------------------------- archived posts
 
 def _mapping(inp: Inputs) -> DataFrame:
@@ -222,13 +231,6 @@ def load_raw_batch(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
                       F.col("reason").isNull().alias("accepted"))
 
 
-def record_map(header: Column, values: Column) -> Column:
-    """Column name -> cell text for one record; the first of repeated names wins."""
-    pairs = F.transform(header, lambda name, i: F.struct(name.alias("k"), F.get(values, i).alias("v")))
-    firsts = F.filter(pairs, lambda p, i: F.array_position(header, p["k"]) == i + 1)
-    return F.map_from_entries(firsts)
-
-
 def topic_emotion_join(spark: SparkSession, base: str) -> DataFrame:
     """Emotion totals per (project, topic) over posts that carry a topic label."""
     from moodlake.plans.scored import scored_live_posts

@@ -184,18 +184,24 @@ def message_stream(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------- tracking
 
 def start_publish_tracked(stream: DataFrame, terms: DataFrame, paths: StreamPaths,
-                          limit: int | None = None, full: Event | None = None) -> StreamingQuery:
+                          limit: int | None = None, full: Event | None = None,
+                          known: DataFrame | None = None) -> StreamingQuery:
     """Forwards messages matching their project's terms to ``tracked_<project>``.
 
     A message is forwarded once, however often and in however many batches it
     arrives.  With ``limit``, no more than that many messages are published in
     total, also across restarts, and ``full`` is set as soon as they are.
+    Messages that match one of the ``known`` terms are left out.
     """
     out = message_log_table(stream.sparkSession, paths.tables, "tracked")
     terms = materialize(terms)
+    known = None if known is None else materialize(known)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = M.distinct_messages(tracked_messages(batch, terms))
+        if known is not None:
+            forwarded = tracked_messages(batch, known).select(*M.MESSAGE_KEY)
+            rows = rows.join(forwarded, list(M.MESSAGE_KEY), "left_anti").select(*batch.columns)
         before, done = out.log_without("publish", batch_id), 0
         if before is not None:
             # Only small key columns of the forwarded messages are read.
@@ -222,6 +228,20 @@ def publish_tracked(spark: SparkSession, base: str) -> DataFrame:
         "topic", "partition", "offset", "value")
 
 
+def publish_added_terms(spark: SparkSession, base: str, added: str = "RT,don't") -> DataFrame:
+    """Tracks every project by further terms too; returns the messages that only these match.
+
+    ``added`` is a comma-separated list, cleaned and matched like stored terms.
+    """
+    projects = Inputs(spark, base).projects()
+    paths = StreamPaths.fresh(spark, "publish-added")
+    extra = track_terms(projects.withColumn("search_terms", F.lit(added)))
+    stream = read_topic_files(spark, f"{base}/messages.parquet")
+    start_publish_tracked(stream, extra, paths, known=track_terms(projects)).awaitTermination()
+    return message_log_table(spark, paths.tables, "tracked").current().select(
+        "topic", "partition", "offset", "value")
+
+
 def stream_limit(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """Runs the tracked-message stream with a total limit of ``n`` messages."""
     inp = Inputs(spark, base)
