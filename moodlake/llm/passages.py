@@ -23,6 +23,9 @@ RUN = PARAGRAPH - SHINGLE + 1
 #: 87 of 100 cases; a longer passage has more paragraphs that can meet.
 BANDS, BAND_ROWS = 2, 2
 
+#: How many words off a repeated paragraph may be, nearest first.
+SHIFTS = (0, 1, -1, 2, -2)
+
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -80,58 +83,71 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(rows, pa.binary())], names=["doc", "shingles"])
 
 
-def _around(best: int, equal: np.ndarray, shared: np.ndarray, least: float) -> tuple[int, int]:
-    """First and end of the shingles of all paragraphs around ``best`` that share at least ``least``.
+def _distinct(rows: np.ndarray) -> np.ndarray:
+    """How many distinct values each row has."""
+    ordered = np.sort(rows, axis=1)
+    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
-    ``equal`` marks the shared shingles, with which the part begins and ends.
-    """
-    weak = np.flatnonzero(shared < least)
-    k = int(np.searchsorted(weak, best))
-    first = int(weak[k - 1]) + 1 if k else 0
-    end = (int(weak[k]) if k < len(weak) else len(shared)) + RUN - 1
-    inner = np.flatnonzero(equal[first:end])
-    return (first + int(inner[0]), first + int(inner[-1]) + 1) if len(inner) else (first, end)
+
+def _similar(x: np.ndarray, y: np.ndarray, at: np.ndarray, percent: int) -> bool:
+    """Whether a paragraph of ``x`` that begins at one of ``at`` has the similarity with one of ``y`` near it."""
+    mine, theirs = (np.lib.stride_tricks.sliding_window_view(v, RUN) for v in (x, y))
+    for k in range(0, len(at), 256):
+        own = mine[at[k:k + 256]]
+        n_own = _distinct(own)
+        for shift in SHIFTS:
+            other = theirs[np.clip(at[k:k + 256] + shift, 0, len(theirs) - 1)]
+            either = _distinct(np.concatenate([own, other], axis=1))
+            if (100 * (n_own + _distinct(other) - either) >= percent * either).any():
+                return True
+    return False
 
 
-def shared_run(x: np.ndarray, y: np.ndarray, percent: int) -> tuple[int, int] | None:
-    """First shingle and end of the part of ``x`` that ``y`` repeats at about the same place.
+def shared_runs(x: np.ndarray, y: np.ndarray, percent: int) -> list[tuple[int, int, int, int]]:
+    """All parts of ``x`` that ``y`` repeats at about the same place.
 
-    There is one if some paragraph of ``x`` and one of ``y``, at most two
-    words off, share ``percent`` of their distinct shingles.
+    Each has its first shingle and end in ``x`` and in ``y``.  A part is a
+    run of paragraphs that share most of their shingles with ``y``, at most
+    two words off, and of which one has a similarity of ``percent`` or more.
+    It begins and ends with a shared shingle.
     """
     if len(x) < RUN or len(y) < RUN:
-        return None
-    least = 2 * RUN * percent / (100 + percent) - SHINGLE
-    n = min(len(x), len(y))
-    equal = x[:n] == y[:n]
+        return []
+    off = np.full(len(x), len(x) + len(y))  # how far off the shingle is in y
+    for shift in reversed(SHIFTS):
+        low, high = max(0, -shift), min(len(x), len(y) - shift)
+        part = off[low:high]
+        part[x[low:high] == y[low + shift:high + shift]] = shift
+    equal = np.abs(off) <= max(SHIFTS)
     same = np.append(0, np.cumsum(equal))
     shared = same[RUN:] - same[:-RUN]
-    best = int(shared.argmax())
-    if shared[best] == RUN:  # the paragraphs are equal
-        return _around(best, equal, shared, least)
-    equal = np.isin(x, y)
-    common = np.append(0, np.cumsum(equal))
-    shared = common[RUN:] - common[:-RUN]
-    for best in (int(shared.argmax()), int(len(shared) - 1 - shared[::-1].argmax())):
-        own = np.unique(x[best:best + RUN])
-        for shift in (0, 1, -1, 2, -2):
-            other = np.unique(y[max(best + shift, 0):][:RUN])
-            both = len(np.intersect1d(own, other, assume_unique=True))
-            if 100 * both >= percent * (len(own) + len(other) - both):
-                return _around(best, equal, shared, least)
-    return None
+    enough = shared >= 2 * RUN * percent / (100 + percent) - SHINGLE
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], enough, [False]]))).reshape(-1, 2)
+    found = []
+    for low, high in edges.tolist():
+        likest_first = low + np.argsort(-shared[low:high], kind="stable")
+        if _similar(x, y, likest_first[:1], percent) or _similar(x, y, likest_first[1:], percent):
+            inner = low + np.flatnonzero(equal[low:high + RUN - 1])
+            first, last = int(inner[0]), int(inner[-1])
+            found.append((first, last + 1, first + int(off[first]), last + 1 + int(off[last])))
+    return found
+
+
+_FOUND = ("first", "end", "from_first", "from_end")
 
 
 def _verify(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared_run(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent)
+            found = [shared_runs(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent)
                      for pair in zip(batch.column("x"), batch.column("y"))]
-            keep = pa.array([f is not None for f in found], pa.bool_())
-            spans = np.array([f for f in found if f], np.int32).reshape(-1, 2)
-            kept = batch.select(["doc", "from_doc", "start", "from_start"]).filter(keep)
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(spans[:, 0]), pa.array(spans[:, 1])],
-                                             names=[*kept.schema.names, "first", "end"])
+            row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            spans = np.array([s for f in found for s in f], np.int32).reshape(-1, 4)
+            starts = [batch.column(c).to_numpy()[row] for c in ("start", "from_start")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(row)) for c in ("doc", "from_doc")),
+                 *(pa.array((spans[:, k] + starts[k // 2]).astype(np.int32)) for k in range(4))],
+                names=["doc", "from_doc", *_FOUND])
     return run
 
 
@@ -147,8 +163,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Every run of 50 words is a paragraph, so a passage is found wherever its
     copy begins and ends.  Neighbouring paragraphs mostly have the same
     MinHash keys, which keeps these few.  In each bucket the other paragraphs
-    are aligned with the first document's, and an alignment counts if the
-    exact Jaccard similarity of two paragraphs there is high enough.
+    are aligned with the first document's, and every part of an alignment
+    counts in which the exact Jaccard similarity of two paragraphs is high enough.
     Overlapping finds are one passage; linked passages form components, of
     which the first document keeps its copy.  Equal texts are compared once.
     """
@@ -184,14 +200,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
              .join(shingled.withColumnRenamed("doc", "from_doc"), "from_doc")
              .select("doc", "from_doc", "start", "from_start", "x", cut("from_start").alias("y")))
     found = scratch.keep(sides.mapInArrow(_verify(percent), T.StructType([
-        *(sides.schema[c] for c in ("doc", "from_doc", "start", "from_start")),
-        T.StructField("first", T.IntegerType()), T.StructField("end", T.IntegerType())])), "found")
+        sides.schema["doc"], sides.schema["from_doc"], *(T.StructField(c, T.IntegerType()) for c in _FOUND)])), "found")
     scratch.drop("shingled")
 
-    ends = found.select(F.explode(F.array(
-        F.struct("doc", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("end")).alias("end")),
-        F.struct(F.col("from_doc").alias("doc"), (F.col("from_start") + F.col("first")).alias("first"),
-                 (F.col("from_start") + F.col("end")).alias("end")))).alias("s")).select("s.*").distinct()
+    ends = found.select("doc", "first", "end").union(found.select("from_doc", "from_first", "from_end")).distinct()
     by_place = Window.partitionBy("doc").orderBy("first", "end")
     spans = (ends.withColumn("before", F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1)))
              .withColumn("new", F.coalesce(F.col("first") >= F.col("before"), F.lit(True)))
@@ -199,8 +211,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     spans = scratch.keep(spans.select("doc", "first", "end", "begin"), "spans")
     node = F.struct("doc", "begin")
     named = spans.groupBy("doc", "first").agg(F.min(node).alias("node"))
-    links = (found.select("doc", (F.col("start") + F.col("first")).alias("first"), "from_doc",
-                          (F.col("from_start") + F.col("first")).alias("from_first"))
+    links = (found.select("doc", "first", "from_doc", "from_first")
              .join(named.withColumnRenamed("node", "a"), ["doc", "first"])
              .join(named.toDF("from_doc", "from_first", "b"), ["from_doc", "from_first"]).select("a", "b"))
     components = connected_components(links, scratch)

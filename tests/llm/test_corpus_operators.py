@@ -278,6 +278,13 @@ def test_repeated_passages(make):
     assert passages.repeated_passages(make(texts).limit(0)).count() == 0
 
 
+def test_all_passages_at_one_alignment_are_found(make):
+    head, foot = prose(31, 70), prose(32, 90)
+    texts = [f"{head} {prose(33 + k, 40)} {foot}" for k in range(3)]
+    found = {(r.doc_id, r.first_word, r.n_words, r.kept_in) for r in passages.repeated_passages(make(texts)).collect()}
+    assert found == {(k, first, n, 0) for k in range(3) for first, n in ((0, 70), (110, 90))}
+
+
 def test_word_hashes_do_not_depend_on_their_place():
     from moodlake.llm.wordarrays import blocks, find_words, hash_ranges
     block = next(blocks(pa.array(["Ab cd", None, "cd  ab é", "é"])))
