@@ -40,11 +40,12 @@ def _sliding_minima(values: np.ndarray, run: int) -> np.ndarray:
     return ((np.minimum(packed[:-rest], packed[rest:]) if rest else packed) & _PLACE).astype(np.int64)
 
 
-def paragraph_keys(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def paragraph_keys(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each band: first paragraph, key and anchor of every run of paragraphs with one key.
 
     A paragraph begins at each word.  Its key joins ``BAND_ROWS`` MinHash
     values of its shingles; the anchor is where the first of these stands.
+    ``bounds`` says where texts begin; a run never goes on into the next text.
     """
     for band in range(BANDS):
         key, anchor = np.uint64(band), None
@@ -53,7 +54,9 @@ def paragraph_keys(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray,
             at = _sliding_minima(mix(hashes ^ seed), RUN)
             anchor = at if anchor is None else anchor
             key = mix(hashes[at] + key * np.uint64(0x9E3779B97F4A7C15))
-        changed = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (anchor[1:] != anchor[:-1])))
+        changes = np.append(True, (key[1:] != key[:-1]) | (anchor[1:] != anchor[:-1]))
+        changes[bounds[bounds < len(changes)]] = True
+        changed = np.flatnonzero(changes)
         yield changed, key[changed], anchor[changed]
 
 
@@ -63,7 +66,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, bounds = word_shingles(block, SHINGLE)
             if len(hashes) < RUN:
                 continue
-            for first, key, anchor in paragraph_keys(hashes):
+            for first, key, anchor in paragraph_keys(hashes, bounds):
                 # Keys of paragraphs that reach into the next text are taken at the text's last own one.
                 text = np.searchsorted(bounds, anchor, "right") - 1
                 begins = np.searchsorted(bounds, first, "right") - 1

@@ -285,6 +285,17 @@ def test_all_passages_at_one_alignment_are_found(make):
     assert found == {(k, first, n, 0) for k in range(3) for first, n in ((0, 70), (110, 90))}
 
 
+def test_every_text_has_keys_from_its_first_word():
+    opening = prose(41, 50)
+    texts = pa.array([f"{opening} {prose(50 + k, 60 + k)}" for k in range(40)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(40), pa.int64()), texts], names=["doc", "text"])
+    holders: dict = {}
+    for keys in passages._keys(iter([batch])):
+        for key, doc in zip(keys["key"].to_pylist(), keys["doc"].to_pylist()):
+            holders.setdefault(key, set()).add(doc)
+    assert sum(len(docs) == 40 for docs in holders.values()) >= passages.BANDS
+
+
 def test_word_hashes_do_not_depend_on_their_place():
     from moodlake.llm.wordarrays import blocks, find_words, hash_ranges
     block = next(blocks(pa.array(["Ab cd", None, "cd  ab é", "é"])))
