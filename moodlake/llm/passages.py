@@ -20,8 +20,8 @@ from moodlake.sources.tables import read_table
 PARAGRAPH, SHINGLE = 50, 5
 RUN = PARAGRAPH - SHINGLE + 1
 #: Two equal paragraphs always meet, and with a similarity of 0.8 they do in
-#: 87 of 100 cases; a longer passage has more paragraphs that can meet.
-BANDS, BAND_ROWS = 2, 2
+#: 994 of 1,000 cases; a longer passage has more paragraphs that can meet.
+BANDS, BAND_ROWS = 5, 2
 
 #: How many words off a repeated paragraph may be, nearest first.
 SHIFTS = (0, 1, -1, 2, -2)

@@ -296,6 +296,18 @@ def test_every_text_has_keys_from_its_first_word():
     assert sum(len(docs) == 40 for docs in holders.values()) >= passages.BANDS
 
 
+def test_paragraphs_with_a_changed_word_share_a_key():
+    rng = np.random.default_rng(12)
+    met = 0
+    for _ in range(1000):
+        one = rng.integers(0, 1 << 63, 46).astype(np.uint64)
+        other = one.copy()
+        other[20:25] = rng.integers(0, 1 << 63, 5)  # a word is part of five shingles
+        keys = [{int(key[0]) for _, key, _ in passages.paragraph_keys(x, np.array([0, 46]))} for x in (one, other)]
+        met += bool(keys[0] & keys[1])
+    assert met >= 985
+
+
 def test_word_hashes_do_not_depend_on_their_place():
     from moodlake.llm.wordarrays import blocks, find_words, hash_ranges
     block = next(blocks(pa.array(["Ab cd", None, "cd  ab é", "é"])))
