@@ -23,6 +23,8 @@ RUN = PARAGRAPH - SHINGLE + 1
 #: 994 of 1,000 cases; a longer passage has more paragraphs that can meet.
 BANDS, BAND_ROWS = 5, 2
 
+#: Members of a bucket that one task compares with each other or with as many more.
+BLOCK_ROWS = 2048
 #: How many words off a repeated paragraph may be, nearest first.
 SHIFTS = (0, 1, -1, 2, -2)
 
@@ -149,11 +151,103 @@ def _verify(percent: int):
             starts = [batch.column(c).to_numpy()[row] for c in ("start", "from_start")]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).take(pa.array(row)) for c in ("doc", "from_doc")),
-                 *(pa.array((spans[:, k] + starts[k // 2]).astype(np.int32)) for k in range(4))],
-                names=["doc", "from_doc", *_FOUND])
+                 *(pa.array((spans[:, k] + starts[k // 2]).astype(np.int32)) for k in range(4)),
+                 pa.array((starts[0] - starts[1]).astype(np.int32))], names=["doc", "from_doc", *_FOUND, "shift"])
     return run
 
 
+def _joining(percent: int):
+    """Links between two blocks of a bucket's members, one for each that joins two groups of them.
+
+    Members that repeat the first document's passage are one group from the start.
+    """
+    least = 2 * RUN * percent / (100 + percent) - SHINGLE
+
+    def links(same: bool, first: np.ndarray, docs: np.ndarray, settled: np.ndarray, lead: np.ndarray,
+              around: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        n, width = len(docs), 2 * RUN - 1
+        # Places beyond a text's ends hold numbers that no other member has.
+        places = np.arange(n * width, dtype=np.uint64).reshape(n, width)
+        for i, own in enumerate(around):
+            places[i, RUN - 1 - lead[i]:][:len(own)] = own
+        group = np.where(settled, n, np.arange(n))
+        for i in np.flatnonzero(first).tolist():
+            others = np.flatnonzero((group != group[i]) & (docs != docs[i]) & (first if same else ~first))
+            others = others[others > i] if same else others
+            if not len(others):
+                continue
+            theirs, mine = places[others], places[i]
+            equal = theirs == mine
+            equal[:, 1:] |= theirs[:, 1:] == mine[:-1]
+            equal[:, :-1] |= theirs[:, :-1] == mine[1:]
+            for j in others[np.count_nonzero(equal, axis=1) >= least].tolist():
+                shorter = min(lead[i], lead[j])
+                if group[i] != group[j] and shared_runs(around[i][lead[i] - shorter:], around[j][lead[j] - shorter:], percent):
+                    group[group == group[j]] = group[i]
+                    yield i, j
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, members in zip(batch.column("low").to_pylist(), batch.column("high").to_pylist(),
+                                          batch.column("members")):
+                block, doc, at, settled, lead, around = members.values.flatten()
+                found = np.array(list(links(
+                    low == high, block.to_numpy() == low, doc.dictionary_encode().indices.to_numpy(),
+                    settled.to_numpy(zero_copy_only=False), lead.to_numpy(),
+                    [np.frombuffer(v.as_buffer(), np.uint64) for v in around])), np.int64).reshape(-1, 2)
+                if len(found):
+                    i, j = pa.array(found[:, 0]), pa.array(found[:, 1])
+                    yield pa.RecordBatch.from_arrays([doc.take(i), at.take(i), doc.take(j), at.take(j)],
+                                                     names=["doc", "at", "from_doc", "from_at"])
+    return run
+
+
+def _unconnected(members: DataFrame, found: DataFrame, shingled: DataFrame, percent: int, scratch: Scratch
+                 ) -> DataFrame | None:
+    """Links among members of a bucket whose first document lacks the passage of some of them."""
+    spans = found.select("doc", "from_doc", "shift", "first", "end")
+    placed = scratch.keep(
+        members.withColumn("shift", F.col("at") - F.col("from_at")).alias("m")
+        .join(spans.alias("s"), F.expr("m.doc = s.doc and m.from_doc = s.from_doc and m.shift = s.shift"
+                                       " and m.at >= s.first and m.at < s.end"), "left")
+        .select("key", "m.doc", "at", F.col("s.doc").isNotNull().alias("settled")), "placed")
+    mixed = scratch.keep(placed.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("settled").alias("all"),
+                                                   F.min("doc").alias("low"), F.max("doc").alias("high"))
+                         .where("not all and low != high").select("key", "n"), "mixed")
+    if mixed.isEmpty():
+        return None
+    lead = F.least("at", F.lit(RUN - 1))
+    around = F.substring("shingles", 8 * (F.col("at") - lead) + 1, 8 * (lead + RUN))
+    wide = (placed.join(bounded_broadcast(mixed), "key").join(shingled, "doc")
+            .select("key", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"), "doc", "at", "settled",
+                    lead.alias("lead"), around.alias("around"))
+            .withColumn("block", F.pmod(F.xxhash64("doc", "at", "key"), "blocks")))
+    pairs = (wide.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+             .agg(F.collect_list(F.struct("block", "doc", "at", "settled", "lead", "around")).alias("members")))
+    kind = members.schema
+    return pairs.select("low", "high", "members").mapInArrow(
+        _joining(percent), T.StructType([kind[c] for c in ("doc", "at", "from_doc", "from_at")]))
+
+
+def _alignments(pairs: DataFrame) -> DataFrame:
+    """The stretches of two documents around places ``at`` and ``from_at`` that are equally far apart."""
+    return (pairs.groupBy("doc", "from_doc", (F.col("at") - F.col("from_at")).alias("shift"))
+            .agg(F.greatest(F.min("at") - RUN, F.lit(0), F.col("shift")).alias("start"), (F.max("at") + RUN).alias("end"))
+            .select("doc", "from_doc", "start", (F.col("start") - F.col("shift")).alias("from_start"),
+                    (F.col("end") - F.col("start")).alias("length")))
+
+
+def _compared(aligned: DataFrame, shingled: DataFrame, percent: int) -> DataFrame:
+    """All passages that the two documents of each alignment share there."""
+    cut = lambda start: F.substring("shingles", 8 * F.col(start) + 1, 8 * F.col("length"))
+    sides = (aligned.join(shingled, "doc").select(*aligned.columns, cut("start").alias("x"))
+             .join(shingled.withColumnRenamed("doc", "from_doc"), "from_doc")
+             .select("doc", "from_doc", "start", "from_start", "x", cut("from_start").alias("y")))
+    return sides.mapInArrow(_verify(percent), T.StructType([
+        sides.schema["doc"], sides.schema["from_doc"], *(T.StructField(c, T.IntegerType()) for c in (*_FOUND, "shift"))]))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
     """Finds passages of 50 words or more that documents share, and which copy to keep.
 
@@ -167,7 +261,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     copy begins and ends.  Neighbouring paragraphs mostly have the same
     MinHash keys, which keeps these few.  In each bucket the other paragraphs
     are aligned with the first document's, and every part of an alignment
-    counts in which the exact Jaccard similarity of two paragraphs is high enough.
+    counts in which the exact Jaccard similarity of two paragraphs is high
+    enough.  Paragraphs that the first document lacks are then compared with
+    the rest of their bucket, block by block.
     Overlapping finds are one passage; linked passages form components, of
     which the first document keeps its copy.  Equal texts are compared once.
     """
@@ -186,25 +282,21 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                                     T.StructField("at", T.IntegerType())]))
     buckets = scratch.keep(keys.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("least"), F.max("doc").alias("most"))
                            .where("least.doc != most").select("key", "least"), "buckets")
-    aligned = scratch.keep(
-        keys.join(buckets, "key").where("doc != least.doc")
-        .groupBy("doc", F.col("least.doc").alias("from_doc"), (F.col("at") - F.col("least.at")).alias("shift"))
-        .agg(F.greatest(F.min("at") - RUN, F.lit(0), F.col("shift")).alias("start"), (F.max("at") + RUN).alias("end"))
-        .select("doc", "from_doc", "start", (F.col("start") - F.col("shift")).alias("from_start"),
-                (F.col("end") - F.col("start")).alias("length")), "aligned")
+    members = scratch.keep(keys.join(buckets, "key").where("doc != least.doc").select(
+        "key", "doc", "at", F.col("least.doc").alias("from_doc"), F.col("least.at").alias("from_at")), "members")
     scratch.drop("buckets")
+    aligned = scratch.keep(_alignments(members), "aligned")
 
     needed = bounded_broadcast(scratch.keep(
         aligned.select("doc").union(aligned.select("from_doc")).distinct(), "needed"))
     shingled = scratch.keep(distinct.join(needed, "doc", "left_semi").mapInArrow(
         _shingled, T.StructType([kind, T.StructField("shingles", T.BinaryType())])), "shingled")
-    cut = lambda start: F.substring("shingles", 8 * F.col(start) + 1, 8 * F.col("length"))
-    sides = (aligned.join(shingled, "doc").select(*aligned.columns, cut("start").alias("x"))
-             .join(shingled.withColumnRenamed("doc", "from_doc"), "from_doc")
-             .select("doc", "from_doc", "start", "from_start", "x", cut("from_start").alias("y")))
-    found = scratch.keep(sides.mapInArrow(_verify(percent), T.StructType([
-        sides.schema["doc"], sides.schema["from_doc"], *(T.StructField(c, T.IntegerType()) for c in _FOUND)])), "found")
-    scratch.drop("shingled")
+    found = scratch.keep(_compared(aligned, shingled, percent), "found")
+    more = _unconnected(members, found, shingled, percent, scratch)
+    if more is not None:
+        found = found.union(scratch.keep(_compared(scratch.keep(_alignments(more), "more"), shingled, percent), "found-more"))
+    for name in ("members", "placed", "shingled"):
+        scratch.drop(name)
 
     ends = found.select("doc", "first", "end").union(found.select("from_doc", "from_first", "from_end")).distinct()
     by_place = Window.partitionBy("doc").orderBy("first", "end")

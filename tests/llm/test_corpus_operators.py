@@ -308,6 +308,17 @@ def test_paragraphs_with_a_changed_word_share_a_key():
     assert met >= 985
 
 
+def test_passages_that_a_buckets_first_document_lacks_are_found(make, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_ROWS", 50)
+    line = prose(61, 44)  # too short for a passage, but most keys of the passages lie in it
+    texts = [f"{prose(100 + k, 60)} a{k} {line} b{k} {prose(200 + k, 60)}" for k in range(4)]
+    for k in range(60):
+        texts += [f"{prose(300 + 2 * k + side, 30)} c{k}{side} {line} d{k} {prose(500 + k, 5)} {prose(700 + 2 * k + side, 30)}"
+                  for side in (0, 1)]
+    found = {r.doc_id: r.kept_in for r in passages.repeated_passages(make(texts)).collect()}
+    assert found == {4 + k: 4 + k // 2 * 2 for k in range(120)}
+
+
 def test_word_hashes_do_not_depend_on_their_place():
     from moodlake.llm.wordarrays import blocks, find_words, hash_ranges
     block = next(blocks(pa.array(["Ab cd", None, "cd  ab é", "é"])))
