@@ -161,15 +161,17 @@ def _joining(percent: int):
 
     Members that repeat the first document's passage are one group from the start.
     """
-    least = 2 * RUN * percent / (100 + percent) - SHINGLE
+    enough = 2 * RUN * percent / (100 + percent)
 
     def links(same: bool, first: np.ndarray, docs: np.ndarray, settled: np.ndarray, lead: np.ndarray,
               around: list[np.ndarray]) -> Iterator[tuple[int, int]]:
         n, width = len(docs), 2 * RUN - 1
         # Places beyond a text's ends hold numbers that no other member has.
-        places = np.arange(n * width, dtype=np.uint64).reshape(n, width)
+        places = np.arange(n * width, dtype=np.uint32).reshape(n, width)
         for i, own in enumerate(around):
-            places[i, RUN - 1 - lead[i]:][:len(own)] = own
+            places[i, RUN - 1 - lead[i]:][:len(own)] = own >> np.uint64(32)
+        # Where shingles repeat, similar paragraphs may have fewer of them in common.
+        least = np.where(_distinct(places) == width, enough, enough - SHINGLE)
         group = np.where(settled, n, np.arange(n))
         for i in np.flatnonzero(first).tolist():
             others = np.flatnonzero((group != group[i]) & (docs != docs[i]) & (first if same else ~first))
@@ -178,9 +180,14 @@ def _joining(percent: int):
                 continue
             theirs, mine = places[others], places[i]
             equal = theirs == mine
-            equal[:, 1:] |= theirs[:, 1:] == mine[:-1]
-            equal[:, :-1] |= theirs[:, :-1] == mine[1:]
-            for j in others[np.count_nonzero(equal, axis=1) >= least].tolist():
+            for shift in range(1, max(SHIFTS) + 1):
+                equal[:, shift:] |= theirs[:, shift:] == mine[:-shift]
+                equal[:, :-shift] |= theirs[:, :-shift] == mine[shift:]
+            wanted = np.minimum(least[others], least[i])
+            likely = np.flatnonzero(np.count_nonzero(equal, axis=1) >= wanted)
+            shared = np.cumsum(equal[likely], axis=1, dtype=np.int16)
+            shared[:, RUN:] -= shared[:, :-RUN].copy()
+            for j in others[likely[shared[:, RUN - 1:].max(axis=1, initial=0) >= wanted[likely]]].tolist():
                 shorter = min(lead[i], lead[j])
                 if group[i] != group[j] and shared_runs(around[i][lead[i] - shorter:], around[j][lead[j] - shorter:], percent):
                     group[group == group[j]] = group[i]
