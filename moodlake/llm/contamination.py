@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from moodlake.llm.wordarrays import blocks, find_words, hash_ranges, shingles
 from moodlake.sources.tables import read_table
 
-#: Window sizes in words.  An item is looked for by its first and its last
-#: window of the largest size that fits into it twice, or once if it is short.
-SIZES = (8, 16, 32, 64)
+#: Window sizes in words and how far apart an item's windows begin.  A copy with
+#: a similarity of 0.8 keeps a run of 24 words unchanged, or all but 4 words of
+#: an item under 50, and so at least one whole window.
+SIZES, STEP = (8, 16), 4
+#: Items from this length on are looked for by the larger windows.
+LONG_ITEM = 28
 #: Fingerprints have 64 bits in 4 parts, so two that differ in at most 3 bits agree in a part.
 PARTS, RADIUS = 4, 3
 SHINGLE = 5
@@ -40,7 +43,7 @@ def fingerprints(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 class Index(NamedTuple):
-    """Fingerprints of one window size: rows of item, offset from the item's near end."""
+    """Fingerprints of one window size: rows of item, offset from the item's start."""
     prints: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
@@ -79,11 +82,10 @@ def build_items(keys: list, texts: list[str]) -> Items:
     weights = {x: 1 + log(len(own) / n) for x, n in seen.items()}
     rows: dict[int, list] = {}
     for i, h in enumerate(hashes):
-        size = max(s for s in SIZES if s <= max(len(h) / 2, SIZES[0]))
+        size = SIZES[len(h) >= LONG_ITEM]
         prints = dict(fingerprints(h))[size]
-        rows.setdefault(size, []).append((prints[0], i, 0))
-        if len(prints) > 1:
-            rows[size].append((prints[-1], i, len(h) - size))
+        last = len(prints) - 1
+        rows.setdefault(size, []).extend((prints[k], i, k) for k in sorted({*range(0, last, STEP), last}))
     windows = {}
     for size, found in rows.items():
         prints = np.array([r[0] for r in found], np.uint64)
@@ -120,20 +122,24 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray, items: Items) -> float:
     return both / (weigh(a) + weigh(b) - both)
 
 
-def _verified(hashes: np.ndarray, low: int, high: int, at: int, row: int, index: Index, items: Items
+def _verified(hashes: np.ndarray, low: int, high: int, start: int, item: int, items: Items, similarity: float
               ) -> tuple[float, int, int]:
-    """Similarity, first word and end of the likest passage around a window's match."""
-    item, offset = int(index.items[row]), int(index.offsets[row])
-    length, best = int(items.lengths[item]), (0.0, 0, 0)
-    for more in (0, -1, 1):  # a word may have been lost or added on the far side of the window
-        start = at - offset - (more if offset else 0)
-        end = start + length + more
-        start, end = max(start, low), min(end, high)
+    """Similarity, first word and end of the likest passage of a text around an item's supposed ``start``."""
+    def like(start: int, end: int) -> tuple[float, int, int]:
         own, _ = shingles(hashes[start:end], np.array([0, end - start]), SHINGLE)
-        best = max(best, (weighted_similarity(np.unique(own), items.shingles[item], items), start - low, end - low))
-        if best[0] == 1:
+        return weighted_similarity(np.unique(own), items.shingles[item], items), start, end
+
+    best = like(max(start, low), min(start + int(items.lengths[item]), high))
+    # Words may have been lost or added on either side of the window that matched.
+    while similarity / 2 <= best[0] < 1:
+        _, first, end = best
+        near = [like(a, b) for a, b in ((first - 1, end), (first + 1, end), (first, end - 1), (first, end + 1))
+                if low <= a < b <= high]
+        better = max(near, key=lambda n: n[0], default=best)
+        if better[0] <= best[0]:
             break
-    return best
+        best = better
+    return best[0], best[1] - low, best[2] - low
 
 
 _MATCH = pa.struct([("item", pa.string()), ("first", pa.int64()), ("end", pa.int64()), ("similarity", pa.float64())])
@@ -147,6 +153,7 @@ def _searcher(items: Items, similarity: float):
                 words = find_words(block)
                 hashes = hash_ranges(block.data, words.starts, words.ends)
                 found: dict[tuple[int, int], set] = {}
+                seen: set[tuple[int, int]] = set()
                 for size, prints in fingerprints(hashes):
                     if size not in items.windows:
                         continue
@@ -155,12 +162,16 @@ def _searcher(items: Items, similarity: float):
                     texts = np.searchsorted(words.bounds, at, "right") - 1
                     inside = at + size <= words.bounds[texts + 1]
                     for place, row, text in zip(at[inside].tolist(), rows[inside].tolist(), texts[inside].tolist()):
+                        item, start = int(index.items[row]), place - int(index.offsets[row])
+                        if (item, start) in seen:
+                            continue
+                        seen.add((item, start))
                         low, high = int(words.bounds[text]), int(words.bounds[text + 1])
-                        like, first, end = _verified(hashes, low, high, place, row, index, items)
+                        like, first, end = _verified(hashes, low, high, start, item, items, similarity)
                         if like >= similarity:
-                            found.setdefault((text, int(index.items[row])), set()).add((first, end, like))
+                            found.setdefault((text, item), set()).add((first, end, like))
                 for (text, item), places in found.items():
-                    # The item's two windows, and windows a word or two off, find the same passage.
+                    # Windows a word or two off find the same passage.
                     kept: list[tuple[int, int]] = []
                     for first, end, like in sorted(places, key=lambda p: (-p[2], p[0])):
                         if all(end <= f or first >= e for f, e in kept):

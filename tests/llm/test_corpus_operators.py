@@ -254,6 +254,27 @@ def test_benchmark_passages(make, spark):
     assert not any(found[k] for k in range(5, len(texts)))
 
 
+def test_edited_copies_of_benchmark_items_are_found():
+    rng = random.Random(3)
+    texts = [prose(900 + k, n) for k, n in enumerate([13, 20, 27, 28, 38, 49, 50, 64, 90, 127, 200, 400] * 10)]
+    items = contamination.build_items([str(k) for k in range(len(texts))], texts)
+    sets = lambda w: np.unique(contamination.shingles(contamination.hash_ranges(
+        (b := next(contamination.blocks(pa.array([" ".join(w)])))).data, *(f := contamination.find_words(b))[:2]), f.bounds, 5)[0])
+    copies, wanted = [], []
+    for k, text in enumerate(texts):
+        words = text.split()
+        places = [0, len(words) - 1, *rng.sample(range(len(words)), len(words))]
+        for at in places:  # as many changed words as the similarity allows, the ends first
+            changed = [*words[:at], f"new{at}", *words[at + 1:]]
+            if contamination.weighted_similarity(sets(changed), items.shingles[k], items) >= 0.8:
+                words = changed
+        copies.append(f"{prose(k, 20)} {' '.join(words)} {prose(k + 500, 20)}")
+        wanted.append(str(k))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(copies))), pa.array(copies)], names=["row", "text"])
+    found = [m for out in contamination._searcher(items, 0.8)(iter([batch])) for m in out["found"].to_pylist()]
+    assert [[p["item"] for p in m] for m in found] == [[k] for k in wanted]
+
+
 def test_all_fingerprints_within_the_radius_are_found():
     rng = np.random.default_rng(8)
     built = contamination.build_items(list(range(50)), [prose(k, 20) for k in range(50)])
