@@ -92,8 +92,8 @@ def _dealer(edges: np.ndarray, reach: float):
                 mine, theirs = own[row[part]], other[part]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.minimum(mine, theirs)), pa.array(np.maximum(mine, theirs)), pa.array(mine),
-                     *(batch.column(c).take(pa.array(row[part])) for c in ("id", "steps", "unit"))],
-                    names=["low", "high", "block", "id", "steps", "unit"])
+                     *(batch.column(c).take(pa.array(row[part])) for c in ("node", "copies", "steps", "unit"))],
+                    names=["low", "high", "block", "node", "copies", "steps", "unit"])
     return run
 
 
@@ -114,28 +114,28 @@ def _near(a: pd.DataFrame, b: pd.DataFrame, cosine: float, least: int) -> np.nda
 
 
 def _linker(cosine: float, least: int):
-    """For each vector of two blocks: how many links it has and the smallest id they lead to."""
+    """For each vector of two blocks: how many rows it links with and the smallest node they lead to."""
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         low, high = key
         a, b = rows[rows["block"] == low], rows[rows["block"] == high]
         if not len(a) or not len(b):
-            return pd.DataFrame({"id": rows["id"][:0], "n": [], "root": rows["id"][:0]})
+            return pd.DataFrame({"node": rows["node"][:0], "n": [], "root": rows["node"][:0]})
         near = _near(a, b, cosine, least)
         if low == high:
             np.fill_diagonal(near, False)
         linked = near.any(axis=1), near.any(axis=0)
         a, b, near = a[linked[0]], b[linked[1]], near[linked[0]][:, linked[1]]
-        ids = np.unique(np.concatenate([a["id"], b["id"]]))
-        left, right = np.searchsorted(ids, a["id"]), np.searchsorted(ids, b["id"])
+        ids = np.unique(np.concatenate([a["node"], b["node"]]))
+        left, right = np.searchsorted(ids, a["node"]), np.searchsorted(ids, b["node"])
         while len(ids):
             before = left.sum() + right.sum()
             left = np.minimum(left, np.where(near, right[None, :], len(ids)).min(axis=1))
             right = np.minimum(right, np.where(near, left[:, None], len(ids)).min(axis=0))
             if left.sum() + right.sum() == before:
                 break
-        found = [pd.DataFrame({"id": a["id"], "n": near.sum(axis=1), "root": ids[left]})]
+        found = [pd.DataFrame({"node": a["node"], "n": near @ b["copies"].to_numpy(), "root": ids[left]})]
         if low != high:
-            found.append(pd.DataFrame({"id": b["id"], "n": near.sum(axis=0), "root": ids[right]}))
+            found.append(pd.DataFrame({"node": b["node"], "n": a["copies"].to_numpy() @ near, "root": ids[right]}))
         return pd.concat(found)
     return run
 
@@ -150,7 +150,8 @@ def linked_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "em
     in length from the most common length, or have a null key link with
     nothing.  Rows that repeat a key share the links of all of them.
 
-    Rows are sorted by one random projection and cut into blocks, and a block
+    Equal vectors are one node, so copies cost nothing more.  Nodes are
+    sorted by one random projection and cut into blocks, and a block
     meets only those within the window around its own rows.  There, pairs
     that collide in enough further projections have their cosine computed.
     Each pair meets in one task, which returns counts and local components
@@ -165,19 +166,25 @@ def linked_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "em
     dimension = common["size"] if common and common["size"] else 1
     schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("place double, steps binary, unit binary")])
     placed = scratch.keep(full.where(F.size("vector") == dimension)
-                          .mapInArrow(_projector(dimension, cosine), schema), "placed")
-    n_blocks = -(-placed.count() // BLOCK_ROWS)
-    edges = placed.approxQuantile("place", [k / n_blocks for k in range(1, n_blocks)], 0.1 / n_blocks) \
+                          .mapInArrow(_projector(dimension, cosine), schema)
+                          .withColumn("node", F.unhex(F.sha2("unit", 256))), "placed")
+    nodes = scratch.keep(placed.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
+                                                    *(F.first(c).alias(c) for c in ("place", "steps", "unit"))), "nodes")
+    n_blocks = -(-nodes.count() // BLOCK_ROWS)
+    edges = nodes.approxQuantile("place", [k / n_blocks for k in range(1, n_blocks)], 0.1 / n_blocks) \
         if n_blocks > 1 else []
-    dealt = placed.mapInArrow(_dealer(np.unique(edges), FIRST_WINDOW * _spread(dimension, cosine)), T.StructType([
-        *T.StructType.fromDDL("low long, high long, block long"), rows.schema["id"],
-        *T.StructType.fromDDL("steps binary, unit binary")]))
-    kind = rows.schema["id"].dataType
+    dealt = nodes.mapInArrow(_dealer(np.unique(edges), FIRST_WINDOW * _spread(dimension, cosine)), T.StructType([
+        *T.StructType.fromDDL("low long, high long, block long, node binary, copies long, steps binary, unit binary")]))
     found = scratch.keep(dealt.groupBy("low", "high").applyInPandas(
-        _linker(cosine, least_collisions()), T.StructType([
-            T.StructField("id", kind), T.StructField("n", T.LongType()), T.StructField("root", kind)])), "found")
-    counts = found.groupBy("id").agg(F.sum("n").alias("n_links"))
-    components = connected_components(found.select("id", "root"), scratch).withColumnRenamed("node", "id")
+        _linker(cosine, least_collisions()), "node binary, n long, root binary"), "found")
+    linked = nodes.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").select(
+        "node", "first", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
+    members = scratch.keep(placed.select("id", "node").join(linked, "node").select("id", "first", "n"), "members")
+    counts = members.groupBy("id").agg(F.sum("n").alias("n_links"))
+    first = nodes.select("node", "first")
+    links = (found.select("node", "root").distinct().join(first, "node")
+             .join(first.toDF("root", "other"), "root").select("first", "other"))
+    components = connected_components(links.union(members.select("id", "first")), scratch).withColumnRenamed("node", "id")
     return (rows.select("id").join(counts, "id", "left").join(components, "id", "left")
             .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "id").alias("component_id"),

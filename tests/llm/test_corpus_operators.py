@@ -112,6 +112,15 @@ def test_embeddings_match_all_pairs(spark):
     assert len(found) == len(roots) and right >= 0.99 * len(roots)
 
 
+def test_many_equal_embeddings_are_one_node(spark):
+    n = 100_000
+    frame = spark.range(n + 2).selectExpr(
+        "id as vec_id", f"case when id < {n} then array(1f, 2f, 3f) when id = {n} then array(1f, 2f, 3.1f)"
+        " else array(-1f, 0f, 0f) end as embedding")
+    found = embeddings.linked_embeddings(frame).groupBy("n_links", "component_id").count().collect()
+    assert {tuple(r) for r in found} == {(n, 0, n + 1), (0, n + 1, 1)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     texts = [None, "", "tiny", "tiny", "p" * 100, "p" * 100, "é" * 60, "é" * 60, *(prose(k, 300) for k in range(30))]
     rows = [(100 - i, f"http://x.example/{i} ü", t) for i, t in enumerate(texts)]
