@@ -12,6 +12,7 @@ import argparse
 import sys
 
 from moodlake.plans import documents, lexicon, live, merged, scored, store, topics, tracking, uploads
+from moodlake.streaming import live as live_streams
 
 JOBS = {
     "english_document_emotions": documents.english_document_emotions,
@@ -54,7 +55,7 @@ JOBS = {
     "track_term_hits": tracking.track_term_hits,
     "launch_project_jobs": tracking.launch_project_jobs,
     "project_routing": tracking.project_routing,
-    "message_publish": merged.message_publish,
+    "message_publish": live_streams.message_publish,
     "merged_emotion_table": merged.merged_emotion_table,
     "reconcile_raw_and_scores": merged.reconcile_raw_and_scores,
     "lexicon_clean": lexicon.lexicon_clean,

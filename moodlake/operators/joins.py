@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import contextlib
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from moodlake.session import checkpoint_root
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-_SCOPES: list[list[str]] = []
+# The tables of the innermost scope; streams run in threads, and each thread has its own.
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
 
 def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
@@ -36,8 +38,9 @@ def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    if _SCOPES and not keep:
-        _SCOPES[-1].append(path)
+    tables = _SCOPE.get()
+    if tables is not None and not keep:
+        tables.append(path)
     return spark.read.parquet(path)
 
 
@@ -56,11 +59,13 @@ def scratch_scope(spark: SparkSession):
     micro-batch of a stream; frames read from those tables must not be used
     after the block.
     """
-    _SCOPES.append([])
+    tables: list[str] = []
+    outer = _SCOPE.set(tables)
     try:
         yield
     finally:
-        for path in _SCOPES.pop():
+        _SCOPE.reset(outer)
+        for path in tables:
             _delete(spark, path)
 
 

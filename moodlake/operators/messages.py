@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 MESSAGE_KEY = ("topic", "partition", "offset")
 TOPIC_PREFIX = "tweets_"
+TRACKED_PREFIX = "tracked_"
 
 # Reasons a payload is quarantined instead of becoming a post.
 NOT_UTF8 = "not_utf8"
 NOT_OBJECT = "not_object"
 NULL_ID = "null_id"
 
+_CLOSING = "last element"
+
 
 def message_order() -> Column:
     """Write order of live messages: broker time, then partition, then offset."""
@@ -31,8 +34,8 @@ def message_order() -> Column:
 
 
 def project_of(topic: Column) -> Column:
-    """The project a topic belongs to: its name without the ``tweets_`` prefix."""
-    return F.regexp_replace(topic, "^" + TOPIC_PREFIX, "")
+    """The project a topic belongs to: its name without the ``tweets_`` or ``tracked_`` prefix."""
+    return F.regexp_replace(topic, f"^({TOPIC_PREFIX}|{TRACKED_PREFIX})", "")
 
 
 def distinct_messages(msgs: DataFrame) -> DataFrame:
@@ -51,19 +54,20 @@ def decoded_payload(value: Column) -> Column:
 
 
 def _wrapped_objects(payload: Column) -> Column:
-    """The payload and an empty object, as elements of one array of maps.
+    """The payload and a closing object, as elements of one array of maps.
 
     Trailing junk, a second object, a bracket that closes the array early,
     arrays, scalars and truncated text all fail to give exactly these two.
     """
-    return F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), "array<map<string,string>>",
+    closing = f',{{"{_CLOSING}":""}}]'
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(closing)), "array<map<string,string>>",
                        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _single_object(parsed: Column) -> Column:
     first = F.get(parsed, 0)
     last = F.get(parsed, 1)
-    return F.when((F.size(parsed) == 2) & first.isNotNull() & (F.size(last) == 0), first)
+    return F.when((F.size(parsed) == 2) & first.isNotNull() & F.map_contains_key(last, _CLOSING), first)
 
 
 def object_fields(payload: Column) -> Column:

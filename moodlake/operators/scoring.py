@@ -48,6 +48,12 @@ class Scorer:
                                           self.max_broadcast_rows)
         return self._lex
 
+    def join_sides(self) -> None:
+        """Prepares the lookup tables, so that jobs in several threads share them."""
+        self.lexicon_side()
+        if self.normalizer is not None:
+            self.normalizer.join_sides()
+
     def word_map(self, vocab: DataFrame) -> DataFrame:
         """``token, word`` for distinct tokens; the token itself without a normalizer."""
         if self.normalizer is None:

@@ -26,7 +26,7 @@ _SCORERS: dict = {}
 
 
 def _lookup_key(spark: SparkSession, base: str):
-    """(session, folder, modification times) or None when the files cannot be stat'ed."""
+    """(application, folder, modification times) or None when the files cannot be stat'ed."""
     stamps = []
     for name in LOOKUP_TABLES:
         path = tables.table_path(base, name)
@@ -34,7 +34,7 @@ def _lookup_key(spark: SparkSession, base: str):
             stamps.append(os.stat(path.removeprefix("file:")).st_mtime_ns)
         except OSError:
             return None
-    return (id(spark), base, tuple(stamps))
+    return (spark.sparkContext.applicationId, base, tuple(stamps))
 
 
 class Inputs:

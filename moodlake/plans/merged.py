@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from moodlake.operators import messages as M
 from moodlake.operators.joins import materialize_bucketed
 from moodlake.operators.scoring import score_columns
-from moodlake.operators.sequence import positions
 from moodlake.plans.common import POST_KEY, Inputs
-from moodlake.plans.tracking import track_terms, tracked_messages
 from moodlake.plans.uploads import accepted_archive_records, stored_keys
-from moodlake.session import new_run_dir
+from moodlake.sinks.collections import ARCHIVED, LIVE, by_time
 from moodlake.sinks.keyed import LAST, ORDER, resolve
 
 
@@ -24,12 +22,10 @@ def merged_emotion_writes(inp: Inputs) -> DataFrame:
     """
     live = M.latest_posts(inp.messages()).select(
         *POST_KEY, "tweet_text", F.lit("online").alias("source"),
-        F.struct(F.col("timestamp").alias("t"), F.lit(1).alias("src"),
-                 F.col("partition").cast("long").alias("a"), F.col("offset").alias("b")).alias(ORDER))
+        by_time(F.col("timestamp"), LIVE, F.col("partition"), F.col("offset")).alias(ORDER))
     archived = accepted_archive_records(inp).select(
         *POST_KEY, "tweet_text", F.lit("offline").alias("source"),
-        F.struct(F.col("arrived").alias("t"), F.lit(0).alias("src"),
-                 F.col("upload_id").alias("a"), F.col("record").cast("long").alias("b")).alias(ORDER))
+        by_time(F.col("arrived"), ARCHIVED, F.col("upload_id"), F.col("record")).alias(ORDER))
     return resolve(live.unionByName(archived), POST_KEY, LAST)
 
 
@@ -53,21 +49,3 @@ def reconcile_raw_and_scores(spark: SparkSession, base: str) -> DataFrame:
     side = (F.when(F.col("__scored").isNull(), F.lit("raw_only"))
              .when(F.col("__raw").isNull(), F.lit("scored_only")))
     return both.select(*POST_KEY, side.alias("side")).where(F.col("side").isNotNull())
-
-
-def message_publish(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Publishes tracked messages to ``tracked_<project>``, numbered in message order.
-
-    ``folder`` holds the published topics.  The messages appear there whole or
-    not at all, and a folder that has them is not written again.
-    """
-    inp = Inputs(spark, base)
-    tracked = tracked_messages(inp.messages(), track_terms(inp.projects()))
-    out = tracked.select(F.concat(F.lit("tracked_"), M.project_of(F.col("topic"))).alias("target"),
-                         "value", "timestamp", "partition", "offset", F.col("topic").alias("src"))
-    numbered = positions(out, "target", ["timestamp", "src", "partition", "offset"])
-    numbered = numbered.select(F.col("target").alias("topic"), "position",
-                               F.lit(None).cast("binary").alias("key"), "value")
-    folder = folder or f"{new_run_dir(spark, 'publish')}/topics"
-    numbered.write.mode("ignore").parquet(folder)
-    return spark.read.schema(numbered.schema).parquet(folder)

@@ -16,7 +16,8 @@ from moodlake.operators.joins import bounded_broadcast, materialize, materialize
 from moodlake.operators.scoring import score_columns
 from moodlake.plans.common import Inputs
 from moodlake.session import new_run_dir
-from moodlake.sinks.keyed import FIRST, LAST, ORDER, stored
+from moodlake.sinks.collections import ARCHIVED, STORED, by_rank, by_time, raw_offline_table, topic_emotions_table
+from moodlake.sinks.keyed import ORDER
 from moodlake.sources import csvtext
 from moodlake.sources.csvtext import record_map
 from moodlake.sources.declared import declared_records
@@ -82,8 +83,10 @@ def load_topic_batch(spark: SparkSession, base: str, root: str | None = None) ->
     """Writes topic-label records to the tables below ``root``; the last of each X stays, an empty X is rejected."""
     rows = _topic_rows(Inputs(spark, base)).where(F.col("X").isNotNull())
     columns = ["project", "X", "topic", "probability", "keywords"]
-    rows = rows.select(*columns, F.struct("arrived", "upload_id", "record").alias(ORDER))
-    return stored(rows, root or new_run_dir(spark, "topics"), "topic_emotions", ["X"], LAST).select(*columns)
+    order = by_time(F.col("arrived"), ARCHIVED, F.col("upload_id"), F.col("record"))
+    table = topic_emotions_table(spark, root or new_run_dir(spark, "topics"))
+    table.write(rows.select(*columns, order.alias(ORDER)), "load_topic_batch", 0)
+    return table.current().select(*columns)
 
 
 def csv_schema_drift(spark: SparkSession, base: str) -> DataFrame:
@@ -116,17 +119,17 @@ def multi_format_scan(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------- archived posts
 
-def _mapping(inp: Inputs) -> DataFrame:
-    projects = inp.projects().select(
-        F.col("name").alias("project"),
-        F.coalesce(F.col("field_mappings")["id"], F.lit("id")).alias("id_col"),
-        F.coalesce(F.col("field_mappings")["text"], F.lit("text")).alias("text_col"))
-    return bounded_broadcast(projects)
+def field_columns(projects: DataFrame) -> DataFrame:
+    """(project, id_col, text_col): the columns that hold a project's ids and texts."""
+    mapped = F.col("field_mappings")
+    return bounded_broadcast(projects.select(
+        F.col("name").alias("project"), F.coalesce(mapped["id"], F.lit("id")).alias("id_col"),
+        F.coalesce(mapped["text"], F.lit("text")).alias("text_col")))
 
 
 def archived_records(inp: Inputs) -> DataFrame:
     """Every data record of every ``tweets`` upload with its mapped id and text."""
-    recs = _upload_records(inp, TWEETS).join(_mapping(inp), "project", "left")
+    recs = _upload_records(inp, TWEETS).join(field_columns(inp.projects()), "project", "left")
     id_col = F.coalesce(F.col("id_col"), F.lit("id"))
     text_col = F.coalesce(F.col("text_col"), F.lit("text"))
     return recs.select(*UPLOAD_KEYS, "record", "header", "cells",
@@ -193,21 +196,26 @@ def insert_outcomes(recs: DataFrame, existing: DataFrame) -> DataFrame:
                                                       "__stored")
 
 
-def insert_archived(inp: Inputs, root: str | None = None, head: int | None = None) -> DataFrame:
+def insert_archived(inp: Inputs, root: str | None = None, head: int | None = None,
+                    writer: str = "load_raw_batch") -> DataFrame:
     """Inserts archived records into the raw collections below ``root``, first write wins.
 
     Returns every record with its outcome.  ``head`` takes only the first
-    records of each file.  Running it again leaves the collections as they are.
+    records of each file.  Keys that the store or another job's write holds
+    are refused, so running it again leaves the collections as they are.
     """
     recs = archived_records(inp)
     if head:
         recs = recs.where(F.col("record") <= head)
+    table = raw_offline_table(inp.spark, root or new_run_dir(inp.spark, "archive"))
     existing = stored_keys(inp.store_writes(), "raw_offline_")
+    others = table.log_without(writer, 0)
+    if others is not None:
+        existing = existing.union(others.select("project", "tweet_id")).distinct()
     outcomes = materialize(insert_outcomes(recs, existing))
-    accepted = outcomes.where(F.col("reason").isNull()).select(
-        "project", "tweet_id", record_map(F.col("header"), F.col("cells")).alias("body"), "upload_id", "record",
-        F.struct("arrived", "upload_id", "record").alias(ORDER))
-    stored(accepted, root or new_run_dir(inp.spark, "archive"), "raw_offline", ["tweet_id"], FIRST)
+    table.write(outcomes.where(F.col("reason").isNull()).select(
+        "project", "tweet_id", "tweet_text", record_map(F.col("header"), F.col("cells")).alias("record"),
+        by_rank(STORED, F.col("arrived"), F.col("upload_id"), F.col("record")).alias(ORDER)), writer, 0)
     return outcomes
 
 
@@ -244,7 +252,6 @@ def topic_emotion_join(spark: SparkSession, base: str) -> DataFrame:
     return joined.groupBy("project", "topic").agg(F.count("*").alias("n_posts"), *sums)
 
 
-
 def accepted_archive_records(inp: Inputs) -> DataFrame:
     """Archive records the file classifier accepts: files whose header equals the
     project's first header (names and order), records with a non-empty id."""

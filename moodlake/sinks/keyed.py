@@ -18,32 +18,84 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from moodlake.operators.joins import materialize
+
 ORDER = "_order"
 LAST, FIRST = "last", "first"
 
 
 class KeyedTable:
+    """One family of collections; ``schema`` fixes its columns, whoever writes them.
+
+    Without a schema the first write decides.  ``removals`` lists posts by the
+    text of their key that must not come back.
+    """
+
     def __init__(self, spark: SparkSession, root: str, family: str, keys: Sequence[str],
-                 policy: str = LAST):
+                 policy: str = LAST, schema: str | None = None, removals: "KeyedTable | None" = None):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{family}"
         self.family = family
         self.keys = list(keys)
         self.policy = policy
-        self._known_schema: StructType | None = None
+        self.removals = removals
+        self._columns = StructType.fromDDL(schema) if schema else None
+        self._known_schema = self._with_partitions(self._columns) if schema else None
 
     def write(self, df: DataFrame, writer: str, batch_id: int) -> None:
-        """Write one batch; ``df`` needs ``project``, the keys and ``_order``."""
-        out = df.withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("long"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("project", "writer", "batch").parquet(self.path))
+        """Write one batch; ``df`` needs ``project``, the keys and ``_order``.
+
+        Columns that the table doesn't have are left out.
+        """
+        if self._columns is not None:
+            df = df.select(*((F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None))
+                             .cast(f.dataType).alias(f.name) for f in self._columns))
+        removed = self.removals.log() if self.removals else None
+        if removed is not None:
+            df = self._without(df, removed.select("tweet_id").distinct())
+        self._replace(df.withColumn("writer", F.lit(writer)).withColumn("batch", F.lit(batch_id).cast("long")))
         if self._known_schema is None:
             self._known_schema = self._with_partitions(df.schema)
 
+    def _replace(self, rows: DataFrame) -> None:
+        """Replaces the batches that ``rows`` belong to, with few files for each project."""
+        (rows.hint("rebalance", "project").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("project", "writer", "batch").parquet(self.path))
+
+    def _without(self, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        """``rows`` whose first key, as text, isn't among ``ids`` (one column)."""
+        ids = ids.toDF("_removed")
+        return rows.join(ids, F.col(self.keys[0]).cast("string") == F.col("_removed"), "left_anti")
+
+    def remove(self, ids: DataFrame) -> DataFrame | None:
+        """Removes every version of the keys whose text is in ``ids``; returns (project, tweet_id) removed.
+
+        Only batches that hold such a key are rewritten.  One that loses all
+        its rows keeps a row without keys, which readers skip, as a batch can
+        only be replaced by another.
+        """
+        log = self.log()
+        if log is None:
+            return None
+        ids = ids.toDF("_removed")
+        key = F.col(self.keys[0]).cast("string")
+        held = log.join(ids, key == F.col("_removed"), "left_semi")
+        removed = materialize(held.select("project", key.alias("tweet_id"), "writer", "batch").distinct())
+        touched = materialize(removed.select("project", "writer", "batch").distinct())
+        if touched.isEmpty():
+            return removed.select("project", "tweet_id")
+        batches = F.broadcast(touched)
+        kept = log.join(batches, ["project", "writer", "batch"], "left_semi").join(ids, key == F.col("_removed"), "left_anti")
+        marks = touched.select(*((F.col(f.name) if f.name in touched.columns else F.lit(None).cast(f.dataType).alias(f.name))
+                                 for f in kept.schema))
+        self._replace(kept.select(*marks.columns).union(marks))
+        return removed.select("project", "tweet_id").distinct()
+
     @staticmethod
     def _with_partitions(data: StructType) -> StructType:
         fields = [f for f in data.fields if f.name not in ("project", "writer", "batch")]
@@ -55,7 +107,7 @@ class KeyedTable:
             return self._known_schema
         try:
             data = self.spark.read.parquet(self.path).schema
-        except Exception:
+        except AnalysisException:
             return None
         self._known_schema = self._with_partitions(data)
         return self._known_schema
@@ -66,9 +118,10 @@ class KeyedTable:
         if schema is None:
             return None
         try:
-            return self.spark.read.schema(schema).parquet(self.path)
-        except Exception:
+            rows = self.spark.read.schema(schema).parquet(self.path)
+        except AnalysisException:
             return None
+        return rows.where(F.coalesce(*(F.col(k).cast("string") for k in self.keys)).isNotNull())
 
     def log_without(self, writer: str, batch_id: int) -> DataFrame | None:
         """The log minus one batch, for checks that must ignore a batch being replayed."""
@@ -84,7 +137,6 @@ class KeyedTable:
             return None
         return resolve(log, ["project", *self.keys], self.policy)
 
-
     def compact(self, target: str) -> str:
         """Writes the resolved table to ``target`` as a single batch and returns its path.
 
@@ -100,17 +152,6 @@ class KeyedTable:
         return path
 
 
-def stored(rows: DataFrame, root: str, family: str, keys: Sequence[str], policy: str = LAST,
-           batch_id: int = 0) -> DataFrame:
-    """Writes a batch job's rows to its keyed table and returns the table's current rows.
-
-    A job that runs again with the same ``root`` and ``batch_id`` replaces its own writes.
-    """
-    table = KeyedTable(rows.sparkSession, root, family, keys, policy)
-    table.write(rows, "batch", batch_id)
-    return table.current()
-
-
 def resolve(rows: DataFrame, keys: Sequence[str], policy: str = LAST) -> DataFrame:
     """One row per key: its last (``max_by``) or first (``min_by``) row by ``_order``."""
     others = [c for c in rows.columns if c not in keys]

@@ -19,17 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.operators import messages as M
-from moodlake.operators.joins import materialize, scratch_scope
+from moodlake.operators.joins import bounded_broadcast, materialize, scratch_scope
 from moodlake.operators.scoring import Scorer
+from moodlake.operators.sequence import positions
 from moodlake.plans.common import POST_KEY, Inputs
 from moodlake.plans.scored import SCORED_COLUMNS
-from moodlake.plans.store import current_documents
+from moodlake.plans.store import store_documents
 from moodlake.plans.tracking import track_terms, tracked_messages
 from moodlake.session import new_run_dir
+from moodlake.sinks.collections import (ADDED, LIVE, TRACKED, by_rank, by_time, emotions_table, raw_online_table,
+                                        seed_raw_online, tracked_table)
 from moodlake.sinks.keyed import FIRST, LAST, ORDER, KeyedTable, resolve
+from moodlake.sources.tables import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from moodlake.streaming.topics import read_topic_files
 
-ONLINE_WRITER = "online"
+# Tables record which job made a write.
+ONLINE_WRITER = "classify_message_stream"
+ARCHIVE_WRITER = "archive_message_stream"
+PUBLISHER = "publish_tracked"
 
 
 @dataclass
@@ -44,19 +51,13 @@ class StreamPaths:
         return cls(tables=f"{root}/tables", checkpoint=f"{root}/checkpoint")
 
 
-def emotions_table(spark: SparkSession, root: str) -> KeyedTable:
-    """``emotions_<project>`` collections: last write by time wins, across writers."""
-    return KeyedTable(spark, root, "emotions", ["tweet_id"], LAST)
-
-
 def quarantine_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, "quarantine", ["topic", "partition", "offset"], FIRST)
 
 
 def live_order() -> F.Column:
     """Write order shared by both classifiers: time, live before archive on ties."""
-    return F.struct(F.col("timestamp").alias("t"), F.lit(1).alias("src"),
-                    F.col("partition").cast("long").alias("a"), F.col("offset").alias("b"))
+    return by_time(F.col("timestamp"), LIVE, F.col("partition"), F.col("offset"))
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, name: str) -> StreamingQuery:
@@ -90,8 +91,8 @@ def start_classify_messages(stream: DataFrame, scorer: Scorer, paths: StreamPath
             rejects.write(quarantine(parsed), ONLINE_WRITER, batch_id)
             posts = materialize(M.latest_posts(parsed).withColumn(ORDER, live_order()))
             parsed.unpersist()
-            scored = scorer.score(posts, POST_KEY)
-            emotions.write(scored.select(*SCORED_COLUMNS, ORDER), ONLINE_WRITER, batch_id)
+            scored = scorer.score(posts.withColumn("source", F.lit("online")), POST_KEY)
+            emotions.write(scored, ONLINE_WRITER, batch_id)
 
     return _start(stream, handle, paths.checkpoint, "classify_messages")
 
@@ -107,21 +108,6 @@ def classify_message_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- archive
 
-def raw_online_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, "raw_online", ["tweet_id"], FIRST)
-
-
-def seed_raw_online(table: KeyedTable, store_writes: DataFrame) -> None:
-    """Loads documents already in the store; they precede any message."""
-    docs = current_documents(store_writes.where(F.col("store_index").startswith("raw_online_")))
-    seed = docs.select(F.regexp_replace("store_index", "^raw_online_", "").alias("project"),
-                       F.col("doc_id").alias("tweet_id"), "body", F.lit("store").alias("origin"),
-                       F.struct(F.lit(0).alias("src"), F.col("written").alias("t"),
-                                F.col("seq").alias("a"), F.lit(0).cast("long").alias("b"))
-                       .alias(ORDER))
-    table.write(seed, "store", 0)
-
-
 def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQuery:
     spark = stream.sparkSession
     raw = raw_online_table(spark, paths.tables)
@@ -129,16 +115,14 @@ def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQu
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = M.with_fields(batch).persist()
-        rejects.write(quarantine(parsed), "archive", batch_id)
+        rejects.write(quarantine(parsed), ARCHIVE_WRITER, batch_id)
         posts = M.usable_posts(parsed).where(F.map_contains_key(F.col("fields"), "id"))
         writes = posts.select(
             "project", "tweet_id", F.col("payload").alias("body"), F.lit("messages").alias("origin"),
-            F.struct(F.lit(1).alias("src"), F.col("timestamp").alias("t"),
-                     F.col("partition").cast("long").alias("a"), F.col("offset").alias("b"))
-            .alias(ORDER))
+            by_rank(ADDED, F.col("timestamp"), F.col("partition"), F.col("offset")).alias(ORDER))
         # The table resolves each key to its first write in message order, so
         # an earlier message wins also if it arrives in a later batch.
-        raw.write(resolve(writes, POST_KEY, FIRST), "archive", batch_id)
+        raw.write(resolve(writes, POST_KEY, FIRST), ARCHIVE_WRITER, batch_id)
         parsed.unpersist()
 
     return _start(stream, handle, paths.checkpoint, "archive_messages")
@@ -149,7 +133,7 @@ def archive_message_stream(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     paths = StreamPaths.fresh(spark, "archive-messages")
     raw = raw_online_table(spark, paths.tables)
-    seed_raw_online(raw, inp.store_writes())
+    seed_raw_online(raw, store_documents(inp.store_writes(), "raw_online_"))
     stream = read_topic_files(spark, f"{base}/messages.parquet")
     start_archive_messages(stream, paths).awaitTermination()
     return raw.current().select("project", "tweet_id", "body", "origin")
@@ -183,49 +167,80 @@ def message_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------- tracking
 
+def publish(messages: DataFrame, terms: DataFrame, tracked: KeyedTable, batch_id: int,
+            limit: int | None = None, known: DataFrame | None = None) -> None:
+    """Appends the messages that match their project's terms to its tracked topic, in message order.
+
+    Payloads stay as they are, without a key.  A message that an earlier batch
+    published, or that matches one of the ``known`` terms, is left out.  With
+    ``limit``, the topics never hold more messages than that in total.
+    """
+    found = M.distinct_messages(tracked_messages(messages, terms))
+    if known is not None:
+        forwarded = tracked_messages(messages, known).select(*M.MESSAGE_KEY)
+        found = found.join(forwarded, list(M.MESSAGE_KEY), "left_anti")
+    found = found.select(
+        M.project_of(F.col("topic")).alias("project"), "value", "timestamp", F.col("topic").alias("source_topic"),
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    source, starts, done = ["source_topic", "source_partition", "source_offset"], None, 0
+    before = tracked.log_without(PUBLISHER, batch_id)
+    if before is not None:
+        # Only small key columns of the published messages are read.
+        found = found.join(before.select(*source), source, "left_anti")
+        starts = before.groupBy("project").agg((F.max("offset") + 1).alias("_start"))
+        done = before.count() if limit is not None else 0
+    if limit is not None:
+        found = found.orderBy("timestamp", *source).limit(max(limit - done, 0))
+    rows = positions(found, "project", ["timestamp", *source], "offset")
+    if starts is not None:
+        rows = (rows.join(bounded_broadcast(materialize(starts)), "project", "left")
+                .withColumn("offset", F.col("offset") + F.coalesce("_start", F.lit(0))))
+    rows = (rows.withColumn("topic", F.concat(F.lit(M.TRACKED_PREFIX), "project")).withColumn("partition", F.lit(0))
+            .withColumn(ORDER, F.struct("timestamp", "topic", "partition", "offset")))
+    tracked.write(rows, PUBLISHER, batch_id)
+
+
 def start_publish_tracked(stream: DataFrame, terms: DataFrame, paths: StreamPaths,
                           limit: int | None = None, full: Event | None = None,
                           known: DataFrame | None = None) -> StreamingQuery:
-    """Forwards messages matching their project's terms to ``tracked_<project>``.
+    """Publishes messages matching their project's terms to ``tracked_<project>``.
 
-    A message is forwarded once, however often and in however many batches it
-    arrives.  With ``limit``, no more than that many messages are published in
-    total, also across restarts, and ``full`` is set as soon as they are.
-    Messages that match one of the ``known`` terms are left out.
+    A message is published once, however often and in however many batches it
+    arrives.  ``full`` is set as soon as the topics hold ``limit`` messages.
     """
-    out = message_log_table(stream.sparkSession, paths.tables, "tracked")
+    tracked = tracked_table(stream.sparkSession, paths.tables)
     terms = materialize(terms)
     known = None if known is None else materialize(known)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = M.distinct_messages(tracked_messages(batch, terms))
-        if known is not None:
-            forwarded = tracked_messages(batch, known).select(*M.MESSAGE_KEY)
-            rows = rows.join(forwarded, list(M.MESSAGE_KEY), "left_anti").select(*batch.columns)
-        before, done = out.log_without("publish", batch_id), 0
-        if before is not None:
-            # Only small key columns of the forwarded messages are read.
-            rows = rows.join(before.select(*M.MESSAGE_KEY), list(M.MESSAGE_KEY), "left_anti")
-            done = before.count() if limit is not None else 0
-        if limit is not None:
-            rows = rows.orderBy("timestamp", "topic", "partition", "offset").limit(max(limit - done, 0))
-        rows = (rows.withColumn("project", M.project_of(F.col("topic")))
-                .withColumn(ORDER, F.struct("timestamp", "topic", "partition", "offset")))
-        out.write(rows, "publish", batch_id)
-        if limit is not None and full is not None and out.log().count() >= limit:
+        with scratch_scope(batch.sparkSession):
+            publish(batch, terms, tracked, batch_id, limit, known)
+        if limit is not None and full is not None and tracked.log().count() >= limit:
             full.set()
 
     return _start(stream, handle, paths.checkpoint, "publish_tracked")
 
 
+def published(spark: SparkSession, root: str) -> DataFrame:
+    """Published messages by the coordinates they were first delivered under."""
+    return tracked_table(spark, root).current().select(
+        F.col("source_topic").alias("topic"), F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"), "value")
+
+
+def read_tracked_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribes to all tracked topics below ``root`` from their first message."""
+    stored = f"{MESSAGE_SCHEMA}, project string, writer string, batch long"
+    return spark.readStream.schema(stored).parquet(f"{root}/{TRACKED}").select(*MESSAGE_COLUMNS)
+
+
 def publish_tracked(spark: SparkSession, base: str) -> DataFrame:
     """Runs the tracked-message stream; returns the messages it published."""
     inp = Inputs(spark, base)
     paths = StreamPaths.fresh(spark, "publish-tracked")
     stream = read_topic_files(spark, f"{base}/messages.parquet")
     start_publish_tracked(stream, track_terms(inp.projects()), paths).awaitTermination()
-    return message_log_table(spark, paths.tables, "tracked").current().select(
-        "topic", "partition", "offset", "value")
+    return published(spark, paths.tables)
 
 
 def publish_added_terms(spark: SparkSession, base: str, added: str = "RT,don't") -> DataFrame:
@@ -238,8 +253,21 @@ def publish_added_terms(spark: SparkSession, base: str, added: str = "RT,don't")
     extra = track_terms(projects.withColumn("search_terms", F.lit(added)))
     stream = read_topic_files(spark, f"{base}/messages.parquet")
     start_publish_tracked(stream, extra, paths, known=track_terms(projects)).awaitTermination()
-    return message_log_table(spark, paths.tables, "tracked").current().select(
-        "topic", "partition", "offset", "value")
+    return published(spark, paths.tables)
+
+
+def message_publish(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Publishes tracked messages in one batch; ``position`` numbers each topic's messages from 0.
+
+    ``root`` holds the published topics.  Running it again appends the
+    messages that have come since, and nothing else.
+    """
+    inp = Inputs(spark, base)
+    tracked = tracked_table(spark, root or new_run_dir(spark, "publish"))
+    log = tracked.log()
+    last = None if log is None else log.agg(F.max("batch")).first()[0]
+    publish(inp.messages(), track_terms(inp.projects()), tracked, 0 if last is None else last + 1)
+    return tracked.current().select("topic", F.col("offset").alias("position"), "key", "value")
 
 
 def stream_limit(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -252,8 +280,7 @@ def stream_limit(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     while not query.awaitTermination(1):
         if full.is_set():
             query.stop()
-    return message_log_table(spark, paths.tables, "tracked").current().select(
-        "topic", "partition", "offset", "value")
+    return published(spark, paths.tables)
 
 
 def upsert_by_key(spark: SparkSession, base: str) -> DataFrame:

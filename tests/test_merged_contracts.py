@@ -126,7 +126,7 @@ def test_publish_and_limit(spark, world):
     numbered = {}
     for _, t, _, _, v in selected:
         numbered.setdefault("tracked_" + t.removeprefix("tweets_"), []).append(v)
-    got = {(r.topic, r.position): bytes(r.value) for r in merged.message_publish(spark, base).collect()}
+    got = {(r.topic, r.position): bytes(r.value) for r in S.message_publish(spark, base).collect()}
     assert got == {(t, i): v for t, vs in numbered.items() for i, v in enumerate(vs)}
     hits = {(r.project, r.term): (r.n_messages, r.n_posts)
             for r in tracking.track_term_hits(spark, base).collect()}

@@ -64,7 +64,7 @@ def test_restart_resumes_and_replay_changes_nothing(spark):
     # Replaying batch 0 by hand overwrites only its own files.
     msgs = spark.read.parquet(os.path.join(folder, "part-000.parquet"))
     posts = S.M.latest_posts(msgs).withColumn(S.ORDER, S.live_order())
-    replay = inp.scorer.score(posts, ("project", "tweet_id")).select(*scored.SCORED_COLUMNS, S.ORDER)
+    replay = inp.scorer.score(posts, ("project", "tweet_id"))
     table.write(replay, S.ONLINE_WRITER, 0)
     assert _rows(table.current(), scored.SCORED_COLUMNS) == before
     assert len(table.log().inputFiles()) == n_files
@@ -90,7 +90,7 @@ def test_stream_limit_holds_across_batches(spark):
     paths = S.StreamPaths.fresh(spark, "test-limit")
     terms = track_terms(inp.projects())
     S.start_publish_tracked(S.read_topic_files(spark, folder, 1), terms, paths, limit=2).awaitTermination()
-    out = S.message_log_table(spark, paths.tables, "tracked").current()
+    out = S.tracked_table(spark, paths.tables).current()
     assert out.count() == 2
 
 
@@ -208,8 +208,9 @@ def test_copies_in_later_batches_are_forwarded_once_and_do_not_count(spark, tmp_
     for limit, offsets in ((None, [1, 2, 3, 5]), (4, [1, 2, 3, 5]), (3, [1, 2, 3])):
         paths = S.StreamPaths.fresh(spark, "copies")
         S.start_publish_tracked(_one_file_each(spark, folder), terms, paths, limit).awaitTermination()
-        log = S.message_log_table(spark, paths.tables, "tracked").log()
-        assert sorted(r.offset for r in log.collect()) == offsets
+        log = S.tracked_table(spark, paths.tables).log().collect()
+        assert sorted(r.source_offset for r in log) == offsets
+        assert sorted((r.topic, r.offset) for r in log) == [("tracked_demo", i) for i in range(len(offsets))]
 
 
 def test_compacted_table_reads_the_same(spark):

@@ -148,12 +148,12 @@ def test_topic_batch_and_drift(spark):
 def test_batch_inserts_are_written_and_repeat_without_change(spark, tmp_path):
     from moodlake.plans import uploads
     from moodlake.plans.common import Inputs
-    from moodlake.sinks.keyed import FIRST, KeyedTable
+    from moodlake.sinks.collections import raw_offline_table
 
     inp, rows = Inputs(spark, odd_dir()), []
     for _ in range(2):
         accepted = uploads.insert_archived(inp, str(tmp_path)).where("reason is null").count()
-        table = KeyedTable(spark, str(tmp_path), "raw_offline", ["tweet_id"], FIRST)
-        rows.append(sorted((r.project, r.tweet_id, r.upload_id, r.record) for r in table.log().collect()))
+        table = raw_offline_table(spark, str(tmp_path))
+        rows.append(sorted((r.project, r.tweet_id, r._order.a, r._order.b) for r in table.log().collect()))
         assert len(rows[-1]) == accepted > 0
     assert rows[0] == rows[1]
