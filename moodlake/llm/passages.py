@@ -23,8 +23,14 @@ RUN = PARAGRAPH - SHINGLE + 1
 #: 994 of 1,000 cases; a longer passage has more paragraphs that can meet.
 BANDS, BAND_ROWS = 5, 2
 
-#: Members of a bucket that one task compares with each other or with as many more.
-BLOCK_ROWS = 2048
+#: Buckets that hold different passages are split by keys of more values.  Two
+#: paragraphs with a similarity of 0.8 share such a key in 991 of 1,000 cases.
+FINE_BANDS, FINE_ROWS = 12, 5
+
+#: Repeated keys (8 bytes each) that are sent to the texts; beyond that the keys are shuffled.
+MAX_BROADCAST_KEYS = 8_000_000
+#: Shingles whose fine keys are computed at a time.
+CHUNK = 1 << 20
 #: How many words off a repeated paragraph may be, nearest first.
 SHIFTS = (0, 1, -1, 2, -2)
 
@@ -42,17 +48,18 @@ def _sliding_minima(values: np.ndarray, run: int) -> np.ndarray:
     return ((np.minimum(packed[:-rest], packed[rest:]) if rest else packed) & _PLACE).astype(np.int64)
 
 
-def paragraph_keys(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def paragraph_keys(hashes: np.ndarray, bounds: np.ndarray, bands: int = BANDS, rows: int = BAND_ROWS
+                   ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each band: first paragraph, key and anchor of every run of paragraphs with one key.
 
-    A paragraph begins at each word.  Its key joins ``BAND_ROWS`` MinHash
-    values of its shingles; the anchor is where the first of these stands.
+    A paragraph begins at each word.  Its key joins ``rows`` MinHash values of
+    its shingles; the anchor is where the first of these stands.
     ``bounds`` says where texts begin; a run never goes on into the next text.
     """
-    for band in range(BANDS):
-        key, anchor = np.uint64(band), None
-        for row in range(BAND_ROWS):
-            seed = np.uint64(0xA0761D6478BD642F * (band * BAND_ROWS + row + 1) % (1 << 64))
+    for band in range(bands):
+        key, anchor = np.full(1, band, np.uint64), None
+        for row in range(rows):
+            seed = np.uint64(0xA0761D6478BD642F * (band * rows + row + 1) % (1 << 64))
             at = _sliding_minima(mix(hashes ^ seed), RUN)
             anchor = at if anchor is None else anchor
             key = mix(hashes[at] + key * np.uint64(0x9E3779B97F4A7C15))
@@ -62,21 +69,58 @@ def paragraph_keys(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.
         yield changed, key[changed], anchor[changed]
 
 
+def _own_keys(hashes: np.ndarray, bounds: np.ndarray, bands: int = BANDS, rows: int = BAND_ROWS
+              ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each band: key, text and place in it of all runs of paragraphs that lie in one text."""
+    if len(hashes) < RUN:
+        return
+    for first, key, anchor in paragraph_keys(hashes, bounds, bands, rows):
+        # Keys of paragraphs that reach into the next text are taken at the text's last own one.
+        text = np.searchsorted(bounds, anchor, "right") - 1
+        begins = np.searchsorted(bounds, first, "right") - 1
+        own = (text == begins) & (first + RUN <= bounds[begins + 1])
+        yield key[own], text[own], (anchor - bounds[text])[own]
+
+
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
-            hashes, bounds = word_shingles(block, SHINGLE)
-            if len(hashes) < RUN:
-                continue
-            for first, key, anchor in paragraph_keys(hashes, bounds):
-                # Keys of paragraphs that reach into the next text are taken at the text's last own one.
-                text = np.searchsorted(bounds, anchor, "right") - 1
-                begins = np.searchsorted(bounds, first, "right") - 1
-                own = (text == begins) & (first + RUN <= bounds[begins + 1])
-                text, key, anchor = text[own], key[own], anchor[own]
+            for key, text, at in _own_keys(*word_shingles(block, SHINGLE)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key.view(np.int64)), batch.column("doc").take(pa.array(block.first + text)),
-                     pa.array((anchor - bounds[text]).astype(np.int32))], names=["key", "doc", "at"])
+                     pa.array(at.astype(np.int32))], names=["key", "doc", "at"])
+
+
+def _fine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of more values for the paragraphs that contain one of the given places of a text."""
+    for batch in batches:
+        parts, rows, starts, size = [], [], [], 0
+
+        def keyed() -> Iterator[pa.RecordBatch]:
+            bounds = np.append(0, np.cumsum([len(p) for p in parts]))
+            row, start = np.array(rows), np.array(starts)
+            for key, part, at in _own_keys(np.concatenate(parts), bounds, FINE_BANDS, FINE_ROWS):
+                own = pa.array(row[part])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key.view(np.int64)), batch.column("doc").take(own), pa.array((at + start[part]).astype(np.int32)),
+                     batch.column("settled").take(own)], names=["key", "doc", "at", "settled"])
+
+        for i, (places, shingles) in enumerate(zip(batch.column("places"), batch.column("shingles"))):
+            at, x = places.values.to_numpy(), np.frombuffer(shingles.as_buffer(), np.uint64)
+            edges = np.zeros(len(x) + 2, np.int64)
+            np.add.at(edges, np.maximum(at - RUN + 1, 0), 1)
+            np.add.at(edges, np.minimum(at, len(x) - RUN) + 1, -1)
+            inside = np.flatnonzero(np.diff(np.append(0, np.cumsum(edges)) > 0)).reshape(-1, 2)
+            for low, high in inside.tolist():
+                parts.append(x[low:high + RUN - 1])
+                rows.append(i)
+                starts.append(low)
+                size += high - low + RUN
+            if size > CHUNK:
+                yield from keyed()
+                parts, rows, starts, size = [], [], [], 0
+        if parts:
+            yield from keyed()
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,85 +200,39 @@ def _verify(percent: int):
     return run
 
 
-def _joining(percent: int):
-    """Links between two blocks of a bucket's members, one for each that joins two groups of them.
+def _split(members: DataFrame, found: DataFrame, shingled: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """Pairs of places in buckets whose first document lacks the passage of some members.
 
-    Members that repeat the first document's passage are one group from the start.
+    Wording that very many documents share fills such buckets with different
+    passages around it.  Keys of more values tell these apart.  Each member
+    whose passage is still alone meets the first other one in its new bucket,
+    and the first of those that have company.
     """
-    enough = 2 * RUN * percent / (100 + percent)
-
-    def links(same: bool, first: np.ndarray, docs: np.ndarray, settled: np.ndarray, lead: np.ndarray,
-              around: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        n, width = len(docs), 2 * RUN - 1
-        # Places beyond a text's ends hold numbers that no other member has.
-        places = np.arange(n * width, dtype=np.uint32).reshape(n, width)
-        for i, own in enumerate(around):
-            places[i, RUN - 1 - lead[i]:][:len(own)] = own >> np.uint64(32)
-        # Where shingles repeat, similar paragraphs may have fewer of them in common.
-        least = np.where(_distinct(places) == width, enough, enough - SHINGLE)
-        group = np.where(settled, n, np.arange(n))
-        for i in np.flatnonzero(first).tolist():
-            others = np.flatnonzero((group != group[i]) & (docs != docs[i]) & (first if same else ~first))
-            others = others[others > i] if same else others
-            if not len(others):
-                continue
-            theirs, mine = places[others], places[i]
-            equal = theirs == mine
-            for shift in range(1, max(SHIFTS) + 1):
-                equal[:, shift:] |= theirs[:, shift:] == mine[:-shift]
-                equal[:, :-shift] |= theirs[:, :-shift] == mine[shift:]
-            wanted = np.minimum(least[others], least[i])
-            likely = np.flatnonzero(np.count_nonzero(equal, axis=1) >= wanted)
-            shared = np.cumsum(equal[likely], axis=1, dtype=np.int16)
-            shared[:, RUN:] -= shared[:, :-RUN].copy()
-            for j in others[likely[shared[:, RUN - 1:].max(axis=1, initial=0) >= wanted[likely]]].tolist():
-                shorter = min(lead[i], lead[j])
-                if group[i] != group[j] and shared_runs(around[i][lead[i] - shorter:], around[j][lead[j] - shorter:], percent):
-                    group[group == group[j]] = group[i]
-                    yield i, j
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, members in zip(batch.column("low").to_pylist(), batch.column("high").to_pylist(),
-                                          batch.column("members")):
-                block, doc, at, settled, lead, around = members.values.flatten()
-                found = np.array(list(links(
-                    low == high, block.to_numpy() == low, doc.dictionary_encode().indices.to_numpy(),
-                    settled.to_numpy(zero_copy_only=False), lead.to_numpy(),
-                    [np.frombuffer(v.as_buffer(), np.uint64) for v in around])), np.int64).reshape(-1, 2)
-                if len(found):
-                    i, j = pa.array(found[:, 0]), pa.array(found[:, 1])
-                    yield pa.RecordBatch.from_arrays([doc.take(i), at.take(i), doc.take(j), at.take(j)],
-                                                     names=["doc", "at", "from_doc", "from_at"])
-    return run
-
-
-def _unconnected(members: DataFrame, found: DataFrame, shingled: DataFrame, percent: int, scratch: Scratch
-                 ) -> DataFrame | None:
-    """Links among members of a bucket whose first document lacks the passage of some of them."""
     spans = found.select("doc", "from_doc", "shift", "first", "end")
     placed = scratch.keep(
         members.withColumn("shift", F.col("at") - F.col("from_at")).alias("m")
         .join(spans.alias("s"), F.expr("m.doc = s.doc and m.from_doc = s.from_doc and m.shift = s.shift"
                                        " and m.at >= s.first and m.at < s.end"), "left")
         .select("key", "m.doc", "at", F.col("s.doc").isNotNull().alias("settled")), "placed")
-    mixed = scratch.keep(placed.groupBy("key").agg(F.count("*").alias("n"), F.bool_and("settled").alias("all"),
-                                                   F.min("doc").alias("low"), F.max("doc").alias("high"))
-                         .where("not all and low != high").select("key", "n"), "mixed")
+    mixed = scratch.keep(placed.groupBy("key").agg(F.bool_and("settled").alias("all"), F.min("doc").alias("low"),
+                                                   F.max("doc").alias("high"))
+                         .where("not all and low != high").select("key"), "mixed")
     if mixed.isEmpty():
         return None
-    lead = F.least("at", F.lit(RUN - 1))
-    around = F.substring("shingles", 8 * (F.col("at") - lead) + 1, 8 * (lead + RUN))
-    wide = (placed.join(bounded_broadcast(mixed), "key").join(shingled, "doc")
-            .select("key", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"), "doc", "at", "settled",
-                    lead.alias("lead"), around.alias("around"))
-            .withColumn("block", F.pmod(F.xxhash64("doc", "at", "key"), "blocks")))
-    pairs = (wide.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .agg(F.collect_list(F.struct("block", "doc", "at", "settled", "lead", "around")).alias("members")))
+    places = (placed.join(bounded_broadcast(mixed), "key").groupBy("doc", "settled")
+              .agg(F.collect_set("at").alias("places")))
     kind = members.schema
-    return pairs.select("low", "high", "members").mapInArrow(
-        _joining(percent), T.StructType([kind[c] for c in ("doc", "at", "from_doc", "from_at")]))
+    keys = places.join(shingled, "doc").select("doc", "settled", "places", "shingles").mapInArrow(
+        _fine_keys, T.StructType([kind["key"], kind["doc"], kind["at"], T.StructField("settled", T.BooleanType())]))
+    keys = scratch.keep(keys, "fine")
+    place = F.struct("doc", "at")
+    firsts = (keys.groupBy("key").agg(F.min(F.when(F.col("settled"), place)).alias("settled_first"),
+                                      F.min(F.when(~F.col("settled"), place)).alias("first"),
+                                      F.min("doc").alias("low"), F.max("doc").alias("high"))
+              .where("first is not null and low != high").select("key", F.array("settled_first", "first").alias("firsts")))
+    return (keys.where(~F.col("settled")).join(firsts, "key").select("doc", "at", F.explode("firsts").alias("f"))
+            .where("f is not null and f.doc != doc")
+            .select("doc", "at", F.col("f.doc").alias("from_doc"), F.col("f.at").alias("from_at")))
 
 
 def _alignments(pairs: DataFrame) -> DataFrame:
@@ -245,6 +243,13 @@ def _alignments(pairs: DataFrame) -> DataFrame:
                     (F.col("end") - F.col("start")).alias("length")))
 
 
+def _new_alignments(more: DataFrame, done: DataFrame) -> DataFrame:
+    """Stretches of ``more`` that don't lie in one of ``done``."""
+    within = F.expr("m.doc = d.doc and m.from_doc = d.from_doc and m.start - m.from_start = d.start - d.from_start"
+                    " and m.start >= d.start and m.start + m.length <= d.start + d.length")
+    return more.alias("m").join(done.alias("d"), within, "left_anti")
+
+
 def _compared(aligned: DataFrame, shingled: DataFrame, percent: int) -> DataFrame:
     """All passages that the two documents of each alignment share there."""
     cut = lambda start: F.substring("shingles", 8 * F.col(start) + 1, 8 * F.col("length"))
@@ -269,8 +274,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     MinHash keys, which keeps these few.  In each bucket the other paragraphs
     are aligned with the first document's, and every part of an alignment
     counts in which the exact Jaccard similarity of two paragraphs is high
-    enough.  Paragraphs that the first document lacks are then compared with
-    the rest of their bucket, block by block.
+    enough.  Buckets with paragraphs that the first document lacks are split by
+    finer keys, and these paragraphs compared again in the new buckets.
     Overlapping finds are one passage; linked passages form components, of
     which the first document keeps its copy.  Equal texts are compared once.
     """
@@ -287,11 +292,15 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     keys = distinct.mapInArrow(_keys, T.StructType([T.StructField("key", T.LongType()), kind,
                                                     T.StructField("at", T.IntegerType())]))
-    buckets = scratch.keep(keys.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("least"), F.max("doc").alias("most"))
-                           .where("least.doc != most").select("key", "least"), "buckets")
-    members = scratch.keep(keys.join(buckets, "key").where("doc != least.doc").select(
+    # Most keys occur once.  They are counted alone first, and only places of repeated ones are shuffled.
+    repeated = scratch.keep(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated")
+    places = scratch.keep(keys.join(bounded_broadcast(repeated, MAX_BROADCAST_KEYS), "key"), "places")
+    buckets = (places.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("least"), F.max("doc").alias("most"))
+               .where("least.doc != most").select("key", "least"))
+    members = scratch.keep(places.join(buckets, "key").where("doc != least.doc").select(
         "key", "doc", "at", F.col("least.doc").alias("from_doc"), F.col("least.at").alias("from_at")), "members")
-    scratch.drop("buckets")
+    scratch.drop("repeated")
+    scratch.drop("places")
     aligned = scratch.keep(_alignments(members), "aligned")
 
     needed = bounded_broadcast(scratch.keep(
@@ -299,10 +308,11 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shingled = scratch.keep(distinct.join(needed, "doc", "left_semi").mapInArrow(
         _shingled, T.StructType([kind, T.StructField("shingles", T.BinaryType())])), "shingled")
     found = scratch.keep(_compared(aligned, shingled, percent), "found")
-    more = _unconnected(members, found, shingled, percent, scratch)
+    more = _split(members, found, shingled, scratch)
     if more is not None:
-        found = found.union(scratch.keep(_compared(scratch.keep(_alignments(more), "more"), shingled, percent), "found-more"))
-    for name in ("members", "placed", "shingled"):
+        more = scratch.keep(_new_alignments(_alignments(more), aligned), "more")
+        found = found.union(scratch.keep(_compared(more, shingled, percent), "found-more"))
+    for name in ("members", "placed", "fine", "shingled"):
         scratch.drop(name)
 
     ends = found.select("doc", "first", "end").union(found.select("from_doc", "from_first", "from_end")).distinct()

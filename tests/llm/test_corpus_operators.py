@@ -338,8 +338,7 @@ def test_paragraphs_with_a_changed_word_share_a_key():
     assert met >= 985
 
 
-def test_passages_that_a_buckets_first_document_lacks_are_found(make, monkeypatch):
-    monkeypatch.setattr(passages, "BLOCK_ROWS", 50)
+def test_passages_that_a_buckets_first_document_lacks_are_found(make):
     line = prose(61, 44)  # too short for a passage, but most keys of the passages lie in it
     texts = [f"{prose(100 + k, 60)} a{k} {line} b{k} {prose(200 + k, 60)}" for k in range(4)]
     for k in range(60):
