@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ FINE_BANDS, FINE_ROWS = 12, 5
 
 #: Repeated keys (8 bytes each) that are sent to the texts; beyond that the keys are shuffled.
 MAX_BROADCAST_KEYS = 8_000_000
+#: Members from which on a bucket is common; there is at most one such bucket for as many keys.
+COMMON = 5_000
 #: Shingles whose fine keys are computed at a time.
 CHUNK = 1 << 20
 #: How many words off a repeated paragraph may be, nearest first.
@@ -106,7 +109,7 @@ def _fine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      batch.column("settled").take(own)], names=["key", "doc", "at", "settled"])
 
         for i, (places, shingles) in enumerate(zip(batch.column("places"), batch.column("shingles"))):
-            at, x = places.values.to_numpy(), np.frombuffer(shingles.as_buffer(), np.uint64)
+            at, x = places.values.to_numpy(), np.frombuffer(shingles.as_buffer(), np.uint32).astype(np.uint64)
             edges = np.zeros(len(x) + 2, np.int64)
             np.add.at(edges, np.maximum(at - RUN + 1, 0), 1)
             np.add.at(edges, np.minimum(at, len(x) - RUN) + 1, -1)
@@ -124,10 +127,12 @@ def _fine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Half of each shingle's hash, which is enough to compare two texts."""
     for batch in batches:
         for block in blocks(batch.column("text")):
             hashes, bounds = word_shingles(block, SHINGLE)
-            rows = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            halves = (hashes >> np.uint64(32)).astype(np.uint32)
+            rows = [halves[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc").slice(block.first, len(rows)),
                                               pa.array(rows, pa.binary())], names=["doc", "shingles"])
 
@@ -138,48 +143,81 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
 
 
-def _similar(x: np.ndarray, y: np.ndarray, at: np.ndarray, percent: int) -> bool:
-    """Whether a paragraph of ``x`` that begins at one of ``at`` has the similarity with one of ``y`` near it."""
-    mine, theirs = (np.lib.stride_tricks.sliding_window_view(v, RUN) for v in (x, y))
-    for k in range(0, len(at), 256):
-        own = mine[at[k:k + 256]]
-        n_own = _distinct(own)
-        for shift in SHIFTS:
-            other = theirs[np.clip(at[k:k + 256] + shift, 0, len(theirs) - 1)]
-            either = _distinct(np.concatenate([own, other], axis=1))
-            if (100 * (n_own + _distinct(other) - either) >= percent * either).any():
-                return True
-    return False
-
-
-def shared_runs(x: np.ndarray, y: np.ndarray, percent: int) -> list[tuple[int, int, int, int]]:
-    """All parts of ``x`` that ``y`` repeats at about the same place.
-
-    Each has its first shingle and end in ``x`` and in ``y``.  A part is a
-    run of paragraphs that share most of their shingles with ``y``, at most
-    two words off, and of which one has a similarity of ``percent`` or more.
-    It begins and ends with a shared shingle.
+class _Sides(NamedTuple):
+    """Shingles of pairs of stretches, each pair in a part of its own of two long arrays."""
+    x: np.ndarray
+    y: np.ndarray
+    starts: np.ndarray
+    n_x: np.ndarray
+    n_y: np.ndarray
+
+
+def _laid_out(x: list[np.ndarray], y: list[np.ndarray]) -> _Sides:
+    """Gaps between the parts hold numbers that differ on both sides, so nothing is equal across parts."""
+    n_x, n_y = (np.array([len(v) for v in side]) for side in (x, y))
+    starts = max(SHIFTS) + np.append(0, np.cumsum(np.maximum(n_x, n_y) + RUN + max(SHIFTS)))
+    sides = [np.full(starts[-1] + RUN, gap, x[0].dtype) for gap in (0, 1)]
+    for side, parts in zip(sides, (x, y)):
+        for start, part in zip(starts.tolist(), parts):
+            side[start:start + len(part)] = part
+    return _Sides(*sides, starts[:-1], n_x, n_y)
+
+
+def _similar(sides: _Sides, pair: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the paragraph of ``x`` at each place has the similarity with one of ``y`` near it."""
+    inside, last = np.arange(RUN), (sides.starts + sides.n_y - RUN)[pair]
+    own = sides.x[at[:, None] + inside]
+    n_own, similar = _distinct(own), np.zeros(len(at), bool)
+    for shift in SHIFTS:
+        left = np.flatnonzero(~similar)
+        other = sides.y[np.clip(at + shift, sides.starts[pair], last)[left, None] + inside]
+        either = _distinct(np.concatenate([own[left], other], axis=1))
+        similar[left] = 100 * (n_own[left] + _distinct(other) - either) >= percent * either
+    return similar
+
+
+def shared_runs(x: list[np.ndarray], y: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All parts of each stretch in ``x`` that its partner in ``y`` repeats at about the same place.
+
+    Returns for each part the pair's number, and its first shingle and end in
+    ``x`` and in ``y``.  A part is a run of paragraphs that share most of
+    their shingles with ``y``, at most two words off, and of which one has a
+    similarity of ``percent`` or more.  It begins and ends with a shared
+    shingle.
     """
-    if len(x) < RUN or len(y) < RUN:
-        return []
-    off = np.full(len(x), len(x) + len(y))  # how far off the shingle is in y
+    sides, reach = _laid_out(x, y), max(SHIFTS)
+    size, none = len(sides.x), reach + 1
+    off = np.full(size, none, np.int8)  # how far off the shingle is in y
     for shift in reversed(SHIFTS):
-        low, high = max(0, -shift), min(len(x), len(y) - shift)
-        part = off[low:high]
-        part[x[low:high] == y[low + shift:high + shift]] = shift
-    equal = np.abs(off) <= max(SHIFTS)
-    same = np.append(0, np.cumsum(equal))
+        equal = sides.x[reach:size - reach] == sides.y[reach + shift:size - reach + shift]
+        off[reach:size - reach][equal] = shift
+    equal = np.flatnonzero(off != none)
+    same = np.append(0, np.cumsum(off != none, dtype=np.int32))
     shared = same[RUN:] - same[:-RUN]
-    enough = shared >= 2 * RUN * percent / (100 + percent) - SHINGLE
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], enough, [False]]))).reshape(-1, 2)
-    found = []
-    for low, high in edges.tolist():
-        likest_first = low + np.argsort(-shared[low:high], kind="stable")
-        if _similar(x, y, likest_first[:1], percent) or _similar(x, y, likest_first[1:], percent):
-            inner = low + np.flatnonzero(equal[low:high + RUN - 1])
-            first, last = int(inner[0]), int(inner[-1])
-            found.append((first, last + 1, first + int(off[first]), last + 1 + int(off[last])))
-    return found
+    whole = np.zeros(size + 1, np.int32)
+    long = (sides.n_x >= RUN) & (sides.n_y >= RUN)
+    np.add.at(whole, sides.starts[long], 1)
+    np.add.at(whole, (sides.starts + sides.n_x - RUN + 1)[long], -1)
+    enough = (np.cumsum(whole)[:len(shared)] > 0) & (shared >= 2 * RUN * percent / (100 + percent) - SHINGLE)
+    low, high = np.flatnonzero(np.diff(np.concatenate([[False], enough, [False]]))).reshape(-1, 2).T
+    if not len(low):
+        return np.zeros(0, np.int64), np.zeros((0, 4), np.int64)
+    pair = np.searchsorted(sides.starts, low, "right") - 1
+    # The likest paragraph of each run decides most cases.
+    ranked = np.append(shared.astype(np.int64) * size - np.arange(len(shared)), 0)
+    best = np.maximum.reduceat(ranked, np.column_stack([low, high]).ravel())[::2]
+    similar = _similar(sides, pair, -best % size, percent)
+    for run in np.flatnonzero(~similar).tolist():
+        for start in range(low[run], high[run], 256):
+            at = np.arange(start, min(start + 256, high[run]))
+            if _similar(sides, np.full(len(at), pair[run]), at, percent).any():
+                similar[run] = True
+                break
+    low, high, pair = low[similar], high[similar], pair[similar]
+    first = equal[np.searchsorted(equal, low)]
+    last = equal[np.searchsorted(equal, high + RUN - 1) - 1]
+    ends = np.column_stack([first, last + 1, first + off[first], last + 1 + off[last]])
+    return pair, ends - sides.starts[pair, None]
 
 
 _FOUND = ("first", "end", "from_first", "from_end")
@@ -188,15 +226,17 @@ _FOUND = ("first", "end", "from_first", "from_end")
 def _verify(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared_runs(*(np.frombuffer(v.as_buffer(), np.uint64) for v in pair), percent)
-                     for pair in zip(batch.column("x"), batch.column("y"))]
-            row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            spans = np.array([s for f in found for s in f], np.int32).reshape(-1, 4)
-            starts = [batch.column(c).to_numpy()[row] for c in ("start", "from_start")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(row)) for c in ("doc", "from_doc")),
-                 *(pa.array((spans[:, k] + starts[k // 2]).astype(np.int32)) for k in range(4)),
-                 pa.array((starts[0] - starts[1]).astype(np.int32))], names=["doc", "from_doc", *_FOUND, "shift"])
+            x, y = ([np.frombuffer(v.as_buffer(), np.uint32) for v in batch.column(c)] for c in ("x", "y"))
+            parts = np.cumsum([len(v) for v in x]) // CHUNK
+            for part in np.unique(parts):
+                low, high = np.searchsorted(parts, [part, part + 1])
+                row, spans = shared_runs(x[low:high], y[low:high], percent)
+                row = row + low
+                starts = [batch.column(c).to_numpy()[row] for c in ("start", "from_start")]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(row)) for c in ("doc", "from_doc")),
+                     *(pa.array((spans[:, k] + starts[k // 2]).astype(np.int32)) for k in range(4)),
+                     pa.array((starts[0] - starts[1]).astype(np.int32))], names=["doc", "from_doc", *_FOUND, "shift"])
     return run
 
 
@@ -252,7 +292,7 @@ def _new_alignments(more: DataFrame, done: DataFrame) -> DataFrame:
 
 def _compared(aligned: DataFrame, shingled: DataFrame, percent: int) -> DataFrame:
     """All passages that the two documents of each alignment share there."""
-    cut = lambda start: F.substring("shingles", 8 * F.col(start) + 1, 8 * F.col("length"))
+    cut = lambda start: F.substring("shingles", 4 * F.col(start) + 1, 4 * F.col("length"))
     sides = (aligned.join(shingled, "doc").select(*aligned.columns, cut("start").alias("x"))
              .join(shingled.withColumnRenamed("doc", "from_doc"), "from_doc")
              .select("doc", "from_doc", "start", "from_start", "x", cut("from_start").alias("y")))
@@ -283,8 +323,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     scratch = Scratch(spark, "passages")
     docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).where("doc is not null and text is not null")
     kind = docs.schema["doc"]
-    digests = scratch.keep(docs.select("doc", F.sha2(F.col("text").cast("binary"), 256).alias("digest"),
-                                       F.regexp_count("text", F.lit(r"[^ \t-\r]+")).alias("n_words")), "digests")
+    digests = scratch.keep(docs.select("doc", F.sha2(F.col("text").cast("binary"), 256).alias("digest")), "digests")
     first = digests.groupBy("digest").agg(F.min("doc").alias("first"))
     copies = scratch.keep(digests.join(first, "digest").where("doc != first").select("doc", "first").distinct(), "copies")
     # Up to a few million keys go to the texts; only beyond that are texts shuffled.
@@ -295,12 +334,16 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Most keys occur once.  They are counted alone first, and only places of repeated ones are shuffled.
     repeated = scratch.keep(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated")
     places = scratch.keep(keys.join(bounded_broadcast(repeated, MAX_BROADCAST_KEYS), "key"), "places")
-    buckets = (places.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("least"), F.max("doc").alias("most"))
-               .where("least.doc != most").select("key", "least"))
-    members = scratch.keep(places.join(buckets, "key").where("doc != least.doc").select(
+    buckets = scratch.keep(places.groupBy("key").agg(F.min(F.struct("doc", "at")).alias("least"), F.max("doc").alias("most"),
+                                                     F.count("*").alias("n"))
+                           .where("least.doc != most").select("key", "least", "n"), "buckets")
+    # Very common keys, which are few, meet their buckets without a shuffle.
+    common, rare = F.broadcast(buckets.where(F.col("n") > COMMON)), buckets.where(F.col("n") <= COMMON)
+    met = places.join(common, "key").union(places.join(common, "key", "left_anti").join(rare, "key"))
+    members = scratch.keep(met.where("doc != least.doc").select(
         "key", "doc", "at", F.col("least.doc").alias("from_doc"), F.col("least.at").alias("from_at")), "members")
-    scratch.drop("repeated")
-    scratch.drop("places")
+    for name in ("repeated", "places", "buckets"):
+        scratch.drop(name)
     aligned = scratch.keep(_alignments(members), "aligned")
 
     needed = bounded_broadcast(scratch.keep(
@@ -332,9 +375,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                         (F.col("node") != F.col("component")).alias("removed")), ["doc", "begin"])
                 .select("doc", F.col("begin").alias("first_word"), (F.col("end") - F.col("begin") + SHINGLE - 1).alias("n_words"),
                         "kept_in", "removed"))
-    long = (digests.where(F.col("n_words") >= PARAGRAPH)
-            .join(copies.select("doc").union(copies.select("first")).distinct(), "doc", "left_semi")
-            .groupBy("doc").agg(F.max("n_words").alias("n_words")))
+    copied = bounded_broadcast(scratch.keep(copies.select("doc").union(copies.select("first")).distinct(), "copied"))
+    long = (docs.join(copied, "doc", "left_semi")
+            .groupBy("doc").agg(F.max(F.regexp_count("text", F.lit(r"[^ \t-\r]+"))).alias("n_words"))
+            .where(F.col("n_words") >= PARAGRAPH))
     whole = long.join(copies, "doc", "left").select(
         "doc", F.lit(0).alias("first_word"), "n_words", F.coalesce("first", "doc").alias("kept_in"),
         F.col("first").isNotNull().alias("removed"))
