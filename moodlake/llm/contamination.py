@@ -58,6 +58,7 @@ class Items(NamedTuple):
     weights: dict[int, float]
     common: float
     windows: dict[int, Index]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted hashes of whole items, items
 
 
 def _part(prints: np.ndarray, part: int) -> np.ndarray:
@@ -65,13 +66,13 @@ def _part(prints: np.ndarray, part: int) -> np.ndarray:
 
 
 def build_items(keys: list, texts: list[str]) -> Items:
-    """The search structure of benchmark items; those under 8 words are left out."""
+    """The search structure of benchmark items; those under 8 words are looked for as a whole."""
     hashes = []
     for block in blocks(pa.array(texts, pa.string())):
         words = find_words(block)
         found = hash_ranges(block.data, words.starts, words.ends)
         hashes += np.split(found, words.bounds[1:-1])
-    kept = [i for i, h in enumerate(hashes) if len(h) >= SIZES[0]]
+    kept = [i for i, h in enumerate(hashes) if len(h)]
     hashes = [hashes[i] for i in kept]
     own = [np.unique(shingles(h, np.array([0, len(h)]), SHINGLE)[0]) for h in hashes]
     seen: dict[int, int] = {}
@@ -81,7 +82,11 @@ def build_items(keys: list, texts: list[str]) -> Items:
     # Wording that many items share says little about any of them.
     weights = {x: 1 + log(len(own) / n) for x, n in seen.items()}
     rows: dict[int, list] = {}
+    whole: dict[int, list] = {}
     for i, h in enumerate(hashes):
+        if len(h) < SIZES[0]:
+            whole.setdefault(len(h), []).append((shingles(h, np.array([0, len(h)]), len(h))[0][0], i))
+            continue
         size = SIZES[len(h) >= LONG_ITEM]
         prints = dict(fingerprints(h))[size]
         last = len(prints) - 1
@@ -94,7 +99,9 @@ def build_items(keys: list, texts: list[str]) -> Items:
                               np.array([np.argsort(p, kind="stable") for p in parts]),
                               np.array([np.append(0, np.cumsum(np.bincount(p, minlength=1 << 16))) for p in parts]))
     return Items([keys[i] for i in kept], own, np.array([len(h) for h in hashes], np.int64), weights,
-                 1 + log(max(len(own), 1)), windows)
+                 1 + log(max(len(own), 1)), windows,
+                 {n: (np.array([h for h, _ in sorted(found)], np.uint64), np.array([i for _, i in sorted(found)]))
+                  for n, found in whole.items()})
 
 
 def _within_radius(prints: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
@@ -170,6 +177,14 @@ def _searcher(items: Items, similarity: float):
                         like, first, end = _verified(hashes, low, high, start, item, items, similarity)
                         if like >= similarity:
                             found.setdefault((text, item), set()).add((first, end, like))
+                for size, (wanted, numbers) in items.short.items():
+                    own, bounds = shingles(hashes, words.bounds, size)
+                    first, last = (np.searchsorted(wanted, own, side) for side in ("left", "right"))
+                    for at in np.flatnonzero(last > first).tolist():
+                        text = int(np.searchsorted(bounds, at, "right")) - 1
+                        start = at - int(bounds[text])
+                        for item in numbers[first[at]:last[at]].tolist():
+                            found.setdefault((text, item), set()).add((start, start + size, 1.0))
                 for (text, item), places in found.items():
                     # Windows a word or two off find the same passage.
                     kept: list[tuple[int, int]] = []
@@ -191,8 +206,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     It lists the places where a document holds a benchmark item with a
     weighted shingle similarity of ``similarity`` or more: ``item``, ``first``
     word, ``end`` and ``similarity``.  Words are runs of anything but ASCII
-    white space, in lower case.  Null texts hold nothing; items that are null
-    or have under 8 words are too short to tell and match nothing.
+    white space, in lower case.  Null texts hold nothing, and items without
+    words match nothing.  Items under 8 words match only word for word.
 
     The items are sent to all tasks, at most ``ITEMS_PER_PASS`` at a time; a
     larger benchmark takes more passes over the documents.

@@ -140,15 +140,37 @@ def _linker(cosine: float, least: int):
     return run
 
 
+def _linked(vectors: DataFrame, dimension: int, cosine: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """For vectors of one length: ``id, first, n`` (its node's smallest id and links), and links of nodes."""
+    schema = T.StructType([vectors.schema["id"], *T.StructType.fromDDL("place double, steps binary, unit binary")])
+    placed = scratch.keep(vectors.mapInArrow(_projector(dimension, cosine), schema)
+                          .withColumn("node", F.unhex(F.sha2("unit", 256))), f"placed-{dimension}")
+    nodes = scratch.keep(placed.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
+                                                    *(F.first(c).alias(c) for c in ("place", "steps", "unit"))), f"nodes-{dimension}")
+    n_blocks = -(-nodes.count() // BLOCK_ROWS)
+    edges = nodes.approxQuantile("place", [k / n_blocks for k in range(1, n_blocks)], 0.1 / n_blocks) \
+        if n_blocks > 1 else []
+    dealt = nodes.mapInArrow(_dealer(np.unique(edges), FIRST_WINDOW * _spread(dimension, cosine)), T.StructType([
+        *T.StructType.fromDDL("low long, high long, block long, node binary, copies long, steps binary, unit binary")]))
+    found = scratch.keep(dealt.groupBy("low", "high").applyInPandas(
+        _linker(cosine, least_collisions()), "node binary, n long, root binary"), f"found-{dimension}")
+    linked = nodes.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").select(
+        "node", "first", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
+    members = scratch.keep(placed.select("id", "node").join(linked, "node").select("id", "first", "n"), f"members-{dimension}")
+    first = nodes.select("node", "first")
+    return members, (found.select("node", "root").distinct().join(first, "node")
+                     .join(first.toDF("root", "other"), "root").select("first", "other"))
+
+
 def linked_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
                       cosine: float = 0.95) -> DataFrame:
     """Links vectors whose cosine, in double precision, is ``cosine`` or more.
 
     Returns a row for each input row: ``key``, ``n_links`` (other vectors it
     links with), ``component_id`` (the smallest key reachable) and ``kept``.
-    Vectors that are null or zero, hold null or non-finite components, differ
-    in length from the most common length, or have a null key link with
-    nothing.  Rows that repeat a key share the links of all of them.
+    Vectors that are null or zero, hold null or non-finite components, or have
+    a null key link with nothing.  Vectors of each length are searched on
+    their own.  Rows that repeat a key share the links of all of them.
 
     Equal vectors are one node, so copies cost nothing more.  Nodes are
     sorted by one random projection and cut into blocks, and a block
@@ -161,29 +183,14 @@ def linked_embeddings(vectors: DataFrame, key: str = "vec_id", vector: str = "em
     spark = vectors.sparkSession
     scratch = Scratch(spark, "embeddings")
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
-    full = rows.where("id is not null and vector is not null and not exists(vector, x -> x is null)")
-    common = full.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimension = common["size"] if common and common["size"] else 1
-    schema = T.StructType([rows.schema["id"], *T.StructType.fromDDL("place double, steps binary, unit binary")])
-    placed = scratch.keep(full.where(F.size("vector") == dimension)
-                          .mapInArrow(_projector(dimension, cosine), schema)
-                          .withColumn("node", F.unhex(F.sha2("unit", 256))), "placed")
-    nodes = scratch.keep(placed.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies"),
-                                                    *(F.first(c).alias(c) for c in ("place", "steps", "unit"))), "nodes")
-    n_blocks = -(-nodes.count() // BLOCK_ROWS)
-    edges = nodes.approxQuantile("place", [k / n_blocks for k in range(1, n_blocks)], 0.1 / n_blocks) \
-        if n_blocks > 1 else []
-    dealt = nodes.mapInArrow(_dealer(np.unique(edges), FIRST_WINDOW * _spread(dimension, cosine)), T.StructType([
-        *T.StructType.fromDDL("low long, high long, block long, node binary, copies long, steps binary, unit binary")]))
-    found = scratch.keep(dealt.groupBy("low", "high").applyInPandas(
-        _linker(cosine, least_collisions()), "node binary, n long, root binary"), "found")
-    linked = nodes.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").select(
-        "node", "first", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
-    members = scratch.keep(placed.select("id", "node").join(linked, "node").select("id", "first", "n"), "members")
+    full = rows.where("id is not null and vector is not null and size(vector) > 0"
+                      " and not exists(vector, x -> x is null)")
+    members, links = None, None
+    for size, in full.select(F.size("vector")).distinct().collect() or [(1,)]:
+        own, found = _linked(full.where(F.size("vector") == size), size, cosine, scratch)
+        members = own if members is None else members.union(own)
+        links = found if links is None else links.union(found)
     counts = members.groupBy("id").agg(F.sum("n").alias("n_links"))
-    first = nodes.select("node", "first")
-    links = (found.select("node", "root").distinct().join(first, "node")
-             .join(first.toDF("root", "other"), "root").select("first", "other"))
     components = connected_components(links.union(members.select("id", "first")), scratch).withColumnRenamed("node", "id")
     return (rows.select("id").join(counts, "id", "left").join(components, "id", "left")
             .select(F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

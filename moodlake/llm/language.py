@@ -120,14 +120,15 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, switch: float = SWITCH) ->
     lengths = np.diff(bounds)
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = bounds[:-1][order], lengths[order]
-    labels = np.zeros(len(scores), np.uint8)
+    kind = np.min_scalar_type(scores.shape[1])
+    labels = np.zeros(len(scores), kind)
     steps = int(lengths[0]) if len(lengths) else 0
     if not steps:
         return labels
     active = np.searchsorted(-lengths, -np.arange(steps), "left")  # texts longer than each step
-    came = np.zeros(scores.shape, np.uint8)
+    came = np.zeros(scores.shape, kind)
     total = np.zeros((len(lengths), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    own = np.arange(scores.shape[1], dtype=kind)
     for step, n in enumerate(active.tolist()):
         at, now = starts[:n] + step, total[:n]
         if step:

@@ -246,7 +246,7 @@ def test_license_templates(make):
     assert found[0] == [(1, 9, "apache-2.0", False)] and found[1][0][2] == "apache-2.0" and found[2] == []
     assert found[3] == [(0, 8, "copyright", False), (5, 8, "reserved", True)]
     assert found[4] == [(0, 2, "cc-by", True), (2, 4, "cc-by", True)]
-    assert not any(found[k] for k in range(5, len(texts)))
+    assert {k for k in range(5, len(texts)) if found[k]} == {6}  # the short item, word for word
 
 
 def test_benchmark_passages(make, spark):
@@ -260,7 +260,7 @@ def test_benchmark_passages(make, spark):
              for r in contamination.find_benchmark_passages(make(texts), benchmark).collect()}
     assert [found[k] for k in range(4)] == [[(k, 50, 50 + n)] for k, n in enumerate((8, 15, 40, 90))]
     assert [p[0] for p in found[4]] == [2]
-    assert not any(found[k] for k in range(5, len(texts)))
+    assert {k for k in range(5, len(texts)) if found[k]} == {6}  # the short item, word for word
 
 
 def test_edited_copies_of_benchmark_items_are_found():
@@ -348,6 +348,28 @@ def test_passages_that_a_buckets_first_document_lacks_are_found(make):
     assert found == {4 + k: 4 + k // 2 * 2 for k in range(120)}
 
 
+def test_short_benchmark_items_match_word_for_word(make, spark):
+    benchmark = spark.createDataFrame([(1, "Two words"), (2, "one two three four five"), (3, None), (4, " ")],
+                                      "item_id long, text string")
+    texts = ["say two WORDS twice: two words", "two", "zero one two three four five six", "one two three five four", None]
+    found = {r.doc_id: sorted((p.item, p.first, p.end) for p in r.benchmark_passages)
+             for r in contamination.find_benchmark_passages(make(texts), benchmark).collect()}
+    assert found == {0: [(1, 1, 3), (1, 4, 6)], 1: [], 2: [(2, 1, 6)], 3: [], 4: []}
+
+
+def test_embeddings_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0, 3.0]), (3, [2.0, 4.0]), (4, [1.0, 2.0, 3.1]), (5, []), (6, []), (7, [1.0] * 3)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.linked_embeddings(frame).collect()}
+    assert found == {1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (1, 2), 5: (0, 5), 6: (0, 6), 7: (0, 7)}
+
+
+def test_labels_of_more_than_256_languages():
+    scores = np.full((3, 300), -50.0, np.float32)
+    scores[:, 299] = 0
+    assert language.best_path(scores, np.array([0, 3])).tolist() == [299] * 3
+
+
 def test_word_hashes_do_not_depend_on_their_place():
     from moodlake.llm.wordarrays import blocks, find_words, hash_ranges
     block = next(blocks(pa.array(["Ab cd", None, "cd  ab é", "é"])))
