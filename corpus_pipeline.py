@@ -7,7 +7,9 @@ executor never sends the pipeline back to its start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.llm.contamination import find_benchmark_passages
@@ -26,16 +28,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near duplicates, and one row for each id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    order = Window.partitionBy("doc_id").orderBy("text", *(c for c in docs.columns if c not in ("doc_id", "text")))
-    one = (kept.join(repeated, "doc_id", "left_semi").withColumn("_place", F.row_number().over(order))
-           .where("_place = 1"))
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(one.select(docs.columns))
+    """Keeps the first document of every group of near duplicates.
+
+    Every row counts as a document of its own, also if its id is null or repeated.
+    """
+    row = next(name for name in (f"row{i}" for i in count()) if name not in map(str.lower, docs.columns))
+    # Written once, so that every later read gives a row the same number.
+    rows = Scratch(spark, "rows").keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    copies = near_duplicates(rows, key=row).where("not kept").select(row)
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

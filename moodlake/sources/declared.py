@@ -68,12 +68,14 @@ def declared_records(files: DataFrame, xml_row_tag: str = XML_ROW_TAG) -> DataFr
     XML files hold one ``xml_row_tag`` element per record, without attributes,
     with a text element per field.  A record that can't be parsed has a null
     ``record`` and its text, up to the next one, in ``raw``.  A null file type
-    means CSV; files of other types raise no rows.
+    means CSV; a file of another type is one such row, with its whole text.
     """
     kind = F.upper(F.coalesce("file_type", F.lit("CSV")))
+    unread = files.where(~kind.isin("CSV", "JSON", "XML")).select(
+        *FILE_COLUMNS, F.lit(None).cast("map<string, string>").alias("record"), F.col("body").alias("raw"))
     return (_csv_records(files.where(kind == "CSV"))
             .union(_json_records(files.where(kind == "JSON")))
-            .union(_xml_records(files.where(kind == "XML"), xml_row_tag)))
+            .union(_xml_records(files.where(kind == "XML"), xml_row_tag)).union(unread))
 
 
 def read_declared(spark: SparkSession, uri: str, project: str, file_type: str | None) -> DataFrame:
