@@ -18,6 +18,8 @@ UNKNOWN = "und"
 CELLS = 1 << 16
 #: Log-likelihood that a change of language between two words costs.
 SWITCH = 12.0
+#: Texts whose words are scored together, which bounds a worker's memory.
+ROWS_AT_A_TIME = 3000
 #: Least share of a language's words in a script for it to be a candidate there.
 SCRIPT_SHARE = 0.01
 
@@ -156,7 +158,7 @@ def _labeller(model: LanguageModel, switch: float):
     names = pa.array([*model.languages, UNKNOWN])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_A_TIME) for whole in batches for at in range(0, len(whole), ROWS_AT_A_TIME)):
             text = batch.column("text")
             scores, sizes, counts, plain = [], [], [], []
             for block in blocks(text):
