@@ -1,9 +1,12 @@
 """Command-line runner: ``python -m moodlake JOB TABLES_DIR OUTPUT_DIR``.
 
 Runs one batch job over a folder of input tables and writes its result as
-Parquet.  ``python -m moodlake --list`` prints the job names.  Streaming
-jobs are started from Python (see ``moodlake.streaming``), since they need
-a source and a checkpoint of their own.
+Parquet.  ``python -m moodlake --list`` prints the job names.
+
+A stream is started in the same way: ``python -m moodlake publish_tracked
+TABLES_DIR COLLECTIONS_DIR --project demo``.  It writes the collections below
+COLLECTIONS_DIR, goes on where it stopped when it is started again, and reads
+Kafka in place of the messages table with ``--brokers``.
 """
 
 from __future__ import annotations
@@ -12,7 +15,10 @@ import argparse
 import sys
 
 from moodlake.plans import documents, lexicon, live, merged, scored, store, topics, tracking, uploads
+from moodlake.plans.common import Inputs
 from moodlake.streaming import live as live_streams
+from moodlake.streaming.jobs import JOBS as STREAMS
+from moodlake.streaming.jobs import Workspace, run_jobs
 
 JOBS = {
     "english_document_emotions": documents.english_document_emotions,
@@ -83,17 +89,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="folder to write the result to, as Parquet")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser.add_argument("--project", action="append", help="run a stream for this project only; may be repeated")
+    parser.add_argument("--brokers", help="Kafka servers that a stream reads messages from")
     parser.add_argument("--master", default=None, help="Spark master; the deployment's by default")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted({*JOBS, *STREAMS})))
         return 0
-    if not (args.job and args.tables and args.output) or args.job not in JOBS:
+    if not (args.job and args.tables and args.output) or args.job not in {*JOBS, *STREAMS}:
         parser.print_usage(sys.stderr)
         return 2
     from moodlake.session import build_session
 
     spark = build_session(args.master, app=f"moodlake-{args.job}")
+    if args.job in STREAMS:
+        work = Workspace(Inputs(spark, args.tables), args.output, args.brokers)
+        run_jobs(work, {args.job: sorted(args.project) if args.project else None})
+        for project, _, error in work.failures:
+            print(f"{project}: {error}", file=sys.stderr)
+        return 1 if work.failures else 0
     JOBS[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     return 0
 
