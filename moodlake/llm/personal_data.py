@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +32,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
+_NUMBER = re.compile(r"[0-9 ().+-]+")
 _TOKEN = re.compile(r"[^\s]+")
 _CLUES = byte_table(lambda b: 0x30 <= b <= 0x39 or b == 0x40)
 
 #: Passes of messages between tokens, and the belief from which a token counts.
 ROUNDS, BELIEF = 12, 0.9
+#: How repeated tokens resemble one another, each with the odds, before any text is seen, that this is not by chance.
+REPEATS = {"number": 100.0, "handle": 100.0, "word": 1.0}
+#: The most that a token's shape can speak against a label, and a neighbour for or against one.
+SHAPE_WEIGHT, CHAIN_WEIGHT = 2.0, 1.0
 
 
 def luhn(digits: str) -> bool:
@@ -72,12 +77,17 @@ def find_patterns(text: str) -> list[tuple[int, int, str]]:
 
 
 class Tokens(NamedTuple):
-    """Tokens with a digit or an at sign, and words that repeat part of an address."""
+    """Tokens with a digit or an at sign, and words that repeat part of an address.
+
+    ``chain`` holds neighbours, ``skips`` holds repeated tokens with how they
+    resemble one another.
+    """
     spans: list[tuple[int, int]]
     shapes: list[str]
+    keys: list[str]
     labels: list[int]
     chain: list[tuple[int, int]]
-    skips: list[tuple[int, int]]
+    skips: list[tuple[int, int, str]]
 
 
 def _shape(token: str) -> str:
@@ -87,9 +97,27 @@ def _shape(token: str) -> str:
     return out[:24] + ("=" if out.isdigit() and 12 <= len(token) <= 19 and luhn(token) else "")
 
 
-def _tokens(text: str, found: list[tuple[int, int, str]]) -> Tokens:
-    names = {text[s:e].partition("@")[0].lower() for s, e, kind in found if kind == "email"}
-    names = {n for n in names if len(n) > 4}
+def _key(word: str) -> str:
+    """What a repeated mention has in common: the last nine digits, or an address up to its at sign.
+
+    Empty where it is so short that it repeats by chance.
+    """
+    key = "".join(_DIGITS.findall(word))[-9:] if _NUMBER.fullmatch(word) else word.partition("@")[0].lower()
+    return key if len(key) > 4 else ""
+
+
+def _resemblance(key: str) -> str:
+    return "number" if key.isdigit() else "word" if key.isalpha() else "handle"
+
+
+def _known(text: str, found: list[tuple[int, int, str]]) -> set[str]:
+    """Keys of the personal data that patterns have found."""
+    return {_key(text[s:e]) for s, e, kind in found if kind != "ip"} - {""}
+
+
+def _tokens(text: str, found: list[tuple[int, int, str]], others: Collection[str] = ()) -> Tokens:
+    """The tokens of a text; words among ``others`` count as well."""
+    names = _known(text, found).union(others)
     spans, words, near = [], [], []
     for number, m in enumerate(_TOKEN.finditer(text)):
         word = m[0].strip(".,;:!?\"'()[]<>")
@@ -98,24 +126,25 @@ def _tokens(text: str, found: list[tuple[int, int, str]]) -> Tokens:
             spans.append((start, start + len(word)))
             words.append(word)
             near.append(number)
-    labels, at = [_OTHER] * len(spans), 0
+    labels, at, sure = [_OTHER] * len(spans), 0, {}
     for start, end, kind in sorted(found, key=lambda x: x[:2]):
         while at and spans[at - 1][1] > start:
             at -= 1
         while at < len(spans) and spans[at][0] < end:
             if spans[at][1] > start:
                 labels[at] = _RANK[kind]
+                if kind != "ip":
+                    sure.setdefault(_key(text[start:end]), at)
             at += 1
     chain = [(i, i + 1) for i in range(len(near) - 1) if near[i + 1] == near[i] + 1]
-    skips, last = [], {}
-    for i, word in enumerate(words):
-        # Short numbers repeat by chance.
-        for key in {word.lower(), word.lower().partition("@")[0], "".join(_DIGITS.findall(word))}:
-            if len(key) > 4:
-                if key in last and last[key] != i:
-                    skips.append((last[key], i))
-                last[key] = i
-    return Tokens(spans, [_shape(w) for w in words], labels, chain, skips)
+    keys, skips, last = [_key(w) for w in words], [], {}
+    for i, key in enumerate(keys):
+        # A mention leans on one that a pattern has found, or else on the one before it.
+        other = sure.get(key, last.get(key))
+        if key and other is not None and other != i:
+            skips.append((other, i, _resemblance(key)))
+        last[key] = i
+    return Tokens(spans, [_shape(w) for w in words], keys, labels, chain, skips)
 
 
 def _texts_with_clues(column: pa.Array) -> Iterator[tuple[int, str]]:
@@ -127,13 +156,25 @@ def _texts_with_clues(column: pa.Array) -> Iterator[tuple[int, str]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of labelled shapes, of neighbours, and of repeats within a text and between two texts.
+
+    Keys of the text before tell how often a token repeats one by chance.
+    Those that this text's own data share are left out, so copies of a text
+    are no evidence.
+    """
     counts: Counter = Counter()
+    before: set[str] = set()
     for batch in batches:
         for _, text in _texts_with_clues(batch.column("text")):
-            t = _tokens(text, find_patterns(text))
+            found = find_patterns(text)
+            own = _known(text, found)
+            t = _tokens(text, found, before)
             counts.update(("shape " + s, label, 0) for s, label in zip(t.shapes, t.labels))
-            for name, links in (("chain", t.chain), ("skip", t.skips)):
-                counts.update((name, t.labels[i], t.labels[j]) for i, j in links)
+            counts.update(("chain", t.labels[i], t.labels[j]) for i, j in t.chain)
+            for key, label in zip(t.keys, t.labels):
+                if label == _OTHER and (key in own or key in before):
+                    counts[_resemblance(key), int(key in own), 0] += 1
+            before = own or before
     rows = [(*key, n) for key, n in counts.items()]
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
         zip(*rows) if rows else [[]] * 4, (pa.string(), pa.int32(), pa.int32(), pa.int64()))],
@@ -141,35 +182,46 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class RandomField(NamedTuple):
-    """Log potentials of token shapes, of neighbours and of repeated tokens."""
+    """Log potentials of token shapes, of neighbours and of each kind of repeat."""
     shapes: dict[str, np.ndarray]
-    unseen: np.ndarray
     chain: np.ndarray
-    skip: np.ndarray
+    skip: dict[str, np.ndarray]
+
+
+_UNSEEN = np.append(np.full(len(KINDS), -SHAPE_WEIGHT), 0.0)
+
 
+def train(docs: DataFrame, text: str = "text", max_shapes: int = 20_000) -> RandomField:
+    """Fits the potentials to the labels that the patterns give; all texts are counted.
 
-def train(docs: DataFrame, text: str = "text", min_count: int = 20) -> RandomField:
-    """Fits each potential on its own to the labels that the patterns give.
+    Patterns leave mentions unlabelled that are personal data, so these can't
+    teach that a repeat is harmless.  A kind of repeat weighs as much as it is
+    more frequent within a text than between two texts, where it is by chance.
+    For the same reason a shape may speak against a label only so much, and
+    never for one.
 
-    All texts are counted.  The driver gets one row for each label of shapes
-    seen ``min_count`` times or more, which are few, as shapes leave out
-    letters and digits; rarer ones share the potentials of unseen shapes.
+    The driver gets the ``max_shapes`` most frequent labelled shapes; rarer
+    ones share one potential.
     """
     counted = (docs.select(F.col(text).alias("text")).where("text is not null")
                .mapInArrow(_count, "factor string, a int, b int, n long").groupBy("factor", "a", "b")
-               .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).collect())
+               .agg(F.sum("n").alias("n"))
+               .orderBy(F.col("factor").startswith("shape "), F.desc("n"), "factor", "a").limit(max_shapes).collect())
     size = len(KINDS) + 1
     shapes: dict[str, np.ndarray] = {}
-    pairs = {"chain": np.ones((size, size)), "skip": np.ones((size, size)) + 20 * np.eye(size)}
+    chain, repeats = np.ones((size, size)), {name: [1.0, odds] for name, odds in REPEATS.items()}
     for factor, a, b, n in counted:
-        if factor in pairs:
-            pairs[factor][a, b] += n
+        if factor == "chain":
+            chain[a, b] += n
+        elif factor in repeats:
+            repeats[factor][a] += n
         else:
             shapes.setdefault(factor[6:], np.full(size, 0.5))[a] += n
-    unseen = np.log(np.array([0.02] * len(KINDS) + [1 - 0.02 * len(KINDS)]))
-    lift = lambda n: np.log(n * n.sum() / np.outer(n.sum(axis=1), n.sum(axis=0))).clip(-4, 4)
-    return RandomField({s: np.log(n / n.sum()) for s, n in shapes.items()}, unseen,
-                       lift(pairs["chain"]), lift(pairs["skip"]))
+    lift = np.log(chain * chain.sum() / np.outer(chain.sum(axis=1), chain.sum(axis=0)))
+    return RandomField({s: np.log(n / n[_OTHER]).clip(-SHAPE_WEIGHT, 0) for s, n in shapes.items()},
+                       lift.clip(-CHAIN_WEIGHT, CHAIN_WEIGHT),
+                       {name: max(np.log(within / between), 0) * np.eye(size)
+                        for name, (between, within) in repeats.items()})
 
 
 def beliefs(unary: np.ndarray, edges: np.ndarray, potentials: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
@@ -203,10 +255,9 @@ def _extend(texts: list[tuple[str, list]], field: RandomField) -> list[list[tupl
     for t in all_tokens:
         for shape, label in zip(t.shapes, t.labels):
             # What a pattern has matched is given.
-            unary.append(field.shapes.get(shape, field.unseen) if label == _OTHER else -30.0 * (np.arange(_OTHER + 1) != label))
-        for links, table in ((t.chain, field.chain), (t.skips, field.skip)):
-            edges += [(first + i, first + j) for i, j in links]
-            tables += [table] * len(links)
+            unary.append(field.shapes.get(shape, _UNSEEN) if label == _OTHER else -30.0 * (np.arange(_OTHER + 1) != label))
+        edges += [(first + i, first + j) for i, j, *_ in t.chain + t.skips]
+        tables += [field.chain] * len(t.chain) + [field.skip[how] for *_, how in t.skips]
         first += len(t.spans)
     if not first:
         return [[] for _ in texts]

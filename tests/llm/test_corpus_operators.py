@@ -208,7 +208,7 @@ def test_personal_data_patterns(make):
                          "jo.doe7@mail.example wrote; JO.DOE7 again", "+" * 2000 + "1" * 5000]
     docs = make(texts)
     found = {r.doc_id: r.personal_data for r in
-             personal_data.find_personal_data(docs, personal_data.train(docs, min_count=1)).collect()}
+             personal_data.find_personal_data(docs, personal_data.train(docs)).collect()}
     patterns = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
                 ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"))
     for k, text in enumerate(texts):
@@ -221,6 +221,24 @@ def test_personal_data_patterns(make):
     assert kinds.count("card") == 1 and kinds.count("phone") == 1
 
 
+def test_repeated_mentions_share_a_label(make):
+    # All addresses and numbers are invented.
+    texts = ["jo.doe7@mail.example wrote; JO.DOE7 again, order 7712345", "Ring +1 555 010-9999. Or 15550109999, or 5550109999!",
+             "mary_x signed; later mary_x@mail.example did", "lot 4815162342 and lot 4815162342"]
+    # The word before the at sign is common, so repeating it says nothing.
+    texts += [f"support{k % 7}: write to support@site{k}.example for support with item {k}" for k in range(300)]
+    texts += [f"for item {k} the support is open" for k in range(300)]
+    docs = make(texts)
+    field = personal_data.train(docs)
+
+    def added(field):
+        return {(r.doc_id, texts[r.doc_id][s.start:s.end], s.kind)
+                for r in personal_data.find_personal_data(docs, field).collect() for s in r.personal_data if not s.pattern}
+    assert added(field) == {(0, "JO.DOE7", "email"), (1, "15550109999", "phone"), (1, "5550109999", "phone"),
+                            (2, "mary_x", "email")}
+    assert added(field._replace(skip={name: 0 * table for name, table in field.skip.items()})) == set()
+
+
 def test_messages_are_exact_on_a_chain():
     rng = np.random.default_rng(4)
     unary, tables = rng.normal(size=(4, 3)), rng.normal(size=(3, 3, 3))
