@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlake.llm.scratch import Scratch
 from moodlake.llm.wordarrays import blocks, find_words, hash_ranges, shingles
 from moodlake.sources.tables import read_table
 
@@ -65,22 +66,40 @@ def _part(prints: np.ndarray, part: int) -> np.ndarray:
     return (prints >> np.uint64(16 * part)).astype(np.uint16)
 
 
-def build_items(keys: list, texts: list[str]) -> Items:
-    """The search structure of benchmark items; those under 8 words are looked for as a whole."""
+def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     hashes = []
-    for block in blocks(pa.array(texts, pa.string())):
+    for block in blocks(texts):
         words = find_words(block)
         found = hash_ranges(block.data, words.starts, words.ends)
         hashes += np.split(found, words.bounds[1:-1])
+    return hashes
+
+
+def _distinct_shingles(hashes: np.ndarray) -> np.ndarray:
+    return np.unique(shingles(hashes, np.array([0, len(hashes)]), SHINGLE)[0])
+
+
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [_distinct_shingles(h) if len(h) else h for h in _word_hashes(batch.column("text"))]
+        number = np.repeat(batch.column("pass").to_numpy(), [len(f) for f in found])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(number), pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64))],
+            names=["pass", "shingle"])
+
+
+def build_items(keys: list, texts: list[str], n_items: int, shared: dict[int, int]) -> Items:
+    """The search structure of benchmark items; those under 8 words are looked for as a whole.
+
+    ``shared`` tells in how many of all ``n_items`` items a shingle occurs, if
+    in more than one.
+    """
+    hashes = _word_hashes(pa.array(texts, pa.string()))
     kept = [i for i, h in enumerate(hashes) if len(h)]
     hashes = [hashes[i] for i in kept]
-    own = [np.unique(shingles(h, np.array([0, len(h)]), SHINGLE)[0]) for h in hashes]
-    seen: dict[int, int] = {}
-    for s in own:
-        for x in s.tolist():
-            seen[x] = seen.get(x, 0) + 1
+    own = [_distinct_shingles(h) for h in hashes]
     # Wording that many items share says little about any of them.
-    weights = {x: 1 + log(len(own) / n) for x, n in seen.items()}
+    weights = {x: 1 + log(n_items / n) for x, n in shared.items()}
     rows: dict[int, list] = {}
     whole: dict[int, list] = {}
     for i, h in enumerate(hashes):
@@ -99,7 +118,7 @@ def build_items(keys: list, texts: list[str]) -> Items:
                               np.array([np.argsort(p, kind="stable") for p in parts]),
                               np.array([np.append(0, np.cumsum(np.bincount(p, minlength=1 << 16))) for p in parts]))
     return Items([keys[i] for i in kept], own, np.array([len(h) for h in hashes], np.int64), weights,
-                 1 + log(max(len(own), 1)), windows,
+                 1 + log(max(n_items, 1)), windows,
                  {n: (np.array([h for h, _ in sorted(found)], np.uint64), np.array([i for _, i in sorted(found)]))
                   for n, found in whole.items()})
 
@@ -123,10 +142,13 @@ def _within_radius(prints: np.ndarray, index: Index) -> tuple[np.ndarray, np.nda
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray, items: Items) -> float:
-    """Weight of the shingles that two sets share, over the weight of all."""
+    """Weight of the shingles that a passage ``a`` and an item ``b`` share, over the weight of all.
+
+    Shingles that the item lacks have the full weight.
+    """
     weigh = lambda x: sum(items.weights.get(s, items.common) for s in x.tolist())
-    both = weigh(np.intersect1d(a, b))
-    return both / (weigh(a) + weigh(b) - both)
+    both = np.intersect1d(a, b)
+    return weigh(both) / (weigh(b) + items.common * (len(a) - len(both)))
 
 
 def _verified(hashes: np.ndarray, low: int, high: int, start: int, item: int, items: Items, similarity: float
@@ -210,19 +232,27 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     words match nothing.  Items under 8 words match only word for word.
 
     The items are sent to all tasks, at most ``ITEMS_PER_PASS`` at a time; a
-    larger benchmark takes more passes over the documents.
+    larger benchmark takes more passes over the documents.  Shingles are
+    weighted over all items, so the passes don't change a similarity.
     """
     kept = [c for c in (keep or docs.columns) if c.lower() != "benchmark_passages"]
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).cast("string").alias("key"),
                                                                F.col(item_text).alias("text"))
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    n_items = items.count()
+    passes = max(1, -(-n_items // ITEMS_PER_PASS))
+    items = items.withColumn("pass", F.pmod(F.xxhash64("key", "text"), F.lit(passes)))
+    shared = Scratch(docs.sparkSession, "benchmark").keep(
+        items.select("pass", "text").mapInArrow(_item_shingles, "pass long, shingle long").groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.collect_set("pass").alias("passes")).where("n > 1"), "shared")
     name = benchmark.schema[item].dataType.simpleString()
     done = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.col(text).alias("text"),
                        F.expr(f"cast(array() as array<struct<item: {name}, first: long, end: long, similarity: double>>)")
                        .alias("passages"))
     for number in range(passes):
-        own = items.where(F.pmod(F.xxhash64("key", "text"), F.lit(passes)) == number).collect()
-        built = build_items([r["key"] for r in own], [r["text"] for r in own])
+        own = items.where(F.col("pass") == number).collect()
+        counts = shared.where(F.array_contains("passes", F.lit(number).cast("long"))).select("shingle", "n").collect()
+        built = build_items([r["key"] for r in own], [r["text"] for r in own], n_items,
+                            {r["shingle"] % (1 << 64): r["n"] for r in counts})
         rows = done.select(F.struct("row", "passages", *(["text"] if number + 1 < passes else [])).alias("row"), "text")
         found = rows.mapInArrow(_searcher(built, similarity), f"row {rows.schema['row'].dataType.simpleString()},"
                                 " found array<struct<item: string, first: long, end: long, similarity: double>>")

@@ -281,10 +281,24 @@ def test_benchmark_passages(make, spark):
     assert {k for k in range(5, len(texts)) if found[k]} == {6}  # the short item, word for word
 
 
+def test_passes_over_a_benchmark_change_no_similarity(make, spark, monkeypatch):
+    items = [f"{prose(700 + k, 30)} {prose(7, 8)}" for k in range(7)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    texts = [f"{prose(k, 9)} changed {item.split(' ', 1)[1]}" for k, item in enumerate(items)]
+
+    def found():
+        return {(r.doc_id, p.item, p.first, p.end, round(p.similarity, 12)) for r in
+                contamination.find_benchmark_passages(make(texts), benchmark).collect() for p in r.benchmark_passages}
+    at_once = found()
+    assert {f[:2] for f in at_once} == {(k, k) for k in range(7)} and all(0.8 < f[4] < 1 for f in at_once)
+    monkeypatch.setattr(contamination, "ITEMS_PER_PASS", 3)
+    assert found() == at_once
+
+
 def test_edited_copies_of_benchmark_items_are_found():
     rng = random.Random(3)
     texts = [prose(900 + k, n) for k, n in enumerate([13, 20, 27, 28, 38, 49, 50, 64, 90, 127, 200, 400] * 10)]
-    items = contamination.build_items([str(k) for k in range(len(texts))], texts)
+    items = contamination.build_items([str(k) for k in range(len(texts))], texts, len(texts), {})
     sets = lambda w: np.unique(contamination.shingles(contamination.hash_ranges(
         (b := next(contamination.blocks(pa.array([" ".join(w)])))).data, *(f := contamination.find_words(b))[:2]), f.bounds, 5)[0])
     copies, wanted = [], []
@@ -304,7 +318,7 @@ def test_edited_copies_of_benchmark_items_are_found():
 
 def test_all_fingerprints_within_the_radius_are_found():
     rng = np.random.default_rng(8)
-    built = contamination.build_items(list(range(50)), [prose(k, 20) for k in range(50)])
+    built = contamination.build_items(list(range(50)), [prose(k, 20) for k in range(50)], 50, {})
     index = built.windows[8]
     prints = np.concatenate([index.prints ^ np.uint64(sum(1 << int(b) for b in rng.choice(64, n, False)))
                              for n in range(5)])
