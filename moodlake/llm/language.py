@@ -20,6 +20,8 @@ CELLS = 1 << 16
 SWITCH = 12.0
 #: Texts whose words are scored together, which bounds a worker's memory.
 ROWS_AT_A_TIME = 3000
+#: The same for bytes of text looked at together.
+TEXT_BYTES = 512 << 10
 #: Least share of a language's words in a script for it to be a candidate there.
 SCRIPT_SHARE = 0.01
 
@@ -67,7 +69,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = CELLS + len(SCRIPT_RANGES)
     for batch in batches:
         languages = np.array(batch.column("lang").to_pylist(), object)
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), TEXT_BYTES):
             words, cells = find_words(block, _LETTERS), _cells(block)
             inner, scripts = _LETTERS[block.data], _scripts_of(block, words)
             own = languages[block.first:block.last]
@@ -161,7 +163,7 @@ def _labeller(model: LanguageModel, switch: float):
         for batch in (whole.slice(at, ROWS_AT_A_TIME) for whole in batches for at in range(0, len(whole), ROWS_AT_A_TIME)):
             text = batch.column("text")
             scores, sizes, counts, plain = [], [], [], []
-            for block in blocks(text):
+            for block in blocks(text, TEXT_BYTES):
                 words = find_words(block, _LETTERS)
                 scores.append(_word_scores(block, words, model))
                 sizes.append(words.ends - words.starts)
