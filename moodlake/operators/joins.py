@@ -78,6 +78,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS,
+                heavy_share: float = 1e-5) -> DataFrame:
+    """Inner join of ``rows`` with ``lookup``, a materialised table with one row per ``key``.
+
+    A lookup of at most ``max_rows`` rows is broadcast.  Of a longer one, only
+    the keys that hold ``heavy_share`` of all rows or more are, of which there
+    can't be more than ``1 / heavy_share``; the other rows are shuffled.  So no
+    task receives all rows of a frequent key.
+    """
+    if lookup.count() <= max_rows:
+        return rows.join(F.broadcast(lookup), key)
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.where(F.col("n") >= total * heavy_share)
+    heavy = materialize(lookup.join(F.broadcast(frequent), key, "left_semi"))
+    rest = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(heavy), key).unionByName(rest.join(lookup, key))
+
+
 def materialize_bucketed(df: DataFrame, keys: list[str] | tuple[str, ...],
                          buckets: int | None = None) -> DataFrame:
     """Write ``df`` as a table bucketed by ``keys`` under the checkpoint folder.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moodlake import EMOTIONS
 from moodlake.operators import messages as M
-from moodlake.operators.joins import bounded_broadcast, materialize, materialize_bucketed
+from moodlake.operators.joins import lookup_join, materialize, materialize_bucketed
 from moodlake.operators.normalize import remove_stop_words, stem_vocabulary, lemma_of, token_rows
 from moodlake.operators.scoring import score_columns
 from moodlake.plans.common import POST_KEY, Inputs
@@ -91,9 +91,8 @@ def word_rows(inp: Inputs, posts: DataFrame) -> DataFrame:
     """One row per normalised word occurrence: post key, token ``pos``, ``word``."""
     occ = token_rows(posts, POST_KEY)
     vocab = occ.select("token").distinct()
-    wmap = bounded_broadcast(materialize(inp.normalizer.word_map(vocab).select("token", "word")),
-                             inp.normalizer.max_broadcast_rows)
-    return occ.join(wmap, "token").drop("token")
+    wmap = materialize(inp.normalizer.word_map(vocab).select("token", "word"))
+    return lookup_join(occ, wmap, "token", inp.normalizer.max_broadcast_rows).drop("token")
 
 
 def _word_lists(inp: Inputs, posts: DataFrame) -> DataFrame:

@@ -56,24 +56,28 @@ def header_names(record: Column) -> Column:
                        lambda name, i: F.coalesce(name, F.concat(F.lit("_c"), i.cast("string"))))
 
 
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Adds columns that are computed once for each row, however often they are used.
+
+    They stand behind a generator, through which the optimizer doesn't copy an
+    expression into each of its uses.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def parse_files(files: DataFrame, body_col: str = "body") -> DataFrame:
     """Adds ``header`` (array, null for empty files) and ``data`` (data record texts)."""
-    recs = records(F.col(body_col))
-    parsed = files.withColumn("__recs", recs)
-    return (parsed
-            .withColumn("header", F.when(F.size("__recs") > 0, header_names(F.get("__recs", 0))))
-            .withColumn("data", F.when(F.size("__recs") > 1,
-                                       F.slice("__recs", 2, F.size("__recs") - 1))
-                        .otherwise(F.array().cast("array<string>")))
-            .drop("__recs"))
+    recs = F.col("__recs")
+    header = F.when(F.size(recs) > 0, header_names(F.get(recs, 0)))
+    data = F.when(F.size(recs) > 1, F.slice(recs, 2, F.size(recs) - 1)).otherwise(F.array().cast("array<string>"))
+    return computed_once(computed_once(files, __recs=records(F.col(body_col))), header=header, data=data).drop("__recs")
 
 
 def data_records(files: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per data record: ``keep`` columns, ``header``, ``record`` (1-based), ``cells``."""
-    parsed = parse_files(files, body_col)
-    rows = parsed.select(*keep, "header", F.posexplode("data").alias("__i", "__rec"))
-    return rows.select(*keep, "header", (F.col("__i") + 1).cast("int").alias("record"),
-                       cells(F.col("__rec")).alias("cells"))
+    rows = parse_files(files, body_col).select(*keep, "header", F.posexplode("data").alias("__i", "__rec"))
+    return computed_once(rows, cells=cells(F.col("__rec"))).select(
+        *keep, "header", (F.col("__i") + 1).cast("int").alias("record"), "cells")
 
 
 def cell(name: Column | str, header: str = "header", values: str = "cells") -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from moodlake.operators.joins import lookup_join, materialize
 from moodlake.operators.sequence import positions
 from moodlake.sinks.keyed import resolve
 
@@ -29,3 +30,15 @@ def test_resolve_last_and_first_with_a_hot_key(spark):
     first = {(r.project, r.tweet_id): r.v for r in resolve(df, ["project", "tweet_id"], "first").collect()}
     assert last == {("p", "0"): "v499", ("p", "1"): "x", ("q", "0"): "y"}
     assert first == {("p", "0"): "v0", ("p", "1"): "x", ("q", "0"): "y"}
+
+
+def test_lookup_join_gives_the_same_rows_however_long_the_lookup_is(spark):
+    # One word holds most rows, as a common word would; some words are unknown or null.
+    words = ["the"] * 900 + [f"w{i}" for i in range(200)] * 2 + ["unknown", None]
+    rows = spark.createDataFrame(list(enumerate(words)), "id int, word string")
+    lookup = materialize(spark.createDataFrame([("the", 0), *((f"w{i}", i) for i in range(200))], "word string, n int"))
+    want = sorted((i, w, 0 if w == "the" else int(w[1:])) for i, w in enumerate(words) if w not in ("unknown", None))
+    for limit in (1000, 10):
+        found = lookup_join(rows, lookup, "word", max_rows=limit, heavy_share=0.01)
+        assert sorted((r.id, r.word, r.n) for r in found.collect()) == want
+    assert lookup_join(rows.limit(0), lookup, "word", max_rows=10).count() == 0

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 from locations import data_dir
-from moodlake.plans import live, scored
+from moodlake.plans import live, scored, uploads
 from moodlake.plans.common import POST_KEY, Inputs
 
 
@@ -43,3 +43,10 @@ def test_range_scan_pushes_filters_and_prunes(spark):
     text = plan_text(live.latest_per_id(spark, data_dir("sf0.01")))
     read_schema = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "key:" not in read_schema
+
+
+def test_upload_bodies_are_parsed_once(spark):
+    for job in (uploads.csv_scan_strings, uploads.field_mapping):
+        plan = job(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+        # One for a file's records, one for its header's cells and one for a record's.
+        assert plan.count("regexp_extract_all(") == 3
