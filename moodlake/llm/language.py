@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,9 @@ UNKNOWN = "und"
 CELLS = 1 << 16
 #: Log-likelihood that a change of language between two words costs.
 SWITCH = 12.0
-#: Texts whose words are scored together, which bounds a worker's memory.
-ROWS_AT_A_TIME = 3000
-#: The same for bytes of text looked at together.
+#: Bytes of text whose languages are found together, which bounds a worker's memory.
+GROUP_BYTES = 4 << 20
+#: The same for bytes of text cut into words together.
 TEXT_BYTES = 512 << 10
 #: Least share of a language's words in a script for it to be a candidate there.
 SCRIPT_SHARE = 0.01
@@ -156,11 +157,24 @@ def _has_letter(text: str) -> bool:
     return any(c.isalpha() for c in text)
 
 
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in groups of about ``GROUP_BYTES``, those with the longest texts first.
+
+    A group takes as many steps as its longest text has words, so texts of like length share one.
+    """
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    group = np.cumsum(sizes[order]) // GROUP_BYTES
+    for rows in np.split(order, np.flatnonzero(np.diff(group)) + 1):
+        if len(rows):
+            yield batch.take(pa.array(rows))
+
+
 def _labeller(model: LanguageModel, switch: float):
     names = pa.array([*model.languages, UNKNOWN])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, ROWS_AT_A_TIME) for whole in batches for at in range(0, len(whole), ROWS_AT_A_TIME)):
+        for batch in (group for whole in batches for group in _groups(whole)):
             text = batch.column("text")
             scores, sizes, counts, plain = [], [], [], []
             for block in blocks(text, TEXT_BYTES):
