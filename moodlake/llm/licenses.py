@@ -25,7 +25,7 @@ from moodlake.sources.tables import read_table
 #: Phrases whose presence is reported as it is.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Wording of widespread licences and of the notices that refer to them.
+#: Whole texts of short licences, and the notices that refer to long ones.
 TEMPLATES = {
     "apache-2.0": "Licensed under the <<beginOptional>>terms of the<<endOptional>> Apache License,"
                   " <<beginOptional>>Version<<endOptional>> 2.0",
@@ -36,14 +36,37 @@ TEMPLATES = {
            " including without limitation the rights to use, copy, modify, merge, publish, distribute,"
            " sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is"
            " furnished to do so, subject to the following conditions:"
-           " <<beginOptional>>The above copyright notice and this permission notice <<beginOptional>>(including"
-           " the next paragraph)<<endOptional>> shall be included in all copies or substantial portions of the"
-           " Software.<<endOptional>>",
+           " The above copyright notice and this permission notice <<beginOptional>>(including the next"
+           " paragraph)<<endOptional>> shall be included in all copies or substantial portions of the Software."
+           " THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT"
+           " LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN"
+           " NO EVENT SHALL <<var;holders;1;12>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN"
+           " ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE"
+           " USE OR OTHER DEALINGS IN THE SOFTWARE.",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
            " is hereby granted, provided that the above copyright notice and this permission notice appear in"
-           " all copies",
+           " all copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND <<var;author;1;12>> DISCLAIMS ALL WARRANTIES WITH"
+           " REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT"
+           " SHALL <<var;author;1;12>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY"
+           " DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,"
+           " NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF"
+           " THIS SOFTWARE.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted"
-           " provided that the following conditions are met",
+           " provided that the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of"
+           " source code must retain the above copyright notice, this list of conditions and the following"
+           " disclaimer. <<beginOptional>>2.<<endOptional>> Redistributions in binary form must reproduce the above"
+           " copyright notice, this list of conditions and the following disclaimer in the documentation and/or"
+           " other materials provided with the distribution. <<beginOptional>><<beginOptional>>3.<<endOptional>>"
+           " Neither the name of <<var;holder;1;12>> nor the names of its contributors may be used to endorse or"
+           " promote products derived from this software without specific prior written permission.<<endOptional>>"
+           " THIS SOFTWARE IS PROVIDED BY <<var;holders;1;12>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES,"
+           " INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR"
+           " PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;holders;1;12>> BE LIABLE FOR ANY DIRECT, INDIRECT,"
+           " INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF"
+           " SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED"
+           " AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR"
+           " OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF"
+           " SUCH DAMAGE.",
     "gpl-notice": "licensed under the <<beginOptional>>terms of the<<endOptional>> GNU General Public License"
                   "<<beginOptional>>, version <<var;version;1;2>><<endOptional>>",
     "gpl": "you can redistribute it and/or modify it under the terms of the GNU <<beginOptional>>Lesser"

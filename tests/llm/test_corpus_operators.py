@@ -267,6 +267,20 @@ def test_license_templates(make):
     assert not any(found[k] for k in range(5, len(texts)))
 
 
+def test_short_licences_count_only_as_a_whole(make):
+    labels = ["mit", "isc", "bsd"]
+    # Replaceable parts take a made-up holder; optional ones are there, then missing.
+    filled = [re.sub("<<var.*?>>", "Example Holders", licenses.TEMPLATES[k]) for k in labels]
+    full = [re.sub("<<.*?>>", "", text) for text in filled]
+    bare = [re.sub("<<begin(?:(?!<<begin).)*?<<end.*?>>", "", re.sub("<<begin(?:(?!<<begin).)*?<<end.*?>>", "", text))
+            for text in filled]
+    other_end = [f"{text[:len(text) // 2]} and all other rights stay with us" for text in full]
+    changed = [text.replace("NO EVENT", "ANY EVENT") for text in full]
+    texts = [f"Foo. {text} Bar." for text in full + bare + other_end + changed]
+    found = {r.doc_id: [m.label for m in r.licenses] for r in licenses.find_licenses(make(texts)).collect()}
+    assert [found[k] for k in range(12)] == [[k] for k in labels] * 2 + [[]] * 6
+
+
 def test_benchmark_passages(make, spark):
     items = [prose(500 + k, n) for k, n in enumerate((8, 15, 40, 90))] + [None, "", "too short"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
