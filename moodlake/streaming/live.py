@@ -79,6 +79,16 @@ def quarantine(batch: DataFrame) -> DataFrame:
                     F.struct(F.col("timestamp"), F.col("partition"), F.col("offset")).alias(ORDER)))
 
 
+def parsed_messages(batch: DataFrame) -> DataFrame:
+    """A batch with ``payload`` and ``fields``, parsed once.
+
+    Kept as a table and not in memory: a topic file may hold all its messages
+    in one row group, which one task would cache and read back whole, while
+    several tasks share the files of a table.
+    """
+    return materialize(M.with_fields(batch))
+
+
 # ------------------------------------------------------------- classifier
 
 def start_classify_messages(stream: DataFrame, scorer: Scorer, paths: StreamPaths) -> StreamingQuery:
@@ -87,10 +97,9 @@ def start_classify_messages(stream: DataFrame, scorer: Scorer, paths: StreamPath
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            parsed = M.with_fields(batch).persist()
+            parsed = parsed_messages(batch)
             rejects.write(quarantine(parsed), ONLINE_WRITER, batch_id)
             posts = materialize(M.latest_posts(parsed).withColumn(ORDER, live_order()))
-            parsed.unpersist()
             scored = scorer.score(posts.withColumn("source", F.lit("online")), POST_KEY)
             emotions.write(scored, ONLINE_WRITER, batch_id)
 
@@ -114,16 +123,16 @@ def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQu
     rejects = quarantine_table(spark, paths.tables)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.with_fields(batch).persist()
-        rejects.write(quarantine(parsed), ARCHIVE_WRITER, batch_id)
-        posts = M.usable_posts(parsed).where(F.map_contains_key(F.col("fields"), "id"))
-        writes = posts.select(
-            "project", "tweet_id", F.col("payload").alias("body"), F.lit("messages").alias("origin"),
-            by_rank(ADDED, F.col("timestamp"), F.col("partition"), F.col("offset")).alias(ORDER))
-        # The table resolves each key to its first write in message order, so
-        # an earlier message wins also if it arrives in a later batch.
-        raw.write(resolve(writes, POST_KEY, FIRST), ARCHIVE_WRITER, batch_id)
-        parsed.unpersist()
+        with scratch_scope(batch.sparkSession):
+            parsed = parsed_messages(batch)
+            rejects.write(quarantine(parsed), ARCHIVE_WRITER, batch_id)
+            posts = M.usable_posts(parsed).where(F.map_contains_key(F.col("fields"), "id"))
+            writes = posts.select(
+                "project", "tweet_id", F.col("payload").alias("body"), F.lit("messages").alias("origin"),
+                by_rank(ADDED, F.col("timestamp"), F.col("partition"), F.col("offset")).alias(ORDER))
+            # The table resolves each key to its first write in message order, so
+            # an earlier message wins also if it arrives in a later batch.
+            raw.write(resolve(writes, POST_KEY, FIRST), ARCHIVE_WRITER, batch_id)
 
     return _start(stream, handle, paths.checkpoint, "archive_messages")
 
