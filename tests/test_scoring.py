@@ -8,6 +8,8 @@ import pytest
 import brute
 from locations import data_dir, odd_dir
 from moodlake import EMOTIONS
+from moodlake.operators.normalize import TextNormalizer
+from moodlake.operators.scoring import Scorer
 from moodlake.plans import scored
 
 
@@ -35,3 +37,24 @@ def test_classify_matches_plain_python(spark, base):
         assert r.tweet_text == text
         for c in [*EMOTIONS, "n_matched"]:
             assert getattr(r, c) == sc[c], (r.project, r.tweet_id, c)
+
+
+def test_few_posts_are_scored_like_many_without_gathering_a_vocabulary(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    frame = session.createDataFrame
+    normalizer = TextNormalizer(frame([("the",)], "word string"), frame([("sun",), ("wolf",)], "lemma string"),
+                                frame([("wolv", "wolf")], "form string, lemma string"))
+    lexicon = frame([("sun", 1, 0), ("wolf", 0, 1)], "word string, joy int, fear int")
+    scorer = Scorer(lexicon, normalizer, emotions=("joy", "fear"))
+    # Posts made up for this test.
+    posts = frame([("a", "1", "the suns, the sun"), ("a", "2", "wolves"), ("b", "1", "the"), ("b", "2", None)],
+                  "project string, tweet_id string, tweet_text string")
+    keys = ["project", "tweet_id"]
+    dealt = posts.repartition(session.sparkContext.defaultParallelism, *keys).persist()
+    few = scorer.score(dealt, keys, few=True)
+    assert "ENSURE_REQUIREMENTS" not in few._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(map(tuple, few.collect()), key=lambda r: r[:2])
+    assert [r[3:] for r in rows] == [(2, 0, 2), (0, 1, 1), (0, 0, 0), (0, 0, 0)]
+    assert rows == sorted(map(tuple, scorer.score(posts, keys).collect()), key=lambda r: r[:2])
+    dealt.unpersist()
