@@ -7,6 +7,8 @@ executor never sends the pipeline back to its start.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +20,32 @@ from moodlake.llm.minhash import near_duplicates
 from moodlake.llm.packing import pack_documents, tokenizer_file
 from moodlake.llm.personal_data import find_personal_data, masked, train
 from moodlake.llm.scratch import Scratch
+from moodlake.operators.joins import bounded_broadcast
 from moodlake.sources.tables import read_table
 
+#: Texts that a Python worker gets at a time; it holds them all in memory, and so does the executor.
+BATCH_ROWS = 1000
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Has the session hand texts to Python ``BATCH_ROWS`` at a time, also once the stage's result is read."""
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+    return run
+
+
+@in_small_batches
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a text in any language and labels those that have no label."""
     found = label_languages(docs, train_on_documents(docs)).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@in_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of every group of near duplicates.
 
@@ -34,23 +53,28 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     row = next(name for name in (f"row{i}" for i in count()) if name not in map(str.lower, docs.columns))
     # Written once, so that every later read gives a row the same number.
-    rows = Scratch(spark, "rows").keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
-    copies = near_duplicates(rows, key=row).where("not kept").select(row)
-    return rows.join(copies, row, "left_anti").select(docs.columns)
+    scratch = Scratch(spark, "rows")
+    rows = scratch.keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    copies = scratch.keep(near_duplicates(rows, key=row).where("not kept").select(row), "copies")
+    # Up to a few million numbers go to the texts; only beyond that are texts shuffled.
+    return rows.join(bounded_broadcast(copies), row, "left_anti").select(docs.columns)
 
 
+@in_small_batches
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat a benchmark item."""
     found = find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark", "item_id", "text"))
     return found.where(F.size("benchmark_passages") == 0).select(docs.columns)
 
 
+@in_small_batches
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts the kind of data in place of every piece of personal data."""
     found = find_personal_data(docs, train(docs)).withColumn("text", masked())
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@in_small_batches
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs the documents into sequences of token ids."""
     return pack_documents(docs, tokenizer_file())

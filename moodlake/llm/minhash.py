@@ -216,12 +216,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
              .select(F.col("least").alias("a"), F.col("key").alias("b")).distinct())
     docs = docs.where("key is not null")
     links = scratch.keep(_verified(stars, nodes, docs, size, percent, scratch, "stars"), "links")
+    for table in ("close", "needed", "sets"):
+        scratch.drop(f"stars-{table}")
     groups = connected_components(links, scratch, "first-star")
 
     more = _unconnected(nodes, members, buckets, groups, docs, size, percent, scratch)
     if more is not None:
         links = links.union(_verified(more, nodes, docs, size, percent, scratch, "blocks"))
     components = connected_components(links.union(copies), scratch)
+    # The result reads the signatures and components only.
+    for table in ("first", "nodes", "buckets", "links", "mixed", "placed", "large", "blocks-close", "blocks-needed",
+                  "blocks-sets"):
+        scratch.drop(table)
     return (signatures.join(components.withColumnRenamed("node", "key"), "key", "left")
             .select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"),
                     F.coalesce(F.col("component") == F.col("key"), F.lit(True)).alias("kept")))
