@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from moodlake.operators.joins import materialize
+from moodlake.session import file_system
 
 ORDER = "_order"
 LAST, FIRST = "last", "first"
+#: Stored bytes that one task resolves; it reads a few times as much, as shuffled rows are larger.
+TASK_BYTES = 16 << 20
 
 
 class KeyedTable:
@@ -137,11 +140,20 @@ class KeyedTable:
         return log.where(~((F.col("writer") == writer) & (F.col("batch") == batch_id)))
 
     def current(self) -> DataFrame | None:
-        """One row per (project, keys): the last or first write by ``_order``."""
+        """One row per (project, keys): the last or first write by ``_order``.
+
+        A table too large for the session's number of shuffle partitions is
+        dealt over as many tasks as its size asks for.
+        """
         log = self.log()
         if log is None:
             return None
-        return resolve(log, ["project", *self.keys], self.policy)
+        keys = ["project", *self.keys]
+        fs, path = file_system(self.spark, self.path)
+        tasks = -(-fs.getContentSummary(path(self.path)).getLength() // TASK_BYTES)
+        if tasks > int(self.spark.conf.get("spark.sql.shuffle.partitions")):
+            log = log.repartition(tasks, *keys)
+        return resolve(log, keys, self.policy)
 
     def compact(self, target: str) -> str:
         """Writes the resolved table to ``target`` as a single batch and returns its path.

@@ -37,6 +37,8 @@ from moodlake.streaming.topics import read_topic_files
 ONLINE_WRITER = "classify_message_stream"
 ARCHIVE_WRITER = "archive_message_stream"
 PUBLISHER = "publish_tracked"
+#: Messages of a micro-batch that one task handles after a shuffle.
+TASK_MESSAGES = 100_000
 
 
 @dataclass
@@ -89,6 +91,16 @@ def parsed_messages(batch: DataFrame) -> DataFrame:
     return materialize(M.with_fields(batch))
 
 
+def deal_by_size(parsed: DataFrame) -> None:
+    """Lets shuffles of a micro-batch begin with as many partitions as its messages ask for.
+
+    The session is the stream's own; small partitions are put together again.
+    """
+    conf = parsed.sparkSession.conf
+    tasks = max(int(conf.get("spark.sql.shuffle.partitions")), -(-parsed.count() // TASK_MESSAGES))
+    conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", tasks)
+
+
 # ------------------------------------------------------------- classifier
 
 def start_classify_messages(stream: DataFrame, scorer: Scorer, paths: StreamPaths) -> StreamingQuery:
@@ -98,6 +110,7 @@ def start_classify_messages(stream: DataFrame, scorer: Scorer, paths: StreamPath
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             parsed = parsed_messages(batch)
+            deal_by_size(parsed)
             rejects.write(quarantine(parsed), ONLINE_WRITER, batch_id)
             posts = materialize(M.latest_posts(parsed).withColumn(ORDER, live_order()))
             scored = scorer.score(posts.withColumn("source", F.lit("online")), POST_KEY)
@@ -125,6 +138,7 @@ def start_archive_messages(stream: DataFrame, paths: StreamPaths) -> StreamingQu
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             parsed = parsed_messages(batch)
+            deal_by_size(parsed)
             rejects.write(quarantine(parsed), ARCHIVE_WRITER, batch_id)
             posts = M.usable_posts(parsed).where(F.map_contains_key(F.col("fields"), "id"))
             writes = posts.select(

@@ -64,3 +64,16 @@ def test_topic_labels_of_several_files_load_in_one_batch(spark, tmp_path):
         KeyedTable.write = write
     assert [(r.X, r.topic) for r in rows] == [(7, 2)]
     assert batches == [0]
+
+
+def test_a_large_table_is_resolved_by_more_tasks(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "t", ["tweet_id"], "last", "project string, tweet_id string, _order int")
+    for batch in range(2):
+        rows = spark.range(500).selectExpr("'p' as project", "cast(id as string) as tweet_id", f"{batch} as _order")
+        table.write(rows, "w", batch)
+    few = table.current()
+    monkeypatch.setattr("moodlake.sinks.keyed.TASK_BYTES", 100)
+    many = table.current()
+    assert many.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions")) >= few.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(few.collect())
+    assert many.where("_order = 1").count() == 500
