@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import wraps
 from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,27 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+def by_place(docs: DataFrame, row: str) -> DataFrame | None:
+    """``docs`` with a number in ``row`` that every later read gives to the same row again.
+
+    It stands for the row's place in the Parquet files that ``docs`` is read
+    from.  None if ``docs`` isn't such a table, or has rows of one place twice.
+    """
+    place = "_metadata.file_path", "_metadata.row_index"
+    try:
+        paths = sorted(r[0] for r in docs.select(place[0]).distinct().collect())
+        docs.select(place[1]).schema
+    except AnalysisException:
+        return None
+    file, number = f"{row}_file", f"{row}_number"
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), f"{number} long, path string")
+    # Executors hold a broadcast by integers in less memory than one by strings.
+    files = files.select(number, F.xxhash64("path").alias(file))
+    placed = docs.select("*", F.xxhash64(place[0]).alias(file), F.col(place[1]).alias(row)).join(F.broadcast(files), file)
+    rows = placed.select(*docs.columns, (F.shiftleft(number, 40) + F.col(row)).alias(row))
+    return rows if rows.groupBy(row).count().where("count > 1").isEmpty() else None
+
+
 @in_small_batches
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of every group of near duplicates.
@@ -52,9 +74,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     Every row counts as a document of its own, also if its id is null or repeated.
     """
     row = next(name for name in (f"row{i}" for i in count()) if name not in map(str.lower, docs.columns))
-    # Written once, so that every later read gives a row the same number.
     scratch = Scratch(spark, "rows")
-    rows = scratch.keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    rows = by_place(docs, row)
+    if rows is None:
+        # Written once, so that every later read gives a row the same number.
+        rows = scratch.keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
     copies = scratch.keep(near_duplicates(rows, key=row).where("not kept").select(row), "copies")
     # Up to a few million numbers go to the texts; only beyond that are texts shuffled.
     return rows.join(bounded_broadcast(copies), row, "left_anti").select(docs.columns)

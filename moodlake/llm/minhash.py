@@ -204,45 +204,46 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     signatures = scratch.keep(docs.mapInArrow(_signatures(size), schema), "signatures")
 
     named = signatures.where("key is not null and digest is not null")
-    first = scratch.keep(named.groupBy("digest").agg(F.min("key").alias("first")), "first")
-    copies = named.join(first, "digest").where("key != first").select("key", "first").distinct()
-    nodes = scratch.keep(named.join(first.select("digest", F.col("first").alias("key")), ["digest", "key"])
-                         .dropDuplicates(["digest"]).select("key", "bands", "minima"), "nodes")
+    # Equal sets have equal bands and minima.
+    nodes = scratch.keep(named.groupBy("digest").agg(F.min("key").alias("key"), F.first("bands").alias("bands"),
+                                                     F.first("minima").alias("minima")), "nodes")
+    first = nodes.select("digest", F.col("key").alias("first"))
+    copies = named.select("key", "digest").join(first, "digest").where("key != first").select("key", "first").distinct()
 
     members = nodes.select("key", F.explode("bands").alias("band"))
     buckets = scratch.keep(members.groupBy("band").agg(F.min("key").alias("least"), F.count("*").alias("n"))
                            .where("n > 1"), "buckets")
-    stars = (members.join(buckets, "band").where("key != least")
-             .select(F.col("least").alias("a"), F.col("key").alias("b")).distinct())
+    # Most members are alone in their buckets; all that follows reads the others only.
+    members = scratch.keep(members.join(buckets, "band"), "members")
+    scratch.drop("buckets")
+    stars = members.where("key != least").select(F.col("least").alias("a"), F.col("key").alias("b")).distinct()
     docs = docs.where("key is not null")
     links = scratch.keep(_verified(stars, nodes, docs, size, percent, scratch, "stars"), "links")
     for table in ("close", "needed", "sets"):
         scratch.drop(f"stars-{table}")
     groups = connected_components(links, scratch, "first-star")
 
-    more = _unconnected(nodes, members, buckets, groups, docs, size, percent, scratch)
+    more = _unconnected(nodes, members, groups, docs, size, percent, scratch)
     if more is not None:
         links = links.union(_verified(more, nodes, docs, size, percent, scratch, "blocks"))
     components = connected_components(links.union(copies), scratch)
-    # The result reads the signatures and components only.
-    for table in ("first", "nodes", "buckets", "links", "mixed", "placed", "large", "blocks-close", "blocks-needed",
-                  "blocks-sets"):
-        scratch.drop(table)
-    return (signatures.join(components.withColumnRenamed("node", "key"), "key", "left")
-            .select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"),
-                    F.coalesce(F.col("component") == F.col("key"), F.lit(True)).alias("kept")))
+    found = scratch.keep(
+        signatures.select("key", "n_shingles").join(components.withColumnRenamed("node", "key"), "key", "left")
+        .select(F.col("key").alias(key), "n_shingles", F.coalesce("component", "key").alias("component_id"),
+                F.coalesce(F.col("component") == F.col("key"), F.lit(True)).alias("kept")), "found")
+    scratch.drop_all_but("found")
+    return found
 
 
-def _unconnected(nodes: DataFrame, members: DataFrame, buckets: DataFrame, groups: DataFrame,
-                 docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame | None:
+def _unconnected(nodes: DataFrame, members: DataFrame, groups: DataFrame, docs: DataFrame,
+                 size: int, percent: int, scratch: Scratch) -> DataFrame | None:
     """Pairs that share a bucket and may be links, but aren't connected yet."""
-    placed = (members.join(buckets.select("band", "n"), "band")
+    # A bucket of two has been compared.
+    placed = (members.where("n > 2").select("key", "band", "n")
               .join(groups.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
     mixed = scratch.keep(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                     F.count("*").alias("n")).where("low != high"), "mixed")
-    # A bucket of two has been compared.
-    mixed = mixed.where("n > 2")
     if mixed.isEmpty():
         return None
     placed = scratch.keep(placed.select("band", "key", "component").join(mixed.select("band", "n"), "band"), "placed")

@@ -15,7 +15,7 @@ class Scratch:
     Writing a table and reading it back cuts the lineage with data that
     every executor can read, so a lost executor costs no more than its own
     tasks.  A result may still read these tables after the job's function
-    returns; only tables named to ``drop`` are deleted.
+    returns; only tables that ``drop`` or ``drop_all_but`` name are deleted.
     """
 
     def __init__(self, spark: SparkSession, label: str):
@@ -38,3 +38,8 @@ class Scratch:
         self._made.remove(name)
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def drop_all_but(self, *names: str) -> None:
+        """Deletes the tables that this object has written, except those named."""
+        for name in self._made - set(names):
+            self.drop(name)
